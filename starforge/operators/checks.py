@@ -27,7 +27,7 @@ def null_counts(df: DataFrame, columns) -> DataFrame:
         F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_rows")) for i, c in enumerate(columns)])
     )
     return counts.select(pairs.alias("p"), "_rows").select(
-        "p.column_name", F.col("p.null_rows").cast("bigint"), F.col("_rows").cast("bigint").alias("rows")
+        "p.column_name", F.col("p.null_rows").cast("bigint").alias("null_rows"), F.col("_rows").cast("bigint").alias("rows")
     )
 
 

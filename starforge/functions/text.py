@@ -7,10 +7,11 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _nfc_strip(values: pd.Series) -> pd.Series:
     # Spark has no built-in Unicode normalisation; this vectorised helper only
     # composes characters (decomposed Hangul becomes composed Hangul) and

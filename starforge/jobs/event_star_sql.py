@@ -89,7 +89,8 @@ def _grown(dim: str, stored: str, key: str, id_col: str) -> str:
     UNION ALL
     SELECT (SELECT coalesce(max({id_col}), 0) FROM {stored}) + row_number() OVER (ORDER BY f), {key}
     FROM {dim}_new
-)
+),
+{dim}_lookup AS (SELECT {key}, min({id_col}) AS {id_col} FROM {dim} GROUP BY {key})
 """
 
 
@@ -107,13 +108,14 @@ DIM_STUDY_UPDATE_SQL = STAGED_EVENTS_CTE + GROWN_DIMENSIONS_CTE + "SELECT study_
 DIM_DATE_UPDATE_SQL = STAGED_EVENTS_CTE + GROWN_DIMENSIONS_CTE + "SELECT date_id, date FROM dim_date"
 DIM_TIME_UPDATE_SQL = STAGED_EVENTS_CTE + GROWN_DIMENSIONS_CTE + "SELECT time_id, time FROM dim_time"
 
+# A stored dimension may repeat a key; its smallest id is the one looked up.
 _RESOLVED = """
 FROM staged s
-LEFT JOIN dim_member m ON s.dl_member_id IS NOT DISTINCT FROM m.dl_member_id
-LEFT JOIN dim_event_type e ON s.event IS NOT DISTINCT FROM e.event
-LEFT JOIN dim_study st ON s.dl_study_id IS NOT DISTINCT FROM st.dl_study_id
-LEFT JOIN dim_date d ON s.date IS NOT DISTINCT FROM d.date
-LEFT JOIN dim_time t ON s.time IS NOT DISTINCT FROM t.time
+LEFT JOIN dim_member_lookup m ON s.dl_member_id IS NOT DISTINCT FROM m.dl_member_id
+LEFT JOIN dim_event_type_lookup e ON s.event IS NOT DISTINCT FROM e.event
+LEFT JOIN dim_study_lookup st ON s.dl_study_id IS NOT DISTINCT FROM st.dl_study_id
+LEFT JOIN dim_date_lookup d ON s.date IS NOT DISTINCT FROM d.date
+LEFT JOIN dim_time_lookup t ON s.time IS NOT DISTINCT FROM t.time
 """
 
 FACT_EVENT_BUILD_SQL = STAGED_EVENTS_CTE + GROWN_DIMENSIONS_CTE + """

@@ -21,7 +21,8 @@ def _grown(dim: str, stored: str, k1: str, k2: str, id_col: str) -> str:
     UNION ALL
     SELECT (SELECT coalesce(max({id_col}), 0) FROM {stored}) + row_number() OVER (ORDER BY f), {k1}, {k2}
     FROM {dim}_new
-)
+),
+{dim}_lookup AS (SELECT {k1}, {k2}, min({id_col}) AS {id_col} FROM {dim} GROUP BY {k1}, {k2})
 """
 
 
@@ -47,9 +48,9 @@ firsts AS (
 added AS (
     SELECT f.order_id, f.order_date, c.customer_id, p.product_id, f.amount
     FROM firsts f
-    LEFT JOIN dim_customer c ON f.customer_name IS NOT DISTINCT FROM c.customer_name
+    LEFT JOIN dim_customer_lookup c ON f.customer_name IS NOT DISTINCT FROM c.customer_name
                             AND f.region IS NOT DISTINCT FROM c.region
-    LEFT JOIN dim_product p ON f.product_name IS NOT DISTINCT FROM p.product_name
+    LEFT JOIN dim_product_lookup p ON f.product_name IS NOT DISTINCT FROM p.product_name
                            AND f.category IS NOT DISTINCT FROM p.category
     WHERE NOT EXISTS (SELECT 1 FROM order_fact o WHERE o.order_id IS NOT DISTINCT FROM f.order_id)
 ),

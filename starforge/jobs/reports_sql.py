@@ -201,7 +201,7 @@ DELETED_MEMBER_ACTIVITY_SQL = _S + """,
 del AS (SELECT dl_member_id, min(event_timestamp) AS deleted_at, count(*) AS deletes
         FROM s WHERE event = 'member_delete' AND dl_member_id IS NOT NULL GROUP BY dl_member_id)
 SELECT del.dl_member_id, deleted_at, deletes,
-       count(s.event) AS events_after, coalesce(bool_or(s.event = 'member_join'), false) AS rejoined
+       count(s.event_timestamp) AS events_after, coalesce(bool_or(s.event = 'member_join'), false) AS rejoined
 FROM del LEFT JOIN s ON s.dl_member_id = del.dl_member_id AND s.event_timestamp > del.deleted_at
 GROUP BY del.dl_member_id, deleted_at, deletes
 """

@@ -71,9 +71,10 @@ def lookup_id(
     `salt_from` the columns whose hash spreads a hot key's rows.
     """
     keys = tuple(keys or spec.keys)
-    side = dim.select(
-        F.col(spec.id_col).cast("bigint").alias(spec.id_col),
-        *[F.col(k).alias(f"_lk_{i}") for i, k in enumerate(spec.keys)],
+    # A stored dimension may repeat a natural key; the smallest id wins, so a
+    # lookup never multiplies rows.
+    side = dim.groupBy(*[F.col(k).alias(f"_lk_{i}") for i, k in enumerate(spec.keys)]).agg(
+        F.min(F.col(spec.id_col)).cast("bigint").alias(spec.id_col)
     )
     if dim_rows is None:
         dim_rows = side.count()

@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 # fraction of one to six digits, then 'Z' or a +HH:MM / -HH:MM offset.
 TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
 
-# Parser pattern for the shape above once the separator is a 'T'; it rejects
-# impossible dates and times such as 2024-04-31 or 24:00:00.
-TIMESTAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 # Receive day embedded in a log file name such as event_log_20240401_s000.csv.
 LOG_FILE_DAY = r"_(\d{8})(?:_|\.|$)"
 
 
 def parse_event_time(raw: Column) -> Column:
-    """The instant a raw event time names, or NULL when it is not valid."""
-    parsed = F.try_to_timestamp(F.regexp_replace(raw, " ", "T"), F.lit(TIMESTAMP_PATTERN))
-    return F.when(raw.rlike(TIMESTAMP_SHAPE), parsed)
+    """The instant a raw event time names, or NULL when it is not valid.
+
+    The shape is checked first; the cast then rejects impossible dates and
+    times such as 2024-04-31 or 24:00:00 and applies the offset.
+    """
+    return F.when(raw.rlike(TIMESTAMP_SHAPE), raw.try_cast("timestamp"))
 
 
 def invalid_time_reason(raw: Column) -> Column:

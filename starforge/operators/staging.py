@@ -39,11 +39,15 @@ def stage_events(log: DataFrame) -> DataFrame:
 
 def quarantined_lines(log: DataFrame) -> DataFrame:
     """Distinct lines staging rejects, with the raw time and the reason."""
-    lines = distinct_lines(log.select(*LINE_KEY, "timestamp"))
-    reason = ts.invalid_time_reason(F.col("timestamp"))
-    return lines.select(
+    return quarantine_of(with_event_time(distinct_lines(log.select(*LINE_KEY, "timestamp"))))
+
+
+def quarantine_of(lines: DataFrame) -> DataFrame:
+    """The rejected rows of distinct, parsed lines: raw time and reason."""
+    reason = F.when(F.col("timestamp").isNull(), F.lit("missing")).otherwise(F.lit("unparseable"))
+    return lines.where(F.col("event_timestamp").isNull()).select(
         "log_file", "line_no", F.col("timestamp").alias("raw_timestamp"), reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    )
 
 
 def with_receive_date(df: DataFrame) -> DataFrame:

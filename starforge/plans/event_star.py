@@ -16,13 +16,14 @@ and fact writes can simply be repeated.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import session
 from starforge.model import EVENT_DIMENSIONS, FACT_EVENT_COLUMNS, DimensionSpec
 from starforge.operators import staging
-from starforge.operators.dimensions import new_dimension_rows
+from starforge.operators.dimensions import new_dimension_rows, new_rows_of_dimensions
 from starforge.operators.facts import build_event_fact
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.tables import append, delete_own_folder, overwrite
@@ -35,8 +36,13 @@ def stage(spark: SparkSession, log: DataFrame, wh: Warehouse) -> DataFrame:
     missing or unparseable event time go to the quarantine table.
     """
     session.prepare(spark)
-    staging.write_staged(staging.stage_events(log), wh.staged_events)
-    overwrite(staging.quarantined_lines(log), wh.quarantine)
+    # Lines are de-duplicated and parsed once; the result feeds both outputs.
+    lines = staging.with_event_time(staging.distinct_lines(log)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staging.write_staged(lines.where(F.col("event_timestamp").isNotNull()), wh.staged_events)
+        overwrite(staging.quarantine_of(lines), wh.quarantine)
+    finally:
+        lines.unpersist()
     return spark.read.parquet(wh.staged_events)
 
 
@@ -62,7 +68,20 @@ def grow_dimension(
 def grow_dimensions(
     spark: SparkSession, staged: DataFrame, wh: Warehouse, *, fresh: bool = False
 ) -> dict[str, DataFrame]:
-    return {spec.name: grow_dimension(spark, staged, wh, spec, fresh=fresh) for spec in EVENT_DIMENSIONS}
+    """Grow all five dimensions from one pass over the batch; return them whole."""
+    stored = {
+        spec: (spark.createDataFrame([], spec.schema) if fresh else wh.dimension(spark, spec))
+        for spec in EVENT_DIMENSIONS
+    }
+    work = wh.scratch("dimension_ids")
+    added = new_rows_of_dimensions(staged, stored, work_dir=work)
+    for spec in EVENT_DIMENSIONS:
+        if fresh:
+            overwrite(added[spec.name], wh.path(spec.name))
+        else:
+            append(added[spec.name], wh.path(spec.name))
+    delete_own_folder(spark, work)
+    return {spec.name: spark.read.parquet(wh.path(spec.name)).select(*spec.columns) for spec in EVENT_DIMENSIONS}
 
 
 def load_fact(

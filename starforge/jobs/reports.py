@@ -7,9 +7,11 @@ runs one report of `starforge.plans.usage`, `audits` or `behaviour` on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starforge import session
 from starforge.operators.staging import distinct_lines
-from starforge.plans import audits, behaviour, usage
+from starforge.plans import audits, behaviour, graph, usage
 from starforge.jobs.common import activity_log, staged_log, stored_dimensions, table
 
 
@@ -136,3 +138,20 @@ def deleted_member_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def matching_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each unordered pair of members was matched."""
     return behaviour.matching_pair_counts(staged_log(spark, tables_dir))
+
+
+def matching_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members grouped into communities connected by study matchings."""
+    session.checkpoint_root(spark)
+    components = graph.connected_components(graph.matching_edges(staged_log(spark, tables_dir)))
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return components.join(sizes, "component").select(
+        F.col("node").alias("dl_member_id"), "component", F.col("component_size").cast("bigint")
+    )
+
+
+def member_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank score of each member in the directed, weighted matching graph."""
+    session.checkpoint_root(spark)
+    ranks = graph.pagerank(graph.matching_edges(staged_log(spark, tables_dir)))
+    return ranks.select(F.col("node").alias("dl_member_id"), "score")

@@ -134,3 +134,21 @@ SELECT m.member_id, e.event_type_id, d.date_id, t.time_id, st.study_id, s.event_
 """ + _RESOLVED
 
 EVENT_STAR_REPLAY_SQL = EVENT_STAR_BACKFILL_SQL
+
+# Rows the folder publish appends: the keys each stored dimension lacks.
+DIMENSION_FOLDER_PUBLISH_SQL = STAGED_EVENTS_CTE + GROWN_DIMENSIONS_CTE + """
+SELECT 'dim_member' AS dimension, member_id AS surrogate_id, dl_member_id AS natural_key FROM dim_member
+WHERE NOT EXISTS (SELECT 1 FROM member_dim d WHERE d.dl_member_id IS NOT DISTINCT FROM dim_member.dl_member_id)
+UNION ALL
+SELECT 'dim_event_type', event_type_id, event FROM dim_event_type
+WHERE NOT EXISTS (SELECT 1 FROM event_type_dim d WHERE d.event IS NOT DISTINCT FROM dim_event_type.event)
+UNION ALL
+SELECT 'dim_study', study_id, dl_study_id FROM dim_study
+WHERE NOT EXISTS (SELECT 1 FROM study_dim d WHERE d.dl_study_id IS NOT DISTINCT FROM dim_study.dl_study_id)
+UNION ALL
+SELECT 'dim_date', date_id, date FROM dim_date
+WHERE NOT EXISTS (SELECT 1 FROM date_dim d WHERE d.date IS NOT DISTINCT FROM dim_date.date)
+UNION ALL
+SELECT 'dim_time', time_id, time FROM dim_time
+WHERE NOT EXISTS (SELECT 1 FROM time_dim d WHERE d.time IS NOT DISTINCT FROM dim_time.time)
+"""

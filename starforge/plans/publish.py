@@ -189,7 +189,16 @@ def _read_dimension_file(spark: SparkSession, path: str, spec) -> DataFrame:
     # Every field is read as text so keys stay as written; an id written as
     # 3.0 is read through DECIMAL, which a direct BIGINT cast would reject.
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in spec.columns])
-    raw = spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("enforceSchema", False)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(schema)
+        .csv(path)
+    )
     return raw.select(F.col(spec.id_col).cast("decimal(20,0)").cast("bigint").alias(spec.id_col), *spec.keys)
 
 

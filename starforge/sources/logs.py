@@ -31,33 +31,38 @@ def union_by_name(frames: list[DataFrame], sort_columns: bool = True) -> DataFra
     return result
 
 
-def _list_files(spark: SparkSession, root: str, suffix: str) -> list[str]:
+def list_files(spark: SparkSession, root: str, suffix: str, recursive: bool = False) -> list[str]:
+    """Files below a folder whose names end with `suffix`, sorted."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return sorted(
-        str(status.getPath().toString())
-        for status in fs.listStatus(jvm_path)
-        if status.isFile() and status.getPath().getName().endswith(suffix)
-    )
+    found = []
+    it = fs.listFiles(jvm_path, recursive)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if name.endswith(suffix) and not name.startswith(("_", ".")):
+            found.append(str(status.getPath().toString()))
+    return sorted(found)
 
 
 def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    # The header line alone decides the file's schema; only the first line is read.
-    first = spark.read.text(path).limit(1).collect()
-    return tuple(first[0][0].split(",")) if first else ()
+    # Only the header line decides a file's schema; it is read straight from
+    # storage, without a Spark job per file.
+    from starforge.plans.exports import first_line
+
+    line = first_line(spark, path)
+    return tuple(line.split(",")) if line else ()
 
 
-def read_csv_logs(
-    spark: SparkSession,
-    paths: list[str],
-    text_columns_only: bool = True,
-    line_numbers: bool = True,
-) -> DataFrame:
+def read_csv_logs(spark: SparkSession, paths: list[str], line_numbers: bool = True) -> DataFrame:
     """Read CSV log files whose headers differ into one name-aligned table.
 
-    Every field is read as text (an empty field is NULL), so keys such as `007`
-    or `NA` stay exactly as written. `log_file` is the file name and, when
-    `line_numbers` is set, `line_no` the 1-based data line within the file.
+    Files are grouped by header and each group is read with a declared
+    all-text schema (an empty field is NULL), so keys such as `007` or `NA`
+    stay exactly as written and no value moves to another column. Columns come
+    out sorted by name. With `line_numbers`, `log_file` is the file name and
+    `line_no` the 1-based data line within the file; otherwise the files are
+    expected to carry their own position columns.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for path in paths:
@@ -69,10 +74,21 @@ def read_csv_logs(
             spark.read.option("header", True)
             .option("encoding", "UTF-8")
             .option("multiLine", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .schema(schema)
             .csv(members)
-            .withColumn("log_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
         )
+        if line_numbers:
+            # Scan position of each row: (file, split start, id within the split).
+            frame = frame.select(
+                "*",
+                F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("log_file"),
+                F.col("_metadata.file_block_start").alias("_split"),
+                F.monotonically_increasing_id().alias("_mid"),
+            )
         frames.append(frame)
     result = union_by_name(frames)
     if line_numbers:
@@ -82,19 +98,16 @@ def read_csv_logs(
 
 def _with_line_numbers(df: DataFrame) -> DataFrame:
     # CSV rows carry no line index, so rows are numbered by their position in
-    # the scan of each file: (file, split start, id within the split).
-    from pyspark.sql import Window
+    # the scan of each file: (split start, id within the split), per file.
+    from starforge.operators.numbering import number_rows
 
-    with_pos = df.withColumn("_split", F.col("_metadata.file_block_start")).withColumn(
-        "_mid", F.monotonically_increasing_id()
-    )
-    w = Window.partitionBy("log_file").orderBy("_split", "_mid")
-    return with_pos.withColumn("line_no", F.row_number().over(w).cast("bigint")).drop("_split", "_mid")
+    numbered = number_rows(df, order_by=["_split", "_mid"], out_col="line_no", group_by=["log_file"])
+    return numbered.drop("_split", "_mid")
 
 
 def read_event_log_files(spark: SparkSession, root: str) -> DataFrame:
     """All `event_log_*.csv` files of a folder as landed event log lines."""
-    files = [p for p in _list_files(spark, root, ".csv") if os.path.basename(p).startswith("event_log_")]
+    files = [p for p in list_files(spark, root, ".csv") if os.path.basename(p).startswith("event_log_")]
     raw = read_csv_logs(spark, files)
     return conform_event_log(raw)
 
@@ -104,7 +117,7 @@ def conform_event_log(df: DataFrame) -> DataFrame:
     cols = []
     for field in EVENT_LOG_SCHEMA.fields:
         if field.name in df.columns:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
@@ -114,13 +127,24 @@ def read_order_log_day(spark: SparkSession, root: str, day: str) -> DataFrame:
     """One receive day's order log files, `order_log_YYYYMMDD*.csv`, with declared types."""
     compact = day.replace("-", "")
     files = [
-        p for p in _list_files(spark, root, ".csv") if os.path.basename(p).startswith(f"order_log_{compact}")
+        p for p in list_files(spark, root, ".csv") if os.path.basename(p).startswith(f"order_log_{compact}")
     ]
-    body = T.StructType([f for f in ORDER_LOG_SCHEMA.fields if f.name not in ("log_file", "line_no")])
-    raw = (
-        spark.read.option("header", True)
-        .schema(body)
-        .csv(files)
-        .withColumn("log_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+    raw = read_csv_logs(spark, files)
+    return raw.select(
+        *[
+            (F.col(f.name).try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in ORDER_LOG_SCHEMA.fields
+        ]
     )
-    return _with_line_numbers(raw).select(*ORDER_LOG_SCHEMA.fieldNames())
+
+
+def read_landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Landed log files that carry their own log_file and line_no columns, as one table.
+
+    Headers may differ from file to file; values are bound by name, absent
+    columns are NULL, and columns come out sorted by name. Position and landing
+    time columns are typed; all other fields stay text.
+    """
+    raw = read_csv_logs(spark, paths, line_numbers=False)
+    typed = {"line_no": T.LongType(), "received_at": T.TimestampType()}
+    return raw.select(*[F.col(c).try_cast(typed[c]).alias(c) if c in typed else F.col(c) for c in raw.columns])

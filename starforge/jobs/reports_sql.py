@@ -214,3 +214,24 @@ WHERE event = 'study_matching' AND dl_member_id IS NOT NULL AND dl_matched_with
   AND dl_member_id <> dl_matched_with
 GROUP BY 1, 2
 """
+
+STREAMING_EVENT_COUNTS_WATERMARK_SQL = _S + """
+SELECT w AS window_start, event,
+       count(*) FILTER (WHERE received_at <= w + INTERVAL 25 HOUR) AS events,
+       count(*) FILTER (WHERE received_at > w + INTERVAL 25 HOUR) AS dropped_late
+FROM (SELECT *, date_trunc('hour', event_timestamp) AS w FROM s)
+GROUP BY w, event
+"""
+
+STREAMING_NEW_MEMBERS_SQL = _S + """,
+r AS (SELECT *, strftime(strptime(regexp_extract(log_file, '_(\\d{8})', 1), '%Y%m%d'), '%Y-%m-%d') AS receive_date
+      FROM s),
+firsts AS (SELECT dl_member_id, min(struct_pack(f := log_file, l := line_no, d := receive_date)).d AS receive_date
+           FROM r GROUP BY dl_member_id),
+new AS (SELECT * FROM firsts f
+        WHERE NOT EXISTS (SELECT 1 FROM member_dim m WHERE m.dl_member_id IS NOT DISTINCT FROM f.dl_member_id))
+SELECT l.receive_date, coalesce(n.new_members, 0) AS new_members, l.lines
+FROM (SELECT receive_date, count(*) AS lines FROM r GROUP BY receive_date) l
+LEFT JOIN (SELECT receive_date, count(*) AS new_members FROM new GROUP BY receive_date) n
+       ON l.receive_date = n.receive_date
+"""

@@ -235,3 +235,19 @@ FROM (SELECT receive_date, count(*) AS lines FROM r GROUP BY receive_date) l
 LEFT JOIN (SELECT receive_date, count(*) AS new_members FROM new GROUP BY receive_date) n
        ON l.receive_date = n.receive_date
 """
+
+# Per event day: lines written and the sorted raw fields present that day.
+EVENT_LOG_DAILY_EXPORT_SQL = _S + """
+SELECT strftime(d, '%Y%m%d') AS event_day, count(*) AS rows,
+       concat_ws(',',
+           CASE WHEN count(dl_attendee_id) > 0 THEN 'dl_attendee_id' END,
+           CASE WHEN count(dl_cancel_reason) > 0 THEN 'dl_cancel_reason' END,
+           CASE WHEN count(dl_login_method) > 0 THEN 'dl_login_method' END,
+           CASE WHEN count(dl_matched_with) > 0 THEN 'dl_matched_with' END,
+           CASE WHEN count(dl_matching_type) > 0 THEN 'dl_matching_type' END,
+           CASE WHEN count(dl_member_id) > 0 THEN 'dl_member_id' END,
+           CASE WHEN count(dl_study_id) > 0 THEN 'dl_study_id' END,
+           CASE WHEN count(event) > 0 THEN 'event' END,
+           CASE WHEN count(timestamp) > 0 THEN 'timestamp' END) AS columns
+FROM s GROUP BY d
+"""

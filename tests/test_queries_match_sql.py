@@ -9,6 +9,7 @@ import pytest
 from starforge.jobs import (
     event_star,
     event_star_sql,
+    exports,
     order_star,
     order_star_sql,
     publish,
@@ -79,7 +80,7 @@ CASES = [
         "deleted_member_activity",
         "matching_pair_counts",
     )
-]
+] + [(exports, reports_sql, "event_log_daily_export")]
 
 # The odd folder holds NULLs, repeated rows and repeated keys; sf0.001 is a clean slice.
 FOLDERS = ["odd", "sf0.001"]

@@ -13,7 +13,22 @@ UNION ALL
 SELECT member_id, event_type_id, date_id, time_id, study_id, event_timestamp, fact_event_id FROM fact_staging
 """
 
-EVENT_FACT_PUBLISH_SQL = FACT_EVENT_MERGE_SQL
+# The batch is merged only when no staged row has a NULL and its key is unique;
+# otherwise the published fact stays as it was.
+EVENT_FACT_PUBLISH_SQL = """
+WITH checks AS (
+    SELECT NOT EXISTS (SELECT 1 FROM fact_staging
+                       WHERE member_id IS NULL OR event_type_id IS NULL OR date_id IS NULL OR time_id IS NULL
+                          OR study_id IS NULL OR event_timestamp IS NULL OR fact_event_id IS NULL)
+       AND NOT EXISTS (SELECT 1 FROM fact_staging GROUP BY event_timestamp, fact_event_id HAVING count(*) > 1)
+       AS pass
+),
+merged AS (""" + FACT_EVENT_MERGE_SQL + """)
+SELECT * FROM merged WHERE (SELECT pass FROM checks)
+UNION ALL
+SELECT member_id, event_type_id, date_id, time_id, study_id, event_timestamp, fact_event_id FROM event_fact
+WHERE NOT (SELECT pass FROM checks)
+"""
 
 FACT_EVENT_DAY_RESTATE_SQL = """
 SELECT t.* FROM event_fact t

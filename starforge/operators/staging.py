@@ -55,12 +55,18 @@ def with_receive_date(df: DataFrame) -> DataFrame:
     return df.withColumn("receive_date", ts.receive_day(F.col("log_file")))
 
 
-def write_staged(staged: DataFrame, path: str) -> None:
-    """Write the staged log partitioned by receive day, replacing only those days."""
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write parsed distinct lines partitioned by receive day and validity.
+
+    Valid lines are the staged log; invalid ones form the quarantine. Both come
+    from one pass and one shuffle, and a reader of either prunes to its
+    partitions. Only the receive days written are replaced.
+    """
     (
-        with_receive_date(staged)
+        with_receive_date(lines)
+        .withColumn("valid", F.col("event_timestamp").isNotNull())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("receive_date")
+        .partitionBy("receive_date", "valid")
         .parquet(path)
     )

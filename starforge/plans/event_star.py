@@ -16,7 +16,6 @@ and fact writes can simply be repeated.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,14 +35,12 @@ def stage(spark: SparkSession, log: DataFrame, wh: Warehouse) -> DataFrame:
     missing or unparseable event time go to the quarantine table.
     """
     session.prepare(spark)
-    # Lines are de-duplicated and parsed once; the result feeds both outputs.
-    lines = staging.with_event_time(staging.distinct_lines(log)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        staging.write_staged(lines.where(F.col("event_timestamp").isNotNull()), wh.staged_events)
-        overwrite(staging.quarantine_of(lines), wh.quarantine)
-    finally:
-        lines.unpersist()
-    return spark.read.parquet(wh.staged_events)
+    staging.write_lines(staging.with_event_time(staging.distinct_lines(log)), wh.staged_events)
+    lines = spark.read.parquet(wh.staged_events)
+    # Partition values read back as text.
+    valid = F.col("valid").cast("string") == F.lit("true")
+    overwrite(staging.quarantine_of(lines.where(~valid)), wh.quarantine)
+    return lines.where(valid).drop("valid")
 
 
 def grow_dimension(

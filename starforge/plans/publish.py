@@ -152,34 +152,49 @@ def merge_change_summary(target: DataFrame, source: DataFrame) -> DataFrame:
     """Per UTC day: source rows that would update or insert, target rows left untouched.
 
     reused_ids counts inserted rows whose fact_event_id the target already
-    holds under another timestamp.
+    holds under another timestamp. Only target rows of the source's days are
+    matched by key (a key includes the timestamp, so no other day can match),
+    and only target ids with a source id's date prefix are looked up; all other
+    target days are counted from their rows alone.
     """
+    day_of = lambda df: F.col(EVENT_DATE_COL) if EVENT_DATE_COL in df.columns else F.to_date("event_timestamp")
     src = source.select("event_timestamp", "fact_event_id", F.to_date("event_timestamp").alias("event_date"))
-    tgt_keys = target.select(
+    days = [r[0] for r in src.select("event_date").distinct().collect()]
+    prefixes = [r[0] for r in src.select(F.substring("fact_event_id", 1, 8)).distinct().collect()]
+    in_days = target.where(day_of(target).isin(days)).select(
+        "event_timestamp", "fact_event_id", day_of(target).alias("_day")
+    )
+    tgt_keys = in_days.select(
         F.col("event_timestamp").alias("_t_ts"), F.col("fact_event_id").alias("_t_id"), F.lit(True).alias("_hit")
     ).distinct()
-    tgt_ids = target.select(F.col("fact_event_id").alias("_r_id")).distinct().withColumn("_reused", F.lit(True))
-    marked = (
-        src.join(tgt_keys, (src["event_timestamp"] == tgt_keys["_t_ts"]) & (src["fact_event_id"] == tgt_keys["_t_id"]), "left")
-        .join(tgt_ids, src["fact_event_id"] == tgt_ids["_r_id"], "left")
+    tgt_ids = (
+        target.where(F.substring("fact_event_id", 1, 8).isin(prefixes))
+        .select(F.col("fact_event_id").alias("_r_id"))
+        .distinct()
+        .withColumn("_reused", F.lit(True))
     )
+    marked = src.join(
+        tgt_keys, (src["event_timestamp"] == tgt_keys["_t_ts"]) & (src["fact_event_id"] == tgt_keys["_t_id"]), "left"
+    ).join(tgt_ids, src["fact_event_id"] == tgt_ids["_r_id"], "left")
     per_day_src = marked.groupBy("event_date").agg(
         F.count_if(F.col("_hit").isNotNull()).alias("updated"),
         F.count_if(F.col("_hit").isNull()).alias("inserted"),
         F.count_if(F.col("_hit").isNull() & F.col("_reused").isNotNull()).alias("reused_ids"),
     )
-    # Target rows matched by some source row: the distinct matched keys, counted
-    # with their target multiplicity, per day.
-    matched_keys = marked.where(F.col("_hit").isNotNull()).select(
-        F.col("event_timestamp").alias("_m_ts"), F.col("fact_event_id").alias("_m_id")
-    ).distinct()
-    tgt = target.select("event_timestamp", "fact_event_id", F.to_date("event_timestamp").alias("event_date"))
-    tgt_marked = tgt.join(
-        matched_keys, (tgt["event_timestamp"] == matched_keys["_m_ts"]) & (tgt["fact_event_id"] == matched_keys["_m_id"]), "left"
+    src_keys = src.select(F.col("event_timestamp").alias("_m_ts"), F.col("fact_event_id").alias("_m_id")).distinct()
+    matched = (
+        in_days.join(src_keys, (in_days["event_timestamp"] == src_keys["_m_ts"]) & (in_days["fact_event_id"] == src_keys["_m_id"]), "left_semi")
+        .groupBy(F.col("_day").alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("_matched"))
+    )
+    per_day_tgt = (
+        target.groupBy(day_of(target).alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .join(matched, "event_date", "left")
+        .select("event_date", (F.col("_rows") - F.coalesce(F.col("_matched"), F.lit(0))).alias("untouched"))
     )
-    per_day_tgt = tgt_marked.groupBy("event_date").agg(F.count_if(F.col("_m_ts").isNull()).alias("untouched"))
-    days = per_day_src.join(per_day_tgt, "event_date", "full")
-    return days.select(
+    result = per_day_src.join(per_day_tgt, "event_date", "full")
+    return result.select(
         "event_date",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("updated", "inserted", "untouched", "reused_ids")],
     )

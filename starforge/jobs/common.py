@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starforge import session
 from starforge.model import EVENT_DIMENSIONS, ORDER_DIMENSIONS
@@ -31,9 +31,12 @@ def activity_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "activity_log")
 
 
-def staged_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The staged event log of a folder's activity_log, computed without writing."""
-    return stage_events(activity_log(spark, tables_dir))
+def staged_log(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    """The staged event log of a folder's activity_log, computed without writing.
+
+    `where` restricts it to lines a report needs, before de-duplication.
+    """
+    return stage_events(activity_log(spark, tables_dir), where)
 
 
 def order_log(spark: SparkSession, tables_dir: str) -> DataFrame:

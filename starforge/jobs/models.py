@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge.plans import models
 from starforge.jobs.common import staged_log
@@ -22,4 +23,5 @@ def cancel_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_login_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast daily logins per login method for the week after the log."""
-    return models.login_forecast(models.daily_logins(staged_log(spark, tables_dir)))
+    logins = staged_log(spark, tables_dir, F.col("event") == "member_login")
+    return models.login_forecast(models.daily_logins(logins))

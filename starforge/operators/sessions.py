@@ -5,16 +5,15 @@ previous one by at most `gap`. A window over all events of a key would put a
 very active key (a service account) into a single task, so events are first
 split into (key, time bucket) groups:
 
-1. Per bucket, the first and last instant; a bucket's first event continues the
-   previous session when the key's previous active bucket ended within `gap`.
-2. Within each (key, bucket), events in time order get a "starts a session"
-   flag from the gap to the previous event, and the start instant of the latest
-   session begun so far in the bucket.
-3. Events are reduced to fragments: (key, bucket, session start or NULL for a
-   run continuing from an earlier bucket) with their first/last instant, count
-   and any extra sums.
-4. Fragments, far fewer than events, take the start of the latest session begun
-   in an earlier bucket when they continue one, and are merged into sessions.
+1. Within each (key, bucket), events in time order are cut into fragments
+   wherever the gap to the previous event exceeds `gap` (and at the bucket's
+   first event); each fragment keeps its first and last instant, its count and
+   any extra sums.
+2. Fragments, far fewer than events, are ordered per key; a bucket's first
+   fragment joins the previous fragment's session when the gap between them is
+   within `gap`, and fragments of one session are merged.
+
+Events are read once; the only per-key step works on fragments.
 """
 
 from __future__ import annotations
@@ -42,54 +41,50 @@ def sessions(
     micros = F.unix_micros(F.col(ts))
     rows = events.select(
         key,
-        ts,
         *tie_break,
         micros.alias("_us"),
         F.floor(micros / F.lit(bucket_micros)).alias("_bucket"),
         *[expr.alias(name) for name, expr in sums.items()],
     )
 
-    buckets = rows.groupBy(key, "_bucket").agg(F.min("_us").alias("_b_first"), F.max("_us").alias("_b_last"))
-    per_key = Window.partitionBy(key).orderBy("_bucket")
-    buckets = buckets.withColumn("_prev_last", F.lag("_b_last").over(per_key)).select(
-        key,
-        "_bucket",
-        (F.col("_prev_last").isNotNull() & (F.col("_b_first") - F.col("_prev_last") <= gap_micros)).alias(
-            "_continues"
-        ),
-    )
-
+    # Within each (key, bucket): a row starts a fragment when it is the
+    # bucket's first row or follows the previous row by more than the gap.
     in_bucket = Window.partitionBy(key, "_bucket").orderBy("_us", *tie_break)
-    flagged = rows.join(buckets, [key, "_bucket"]).withColumn("_prev", F.lag("_us").over(in_bucket))
+    prev = F.lag("_us").over(in_bucket)
+    flagged = rows.withColumn("_starts", prev.isNull() | (F.col("_us") - prev > gap_micros))
     flagged = flagged.withColumn(
-        "_starts",
-        F.when(F.col("_prev").isNull(), ~F.col("_continues")).otherwise(F.col("_us") - F.col("_prev") > gap_micros),
-    ).withColumn(
         "_start",
         F.max(F.when(F.col("_starts"), F.col("_us"))).over(
             in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-
     fragments = flagged.groupBy(key, "_bucket", "_start").agg(
-        F.min("_us").alias("_f_first"),
         F.max("_us").alias("_f_last"),
         F.count(F.lit(1)).alias("_f_events"),
         *[F.sum(name).alias(f"_f_{name}") for name in sums],
     )
-    order = Window.partitionBy(key).orderBy("_bucket", F.col("_start").asc_nulls_first())
-    carried = F.last("_start", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    fragments = fragments.withColumn("_session", F.coalesce(F.col("_start"), carried))
+
+    # Across buckets: a bucket's first fragment continues the previous
+    # fragment's session when the gap between them is within the limit.
+    order = Window.partitionBy(key).orderBy("_bucket", "_start")
+    prev_last = F.lag("_f_last").over(order)
+    prev_bucket = F.lag("_bucket").over(order)
+    continues = prev_last.isNotNull() & (prev_bucket != F.col("_bucket")) & (F.col("_start") - prev_last <= gap_micros)
+    fragments = fragments.withColumn("_new", ~continues).withColumn(
+        "_session",
+        F.last(F.when(F.col("_new"), F.col("_start")), ignorenulls=True).over(
+            order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ),
+    )
 
     merged = fragments.groupBy(key, "_session").agg(
-        F.min("_f_first").alias("_s_first"),
         F.max("_f_last").alias("_s_last"),
         F.sum("_f_events").alias("events"),
         *[F.sum(f"_f_{name}").alias(name) for name in sums],
     )
     return merged.select(
         key,
-        F.timestamp_micros("_s_first").alias("session_start"),
+        F.timestamp_micros("_session").alias("session_start"),
         F.timestamp_micros("_s_last").alias("session_end"),
         F.col("events").cast("bigint"),
         *[F.col(name).cast("bigint") for name in sums],

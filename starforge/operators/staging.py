@@ -7,7 +7,7 @@ Lines with a missing or unparseable event time are quarantined instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import timestamps as ts
@@ -31,10 +31,16 @@ def with_event_time(lines: DataFrame) -> DataFrame:
     )
 
 
-def stage_events(log: DataFrame) -> DataFrame:
-    """The staged event log: distinct lines with a valid event time, all columns kept."""
-    staged = with_event_time(distinct_lines(log))
-    return staged.where(F.col("event_timestamp").isNotNull())
+def stage_events(log: DataFrame, where: Column | None = None) -> DataFrame:
+    """The staged event log: distinct lines with a valid event time, all columns kept.
+
+    Copies of a line are identical rows, so row predicates (validity, and the
+    optional `where` on raw columns) are applied before de-duplication: they
+    reach the Parquet scan and shrink the de-duplication shuffle.
+    """
+    rows = log if where is None else log.where(where)
+    valid = with_event_time(rows).where(F.col("event_timestamp").isNotNull())
+    return distinct_lines(valid)
 
 
 def quarantined_lines(log: DataFrame) -> DataFrame:

@@ -49,6 +49,13 @@ def largest_id(dim: DataFrame, spec: DimensionSpec) -> int:
     return int(top) if top is not None else 0
 
 
+def largest_ids(dims: dict[DimensionSpec, DataFrame]) -> dict[str, int]:
+    """The largest stored id of several dimensions, in one job."""
+    parts = [dims[s].select(F.lit(s.name).alias("d"), F.col(s.id_col).cast("bigint").alias("i")) for s in dims]
+    tops = {r["d"]: r["top"] for r in reduce(lambda a, b: a.unionByName(b), parts).groupBy("d").agg(F.max("i").alias("top")).collect()}
+    return {s.name: int(tops.get(s.name) or 0) for s in dims}
+
+
 def new_dimension_rows(
     batch: DataFrame,
     dim: DataFrame,
@@ -95,7 +102,7 @@ def new_rows_of_dimensions(
         [dims[s].select(F.lit(s.name).alias("_sd"), F.col(s.keys[0]).cast("string").alias("_sk")) for s in specs],
     )
     missing = seen.join(stored, (seen["d"] == stored["_sd"]) & seen["k"].eqNullSafe(stored["_sk"]), "left_anti")
-    tops = {s.name: largest_id(dims[s], s) for s in specs}
+    tops = largest_ids(dims)
     order = [f"_first_{i}" for i in range(len(order_cols))]
     numbered = number_rows(missing, order_by=order, out_col="_pos", group_by=["d"], work_dir=work_dir)
     offset = F.lit(0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,12 @@ def resolve_event_ids(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFram
     Every row is kept; a key a dimension lacks gives a NULL id, which the
     not-null check rejects before publishing.
     """
-    sizes = {spec.name: dims[spec.name].count() for spec in EVENT_DIMENSIONS}
+    counts = reduce(
+        lambda a, b: a.unionByName(b),
+        [dims[spec.name].select(F.lit(spec.name).alias("d")) for spec in EVENT_DIMENSIONS],
+    ).groupBy("d").count()
+    found = {r["d"]: r["count"] for r in counts.collect()}
+    sizes = {spec.name: found.get(spec.name, 0) for spec in EVENT_DIMENSIONS}
     large = [spec for spec in EVENT_DIMENSIONS if sizes[spec.name] > BROADCAST_DIM_ROWS]
     hot = hot_keys(staged, [spec.keys[0] for spec in large]) if large else {}
     rows = staged

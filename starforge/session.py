@@ -6,14 +6,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC keys, adaptive execution with skew
-# splitting, and dynamic partition overwrite so that a batch only replaces the
-# day partitions it writes.
+# Settings every job relies on: UTC date and time keys, and adaptive execution
+# with skew splitting. Writes that replace only some partitions ask for dynamic
+# partition overwrite themselves.
 _JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 

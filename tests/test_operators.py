@@ -66,3 +66,36 @@ def test_sessions_match_brute_force_across_bucket_edges(spark):
     got = sessions(df, "member", "ts", 30 * 60 * 1_000_000, bucket_micros=600_000_000)
     rows = sorted((r.member, r.session_start, r.session_end, r.events) for r in got.collect())
     assert rows == _brute_sessions(events, gap)
+
+
+def test_salted_lookup_equals_broadcast_lookup(spark, monkeypatch):
+    # Made-up rows: one key carries most rows, NULL is a key, one key is missing.
+    from starforge.model import DIM_STUDY
+    from starforge.operators import lookups
+
+    rows = [("study_hot", i) for i in range(300)] + [(None, 1000 + i) for i in range(200)]
+    rows += [(f"study_{i % 7}", 2000 + i) for i in range(50)] + [("study_missing", 3000)]
+    df = spark.createDataFrame(rows, "dl_study_id string, line_no int").withColumn("log_file", F.lit("f"))
+    dim = spark.createDataFrame(
+        [(1, None), (2, "study_hot")] + [(10 + i, f"study_{i}") for i in range(7)] + [(99, "study_hot")],
+        "study_id bigint, dl_study_id string",
+    )
+    expected = sorted(tuple(r) for r in lookups.lookup_id(df, dim, DIM_STUDY).select("line_no", "study_id").collect())
+    monkeypatch.setattr(lookups, "BROADCAST_DIM_ROWS", 0)
+    hot = lookups.hot_keys(df, ["dl_study_id"], share=0.1)["dl_study_id"]
+    assert set(hot) == {"study_hot", None}
+    salted = lookups.lookup_id(df, dim, DIM_STUDY, hot=hot, salt_from=["log_file", "line_no"])
+    got = sorted(tuple(r) for r in salted.select("line_no", "study_id").collect())
+    assert got == expected
+    assert dict(expected)[3000] is None and dict(expected)[0] == 2
+
+
+def test_numbering_with_a_shuffled_summary(spark, monkeypatch):
+    from starforge.operators import numbering
+
+    monkeypatch.setattr(numbering, "MAX_BROADCAST_SUMMARY_ROWS", 0)
+    df = spark.range(0, 3000).select((F.col("id") % 3).alias("g"), (F.col("id") * 31 % 3001).alias("k"))
+    got = numbering.number_rows(df, order_by=["k"], out_col="pos", group_by=["g"], num_partitions=6)
+    for g in range(3):
+        positions = [r.pos for r in got.where(F.col("g") == g).orderBy("k").collect()]
+        assert positions == list(range(1, 1001))

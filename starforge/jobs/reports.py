@@ -167,3 +167,8 @@ def member_influence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     session.checkpoint_root(spark)
     ranks = graph.pagerank(graph.matching_edges(staged_log(spark, tables_dir, _event_is("study_matching"))))
     return ranks.select(F.col("node").alias("dl_member_id"), "score")
+
+
+def dimension_growth_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New dimension keys per receive day and the rows that carried them."""
+    return audits.dimension_growth_by_day(staged_log(spark, tables_dir), stored_dimensions(spark, tables_dir))

@@ -251,3 +251,29 @@ SELECT strftime(d, '%Y%m%d') AS event_day, count(*) AS rows,
            CASE WHEN count(timestamp) > 0 THEN 'timestamp' END) AS columns
 FROM s GROUP BY d
 """
+
+
+def _growth(name: str, key: str, dim: str) -> str:
+    return f"""
+    SELECT receive_date, '{name}' AS dimension, count(*) AS new_keys, sum(n) AS rows FROM (
+        SELECT {key}, receive_date, n, min(receive_date) OVER (PARTITION BY {key}) AS first_day FROM (
+            SELECT {key}, receive_date, count(*) AS n FROM r x
+            WHERE NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{key} IS NOT DISTINCT FROM x.{key})
+            GROUP BY {key}, receive_date
+        )
+    ) WHERE receive_date = first_day
+    GROUP BY receive_date"""
+
+
+DIMENSION_GROWTH_BY_DAY_SQL = _S + """,
+r AS (SELECT *, strftime(strptime(regexp_extract(log_file, '_(\\d{8})', 1), '%Y%m%d'), '%Y-%m-%d') AS receive_date
+      FROM s)
+""" + " UNION ALL ".join(
+    [
+        _growth("member", "dl_member_id", "member_dim"),
+        _growth("event_type", "event", "event_type_dim"),
+        _growth("study", "dl_study_id", "study_dim"),
+        _growth("date", "date", "date_dim"),
+        _growth("time", "time", "time_dim"),
+    ]
+)

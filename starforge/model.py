@@ -128,7 +128,7 @@ FACT_ORDER_SCHEMA = T.StructType(
 )
 
 # Columns a published order star table must carry (extra columns are allowed).
-ORDER_STAR_CONTRACTS = {
+ORDER_STAR_COLUMNS = {
     "dim_customer": ("customer_name", "region", "customer_id"),
     "dim_product": ("product_name", "category", "product_id"),
     "fact_order": FACT_ORDER_COLUMNS,

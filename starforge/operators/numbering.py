@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge import session
-from starforge.sources.tables import delete_own_folder
 
 # Largest offset summary that is broadcast; beyond it a shuffle join is used.
 MAX_BROADCAST_SUMMARY_ROWS = 1_000_000
@@ -86,7 +85,3 @@ def number_rows(
         _MID, _PID, "_sf_spid", "_sf_sbase", "_sf_sfirst", *renamed.values()
     )
 
-
-def cleanup(df: DataFrame, work_dir: str) -> None:
-    """Remove a numbering work folder once its result has been written elsewhere."""
-    delete_own_folder(df.sparkSession, work_dir)

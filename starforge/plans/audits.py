@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import canonical
@@ -98,3 +98,35 @@ def event_type_conformance(staged: DataFrame) -> DataFrame:
     counts = odd.groupBy("event").agg(F.count(F.lit(1)).alias("rows"))
     normal = canonical(F.col("event"))
     return counts.withColumn("close_match", F.when(normal.isin(known), normal))
+
+
+def dimension_growth_by_day(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per receive day and dimension: keys first seen that day that the stored dimension
+    lacks, and the day's staged rows carrying them.
+
+    Rows are reduced to (dimension, key, day) counts before any join, so a key
+    carried by very many rows is combined map-side.
+    """
+    names = {"dim_member": "member", "dim_event_type": "event_type", "dim_study": "study", "dim_date": "date", "dim_time": "time"}
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(s.name).alias("d"), F.col(s.keys[0]).cast("string").alias("k")) for s in EVENT_DIMENSIONS])
+    )
+    per_day = (
+        staged.select(receive_day(F.col("log_file")).alias("receive_date"), pairs.alias("_p"))
+        .groupBy("_p.d", "_p.k", "receive_date")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    stored = None
+    for spec in EVENT_DIMENSIONS:
+        part = dims[spec.name].select(F.lit(spec.name).alias("_sd"), F.col(spec.keys[0]).cast("string").alias("_sk"))
+        stored = part if stored is None else stored.unionByName(part)
+    new = per_day.join(stored, (per_day["d"] == stored["_sd"]) & per_day["k"].eqNullSafe(stored["_sk"]), "left_anti")
+    first = Window.partitionBy("d", "k")
+    firsts = new.withColumn("_first_day", F.min("receive_date").over(first)).where(
+        F.col("receive_date") == F.col("_first_day")
+    )
+    result = firsts.groupBy("receive_date", "d").agg(
+        F.count(F.lit(1)).alias("new_keys"), F.sum("_rows").cast("bigint").alias("rows")
+    )
+    mapping = F.create_map(*[x for pair in names.items() for x in (F.lit(pair[0]), F.lit(pair[1]))])
+    return result.select("receive_date", mapping[F.col("d")].alias("dimension"), "new_keys", "rows")

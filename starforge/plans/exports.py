@@ -8,6 +8,7 @@ and each day's folder is then renamed to event_log_YYYYMMDD.csv.
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ def export_daily_logs(spark: SparkSession, staged: DataFrame, out_dir: str) -> D
         present = tuple(c for c in RAW_EVENT_FIELDS if day[c])
         groups[present].append(day["event_day"])
         summary.append((day["event_day"], int(day["rows"]), ",".join(present)))
-    staging_dir = f"{out_dir.rstrip('/')}/_by_day"
+    staging_dir = f"{out_dir.rstrip('/')}/_by_day-{uuid.uuid4().hex[:12]}"
     for columns, day_list in groups.items():
         (
             rows.where(F.col("event_day").isin(day_list))

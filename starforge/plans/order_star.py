@@ -17,7 +17,7 @@ from starforge.model import (
     FACT_ORDER_COLUMNS,
     FACT_ORDER_SCHEMA,
     ORDER_DIMENSIONS,
-    ORDER_STAR_CONTRACTS,
+    ORDER_STAR_COLUMNS,
     DimensionSpec,
 )
 from starforge.operators.checks import publish_if_valid
@@ -73,6 +73,6 @@ def publish(spark: SparkSession, wh: Warehouse, published: Warehouse) -> DataFra
     """Publish the three order star tables that pass their checks; one status row each."""
     statuses = [
         (name, publish_if_valid(spark, wh.path(name), published.path(name), columns))
-        for name, columns in ORDER_STAR_CONTRACTS.items()
+        for name, columns in ORDER_STAR_COLUMNS.items()
     ]
     return spark.createDataFrame(statuses, "table_name string, status string")

@@ -11,6 +11,7 @@ by dynamic partition overwrite, so a failed swap can be repeated.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +90,9 @@ def touched_days(batch: DataFrame) -> list:
 def merge_into_fact(spark: SparkSession, fact_path: str, batch: DataFrame, work_dir: str) -> None:
     """Upsert a batch on (event_timestamp, fact_event_id), touching only its days.
 
+    The merged days are first written to a new folder below `work_dir`, which
+    is removed once they are swapped in.
+
     A stored row with a matching batch row takes that row's five ids; batch
     rows without a match are inserted; nothing is deleted. A repeated or NULL
     batch key rejects the whole batch before anything is written.
@@ -105,9 +109,10 @@ def merge_into_fact(spark: SparkSession, fact_path: str, batch: DataFrame, work_
     )
     kept = target.join(keys, cond, "left_anti")
     merged = kept.unionByName(source.select(*kept.columns))
-    merged.write.mode("overwrite").partitionBy(EVENT_DATE_COL).parquet(work_dir)
-    swap_in_days(spark, work_dir, fact_path)
-    delete_own_folder(spark, work_dir)
+    side = f"{work_dir.rstrip('/')}/merged-days-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("overwrite").partitionBy(EVENT_DATE_COL).parquet(side)
+    swap_in_days(spark, side, fact_path)
+    delete_own_folder(spark, side)
 
 
 def swap_in_days(spark: SparkSession, day_folder: str, fact_path: str) -> None:

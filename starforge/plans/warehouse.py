@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,8 @@ class Warehouse:
         return self.path("fact_order")
 
     def scratch(self, label: str) -> str:
-        return self.path(f"_work/{label}")
+        """A new, unique work folder name for one step of one run."""
+        return self.path(f"_work/{label}-{uuid.uuid4().hex[:12]}")
 
     def dimension(self, spark: SparkSession, spec: DimensionSpec) -> DataFrame:
         """The stored dimension, or an empty one when it has not been created yet."""

@@ -79,6 +79,7 @@ CASES = [
         "inactive_members",
         "deleted_member_activity",
         "matching_pair_counts",
+        "dimension_growth_by_day",
     )
 ] + [(exports, reports_sql, "event_log_daily_export")]
 

@@ -71,6 +71,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
     (
         with_receive_date(lines)
         .withColumn("valid", F.col("event_timestamp").isNotNull())
+        # After the de-duplication shuffle every task holds every day; a
+        # rebalance on the day lets adaptive execution cut day-aligned,
+        # evenly sized partitions, so each day gets a few large files instead
+        # of one small file per task.
+        .hint("rebalance", "receive_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("receive_date", "valid")

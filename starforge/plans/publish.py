@@ -110,7 +110,7 @@ def merge_into_fact(spark: SparkSession, fact_path: str, batch: DataFrame, work_
     kept = target.join(keys, cond, "left_anti")
     merged = kept.unionByName(source.select(*kept.columns))
     side = f"{work_dir.rstrip('/')}/merged-days-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(EVENT_DATE_COL).parquet(side)
+    merged.hint("rebalance", EVENT_DATE_COL).write.mode("overwrite").partitionBy(EVENT_DATE_COL).parquet(side)
     swap_in_days(spark, side, fact_path)
     delete_own_folder(spark, side)
 

@@ -53,12 +53,7 @@ def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, wh: Warehouse)
         if not days:
             return
         if table_exists(spark, _landed(wh)):
-            seen = spark.read.parquet(_landed(wh)).where(F.col("receive_date").isin(days)).select(
-                F.col("log_file").alias("_f"), F.col("line_no").alias("_l")
-            )
-            lines_new = lines.join(
-                seen, (lines["log_file"] == seen["_f"]) & (lines["line_no"] == seen["_l"]), "left_anti"
-            )
+            lines_new = _unseen(spark, lines, wh, days)
         else:
             lines_new = lines
         lines_new.write.mode("append").partitionBy("receive_date").parquet(_landed(wh))
@@ -68,6 +63,27 @@ def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, wh: Warehouse)
         lines.unpersist()
 
 
+# Batch keys up to this many rows are broadcast to find lines landed before.
+MAX_BROADCAST_BATCH_KEYS = 20_000_000
+
+
+def _unseen(spark: SparkSession, lines: DataFrame, wh: Warehouse, days: list) -> DataFrame:
+    """Lines of the batch not landed before.
+
+    The landed table of the batch's days is only scanned: the batch's keys are
+    broadcast (after a size check) to pick the few landed lines that repeat
+    them, and only those are compared with the batch.
+    """
+    keys = lines.select(F.col("log_file").alias("_f"), F.col("line_no").alias("_l"))
+    landed = spark.read.parquet(_landed(wh)).where(F.col("receive_date").isin(days)).select("log_file", "line_no")
+    small = keys.limit(MAX_BROADCAST_BATCH_KEYS + 1).count() <= MAX_BROADCAST_BATCH_KEYS
+    probe = F.broadcast(keys) if small else keys
+    repeats = landed.join(
+        probe, (landed["log_file"] == probe["_f"]) & (landed["line_no"] == probe["_l"]), "left_semi"
+    ).select(F.col("log_file").alias("_f"), F.col("line_no").alias("_l"))
+    return lines.join(repeats, (lines["log_file"] == repeats["_f"]) & (lines["line_no"] == repeats["_l"]), "left_anti")
+
+
 def _built_days(spark: SparkSession, wh: Warehouse) -> set[str]:
     if not table_exists(spark, wh.fact_event):
         return set()

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,21 +57,19 @@ def load_table(df: DataFrame, path: str, *, mode: str = "overwrite", partitioned
     """Load a fact batch into a table (replace by default, or append) and report its rows.
 
     The timestamp is typed, and the table is partitioned by UTC event day. The
-    row count is observed during the write, without a second pass.
+    loaded row count is taken from the written files' footers, not a data pass.
     """
     typed = df.withColumn("event_timestamp", F.col("event_timestamp").cast("timestamp"))
-    rows = Observation("loaded_rows")
-    observed = with_event_date(typed).select(*FACT_EVENT_COLUMNS, EVENT_DATE_COL).observe(
-        rows, F.count(F.lit(1)).alias("rows")
-    )
-    writer = observed.write.mode(mode)
+    rows = with_event_date(typed).select(*FACT_EVENT_COLUMNS, EVENT_DATE_COL)
+    before = read_fact(df.sparkSession, path).count() if mode == "append" and table_exists(df.sparkSession, path) else 0
+    writer = rows.write.mode(mode)
     if partitioned:
         writer = writer.partitionBy(EVENT_DATE_COL)
     if mode == "overwrite":
         # Replacing the staging table replaces all of it, not only the days written.
         writer = writer.option("partitionOverwriteMode", "static")
     writer.parquet(path)
-    loaded = int(rows.get["rows"])
+    loaded = read_fact(df.sparkSession, path).count() - before
     log.info("loaded %d rows into %s", loaded, path)
     return loaded
 

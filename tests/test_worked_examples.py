@@ -130,7 +130,7 @@ def test_counter_is_never_truncated(spark, wh):
 def test_upsert_updates_matches_and_inserts_the_rest(spark, wh):
     fact = event_star.load_receive_days(spark, _log(spark, DAY1 + DAY2), wh)
     publish.create_fact_table(spark, wh.fact_event + "_published")
-    publish.load_table(fact, wh.fact_event + "_published", mode="append")
+    assert publish.load_table(fact, wh.fact_event + "_published", mode="append") == 8
     batch = spark.createDataFrame(
         [
             (4, 2, 1, 2, 3, dt.datetime(2024, 1, 1, 8, 15), "20240101_0002"),

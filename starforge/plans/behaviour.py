@@ -50,15 +50,18 @@ def member_retention_cohorts(staged: DataFrame) -> DataFrame:
     )
 
 
-def matching_to_outcome(staged: DataFrame) -> DataFrame:
+def matching_to_outcome(staged: DataFrame, bucket_micros: int = 3_600_000_000) -> DataFrame:
     """Each study matching with the member's next completion or cancellation of that study.
 
-    Matchings and outcomes of one (member, study) are merged into one ordered
-    stream; an outcome at the same instant sorts after the matching so it
-    counts, and equal outcomes are ordered by arrival.
+    An outcome at the same instant as the matching counts; equal outcomes are
+    ordered by arrival. So that one (member, study) pair with very many rows
+    never lands in a single task, rows are split into (member, study, hour)
+    buckets: the next outcome is looked up within the bucket first, and
+    otherwise taken from the earliest outcome of a later bucket, found by a
+    window over one summary row per bucket.
     """
     keyed = staged.where(F.col("dl_member_id").isNotNull() & F.col("dl_study_id").isNotNull())
-    relevant = keyed.where(F.col("event").isin("study_matching", "study_complete", "study_cancel")).select(
+    rows = keyed.where(F.col("event").isin("study_matching", "study_complete", "study_cancel")).select(
         "log_file",
         "line_no",
         "dl_member_id",
@@ -66,22 +69,43 @@ def matching_to_outcome(staged: DataFrame) -> DataFrame:
         "event",
         "event_timestamp",
         F.when(_is("study_matching"), 0).otherwise(1).alias("_kind"),
+        F.floor(F.unix_micros("event_timestamp") / F.lit(bucket_micros)).alias("_bucket"),
     )
+    pair = ["dl_member_id", "dl_study_id"]
+    outcome = F.when(
+        F.col("_kind") == 1,
+        F.struct(
+            F.col("event_timestamp").alias("t"), F.col("log_file").alias("f"), F.col("line_no").alias("l"),
+            F.col("event").alias("e"),
+        ),
+    )
+    # An outcome at the matching's instant sorts after it, so it is ahead of it.
     ahead = (
-        Window.partitionBy("dl_member_id", "dl_study_id")
+        Window.partitionBy(*pair, "_bucket")
         .orderBy("event_timestamp", "_kind", "log_file", "line_no")
         .rowsBetween(Window.currentRow, Window.unboundedFollowing)
     )
-    outcome = F.when(F.col("_kind") == 1, F.struct(F.col("event").alias("e"), F.col("event_timestamp").alias("t")))
-    nxt = relevant.withColumn("_next", F.first(outcome, ignorenulls=True).over(ahead))
-    hours = (F.unix_micros("_next.t") - F.unix_micros("event_timestamp")) / F.lit(3_600_000_000.0)
-    return nxt.where(F.col("_kind") == 0).select(
+    in_bucket = rows.withColumn("_next", F.first(outcome, ignorenulls=True).over(ahead))
+    buckets = rows.groupBy(*pair, "_bucket").agg(F.min(outcome).alias("_first_outcome"))
+    later = Window.partitionBy(*pair).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
+    buckets = buckets.withColumn("_later", F.first("_first_outcome", ignorenulls=True).over(later)).select(
+        *[F.col(c).alias(f"_b_{c}") for c in pair], F.col("_bucket").alias("_b_bucket"), "_later"
+    )
+    matchings = in_bucket.where(F.col("_kind") == 0)
+    cond = (
+        (matchings["dl_member_id"] == buckets["_b_dl_member_id"])
+        & (matchings["dl_study_id"] == buckets["_b_dl_study_id"])
+        & (matchings["_bucket"] == buckets["_b_bucket"])
+    )
+    found = matchings.join(buckets, cond, "left").withColumn("_o", F.coalesce("_next", "_later"))
+    hours = (F.unix_micros("_o.t") - F.unix_micros("event_timestamp")) / F.lit(3_600_000_000.0)
+    return found.select(
         "log_file",
         "line_no",
         "dl_member_id",
         "dl_study_id",
         F.col("event_timestamp").alias("matched_at"),
-        F.col("_next.e").alias("outcome"),
+        F.col("_o.e").alias("outcome"),
         hours.alias("hours_to_outcome"),
     )
 

@@ -42,6 +42,8 @@ def export_daily_logs(spark: SparkSession, staged: DataFrame, out_dir: str) -> D
         (
             rows.where(F.col("event_day").isin(day_list))
             .select(*columns, "event_day")
+            # Day-aligned, evenly sized partitions: a few files per day.
+            .hint("rebalance", "event_day")
             .write.mode("append")
             .options(**CSV_OPTIONS)
             .partitionBy("event_day")

@@ -47,12 +47,13 @@ def number_rows(
     spark = df.sparkSession
     group_by = list(group_by or [])
     keys = group_by + list(order_by)
-    parts = num_partitions or session.shuffle_partitions(spark)
     path = work_dir or session.new_work_dir(spark, "numbering")
+    # Without a fixed count, adaptive execution may merge neighbouring ranges
+    # of a small input; merged partitions keep their order, so ids stay right.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
 
     tagged = (
-        df.repartitionByRange(parts, *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn(_MID, F.monotonically_increasing_id())
     )
     tagged.write.mode("overwrite").parquet(path)

@@ -99,3 +99,16 @@ def test_numbering_with_a_shuffled_summary(spark, monkeypatch):
     for g in range(3):
         positions = [r.pos for r in got.where(F.col("g") == g).orderBy("k").collect()]
         assert positions == list(range(1, 1001))
+
+
+def test_numbering_with_coalesced_ranges(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.range(0, 4000).select((F.col("id") % 2).alias("g"), (F.col("id") * 7919 % 4001).alias("k"))
+        got = number_rows(df, order_by=["k"], out_col="pos", group_by=["g"])
+        for g in range(2):
+            positions = [r.pos for r in got.where(F.col("g") == g).orderBy("k").collect()]
+            assert positions == list(range(1, 2001))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)

@@ -28,13 +28,6 @@ def parse_event_time(raw: Column) -> Column:
     return F.when(raw.rlike(TIMESTAMP_SHAPE), raw.try_cast("timestamp"))
 
 
-def invalid_time_reason(raw: Column) -> Column:
-    """'missing' for a NULL event time, 'unparseable' for an invalid one, else NULL."""
-    return F.when(raw.isNull(), F.lit("missing")).when(
-        parse_event_time(raw).isNull(), F.lit("unparseable")
-    )
-
-
 def date_key(ts: Column) -> Column:
     """The UTC date of an instant as YYYY-MM-DD text."""
     return F.date_format(ts, "yyyy-MM-dd")

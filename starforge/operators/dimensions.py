@@ -113,8 +113,3 @@ def new_rows_of_dimensions(
         s.name: with_ids.where(F.col("d") == s.name).select(F.col("_id").alias(s.id_col), F.col("k").alias(s.keys[0]))
         for s in specs
     }
-
-
-def grown_dimension(dim: DataFrame, new_rows: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Stored rows followed by the new rows, aligned by name."""
-    return dim.select(*spec.columns).unionByName(new_rows.select(*spec.columns))

@@ -43,11 +43,6 @@ def stage_events(log: DataFrame, where: Column | None = None) -> DataFrame:
     return distinct_lines(valid)
 
 
-def quarantined_lines(log: DataFrame) -> DataFrame:
-    """Distinct lines staging rejects, with the raw time and the reason."""
-    return quarantine_of(with_event_time(distinct_lines(log.select(*LINE_KEY, "timestamp"))))
-
-
 def quarantine_of(lines: DataFrame) -> DataFrame:
     """The rejected rows of distinct, parsed lines: raw time and reason."""
     reason = F.when(F.col("timestamp").isNull(), F.lit("missing")).otherwise(F.lit("unparseable"))

@@ -14,10 +14,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at `path`, or an empty frame with `schema` when it does not exist.
 

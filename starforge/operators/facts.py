@@ -15,7 +15,7 @@ from starforge.model import (
     FACT_EVENT_COLUMNS,
     FACT_ORDER_COLUMNS,
 )
-from starforge.operators.lookups import BROADCAST_DIM_ROWS, hot_keys, lookup_id
+from starforge.operators.lookups import BROADCAST_DIM_ROWS, hot_key_tuples, hot_keys, lookup_id
 from starforge.operators.numbering import number_rows
 
 # Total order of a batch's events: by instant, ties broken by arrival.
@@ -97,9 +97,12 @@ def new_order_rows(
     firsts = first_line_per_order(log)
     stored_ids = stored_fact.select(F.col("order_id").alias("_stored_id"))
     fresh = firsts.join(stored_ids, firsts["order_id"].eqNullSafe(stored_ids["_stored_id"]), "left_anti")
-    with_customer = lookup_id(fresh, dim_customer, DIM_CUSTOMER)
-    with_product = lookup_id(with_customer, dim_product, DIM_PRODUCT)
-    return with_product.select(*FACT_ORDER_COLUMNS)
+    rows = fresh
+    for spec, dim in ((DIM_CUSTOMER, dim_customer), (DIM_PRODUCT, dim_product)):
+        size = dim.count()
+        hot = hot_key_tuples(fresh, list(spec.keys)) if size > BROADCAST_DIM_ROWS else None
+        rows = lookup_id(rows, dim, spec, hot=hot, salt_from=["log_file", "line_no"], dim_rows=size)
+    return rows.select(*FACT_ORDER_COLUMNS)
 
 
 def cumulative_order_fact(

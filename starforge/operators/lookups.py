@@ -46,6 +46,29 @@ def hot_keys(df: DataFrame, columns: list[str], share: float = HOT_KEY_SHARE) ->
     return found
 
 
+def hot_key_tuples(df: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> list[tuple]:
+    """Key tuples that carry at least `share` of the rows, NULL parts included (at most 1/share)."""
+    total = df.count()
+    if total == 0:
+        return []
+    sample = df if total <= HOT_KEY_SAMPLE_ROWS else df.sample(HOT_KEY_SAMPLE_ROWS / total, seed=17)
+    sampled = sample.count() if sample is not df else total
+    counts = sample.groupBy(*keys).count().where(F.col("count") >= F.lit(max(1.0, share * sampled)))
+    return [tuple(r[k] for k in keys) for r in counts.collect()]
+
+
+def _flag_hot(df: DataFrame, cols: list[str], hot: list[tuple], flag: str) -> DataFrame:
+    # The hot tuples are at most 1/HOT_KEY_SHARE rows, so they are broadcast.
+    spark = df.sparkSession
+    names = [f"_hk_{i}" for i in range(len(cols))]
+    table = spark.createDataFrame(hot, ", ".join(f"{n} string" for n in names)).withColumn(flag, F.lit(True))
+    cond = None
+    for c, n in zip(cols, names):
+        term = df[c].eqNullSafe(table[n])
+        cond = term if cond is None else cond & term
+    return df.join(F.broadcast(table), cond, "left").drop(*names)
+
+
 def _is_hot(col: F.Column, values: list) -> F.Column:
     plain = [v for v in values if v is not None]
     cond = col.isin(plain) if plain else F.lit(False)
@@ -67,8 +90,9 @@ def lookup_id(
     """Add `spec.id_col` to `df` by a null-safe left join on the dimension's keys.
 
     `keys` names the columns of `df` that hold the natural key (default: the
-    spec's key names). `hot` lists hot values of a single-column key, and
-    `salt_from` the columns whose hash spreads a hot key's rows.
+    spec's key names). `hot` lists hot values of a single-column key (or hot
+    tuples of a composite key), and `salt_from` the columns whose hash spreads
+    a hot key's rows.
     """
     keys = tuple(keys or spec.keys)
     # A stored dimension may repeat a natural key; the smallest id wins, so a
@@ -87,10 +111,29 @@ def lookup_id(
     if dim_rows <= BROADCAST_DIM_ROWS:
         return df.join(F.broadcast(side), cond, "left").drop(*drop)
 
-    if not hot or len(keys) != 1 or not salt_from:
-        # Composite keys: the adaptive skew-join split handles hot partitions.
+    if not hot or not salt_from:
         return df.join(side, cond, "left").drop(*drop)
 
+    if len(keys) > 1:
+        # Composite keys: hot tuples are flagged by a join with the (bounded)
+        # list of hot tuples, then salted like single keys.
+        rows = _flag_hot(df, list(keys), hot, "_lk_rhot")
+        dims = _flag_hot(side, drop, hot, "_lk_dhot")
+        salt = F.when(
+            F.col("_lk_rhot").isNotNull(), F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(SALT_BUCKETS))
+        ).otherwise(F.lit(0))
+        rows = rows.withColumn("_lk_salt", salt).drop("_lk_rhot")
+        copies = F.when(F.col("_lk_dhot").isNotNull(), F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))).otherwise(
+            F.array(F.lit(0))
+        )
+        dims = dims.withColumn("_lk_dsalt", F.explode(copies)).drop("_lk_dhot")
+        cond = None
+        for i, k in enumerate(keys):
+            term = rows[k].eqNullSafe(dims[f"_lk_{i}"])
+            cond = term if cond is None else cond & term
+        cond = cond & (F.col("_lk_salt") == F.col("_lk_dsalt"))
+        return rows.join(dims, cond, "left").drop(*drop, "_lk_salt", "_lk_dsalt")
+
     key = keys[0]
     salt = F.when(
         _is_hot(F.col(key), hot), F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(SALT_BUCKETS))

@@ -112,3 +112,25 @@ def test_numbering_with_coalesced_ranges(spark):
             assert positions == list(range(1, 2001))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def test_salted_composite_lookup_equals_broadcast_lookup(spark, monkeypatch):
+    # Made-up order lines: one (name, region) pair carries most rows; NULL regions occur.
+    from starforge.model import DIM_CUSTOMER
+    from starforge.operators import lookups
+
+    rows = [("Kim", "Seoul", i) for i in range(300)] + [("Cho", None, 1000 + i) for i in range(100)]
+    rows += [(f"Lee{i % 5}", "Busan", 2000 + i) for i in range(40)] + [("Park", "Jeju", 3000)]
+    df = spark.createDataFrame(rows, "customer_name string, region string, line_no int").withColumn("log_file", F.lit("f"))
+    dim = spark.createDataFrame(
+        [(1, "Kim", "Seoul"), (2, "Cho", None)] + [(10 + i, f"Lee{i}", "Busan") for i in range(5)],
+        "customer_id bigint, customer_name string, region string",
+    )
+    expected = sorted(tuple(r) for r in lookups.lookup_id(df, dim, DIM_CUSTOMER).select("line_no", "customer_id").collect())
+    monkeypatch.setattr(lookups, "BROADCAST_DIM_ROWS", 0)
+    hot = lookups.hot_key_tuples(df, ["customer_name", "region"], share=0.1)
+    assert set(hot) == {("Kim", "Seoul"), ("Cho", None)}
+    salted = lookups.lookup_id(df, dim, DIM_CUSTOMER, hot=hot, salt_from=["log_file", "line_no"])
+    got = sorted(tuple(r) for r in salted.select("line_no", "customer_id").collect())
+    assert got == expected
+    assert dict(expected)[3000] is None and dict(expected)[1000] == 2

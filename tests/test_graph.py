@@ -63,3 +63,51 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for node, i in index.items():
         assert abs(got[node] - rank[i]) / rank[i] < 1e-4
+
+
+def test_graph_jobs_on_the_tables(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from starforge.jobs import reports
+    from starforge.jobs.common import staged_log
+
+    folder = os.path.join(data_root, "odd")
+    edges = [
+        (r.src, r.dst)
+        for r in graph.matching_edges(staged_log(spark, folder, F.col("event") == "study_matching")).collect()
+    ]
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    sizes = {}
+    for node in parent:
+        sizes[find(node)] = sizes.get(find(node), 0) + 1
+    got = {r.dl_member_id: (r.component, r.component_size) for r in reports.matching_graph_components(spark, folder).collect()}
+    assert got == {n: (find(n), sizes[find(n)]) for n in parent}
+
+    nodes = sorted(parent)
+    index = {n: i for i, n in enumerate(nodes)}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for a, b in edges:
+        weights[index[a], index[b]] += 1
+    out = weights.sum(axis=1)
+    rank = np.full(len(nodes), 1.0 / len(nodes))
+    for _ in range(500):
+        flow = (rank[out > 0] / out[out > 0]) @ weights[out > 0]
+        rank = 0.15 / len(nodes) + 0.85 * (flow + rank[out == 0].sum() / len(nodes))
+    scores = {r.dl_member_id: r.score for r in reports.member_influence_rank(spark, folder).collect()}
+    assert scores.keys() == set(nodes)
+    for node, i in index.items():
+        assert abs(scores[node] - rank[i]) / rank[i] < 1e-4

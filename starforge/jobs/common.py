@@ -22,7 +22,11 @@ STORED_DIMENSION_TABLES = {
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table of a folder of Parquet tables (`{name}.parquet`)."""
+    """One input table of a folder of Parquet tables (`{name}.parquet`).
+
+    Days and times are derived in UTC, so the session is prepared first.
+    """
+    session.prepare(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -56,8 +56,8 @@ def number_rows(
         ranged.sortWithinPartitions(*keys)
         .withColumn(_MID, F.monotonically_increasing_id())
     )
-    tagged.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path).withColumn(_PID, F.shiftright(F.col(_MID), 33))
+    tagged.write.mode("overwrite").parquet(f"{path}/rows")
+    stored = spark.read.parquet(f"{path}/rows").withColumn(_PID, F.shiftright(F.col(_MID), 33))
 
     summary = stored.groupBy(_PID, *group_by).agg(
         F.count(F.lit(1)).alias("_sf_rows"), F.min(_MID).alias(_FIRST)
@@ -74,6 +74,10 @@ def number_rows(
         F.col(_FIRST).alias("_sf_sfirst"),
         *[F.col(g).alias(a) for g, a in renamed.items()],
     )
+    # The small summary is written once beside the rows, so every consumer of
+    # the result reuses it and its size is read from the file footers.
+    summary.write.mode("overwrite").parquet(f"{path}/offsets")
+    summary = spark.read.parquet(f"{path}/offsets")
     if summary.count() <= MAX_BROADCAST_SUMMARY_ROWS:
         summary = F.broadcast(summary)
     # Group values may be NULL, so they match null-safely.

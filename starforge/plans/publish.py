@@ -99,6 +99,18 @@ def merge_into_fact(spark: SparkSession, fact_path: str, batch: DataFrame, work_
     days = touched_days(batch)
     if not days:
         return
+    merged = merged_days(spark, fact_path, batch, days)
+    side = f"{work_dir.rstrip('/')}/merged-days-{uuid.uuid4().hex[:12]}"
+    merged.hint("rebalance", EVENT_DATE_COL).write.mode("overwrite").partitionBy(EVENT_DATE_COL).parquet(side)
+    swap_in_days(spark, side, fact_path)
+    delete_own_folder(spark, side)
+
+
+def merged_days(spark: SparkSession, fact_path: str, batch: DataFrame, days: list) -> DataFrame:
+    """The touched days after the upsert: stored rows without a match, plus the batch.
+
+    Only the day partitions in `days` of the stored fact are read.
+    """
     source = with_event_date(batch.select(*FACT_EVENT_COLUMNS))
     target = read_fact(spark, fact_path).where(F.col(EVENT_DATE_COL).isin(days))
     keys = source.select(*[F.col(k).alias(f"_src_{k}") for k in FACT_EVENT_KEY])
@@ -106,11 +118,7 @@ def merge_into_fact(spark: SparkSession, fact_path: str, batch: DataFrame, work_
         target["fact_event_id"] == keys["_src_fact_event_id"]
     )
     kept = target.join(keys, cond, "left_anti")
-    merged = kept.unionByName(source.select(*kept.columns))
-    side = f"{work_dir.rstrip('/')}/merged-days-{uuid.uuid4().hex[:12]}"
-    merged.hint("rebalance", EVENT_DATE_COL).write.mode("overwrite").partitionBy(EVENT_DATE_COL).parquet(side)
-    swap_in_days(spark, side, fact_path)
-    delete_own_folder(spark, side)
+    return kept.unionByName(source.select(*kept.columns))
 
 
 def swap_in_days(spark: SparkSession, day_folder: str, fact_path: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import session
+from starforge.operators.components import connected_components
 from starforge.operators.staging import distinct_lines
 from starforge.plans import audits, behaviour, graph, usage
 from starforge.jobs.common import activity_log, staged_log, stored_dimensions, table
@@ -153,7 +154,7 @@ def matching_pair_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def matching_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Members grouped into communities connected by study matchings."""
     session.checkpoint_root(spark)
-    components = graph.connected_components(
+    components = connected_components(
         graph.matching_edges(staged_log(spark, tables_dir, _event_is("study_matching")))
     )
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))

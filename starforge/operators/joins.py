@@ -24,6 +24,6 @@ def join_checked(
     bound the join is left to a shuffle, where adaptive execution splits skewed
     partitions.
     """
-    small = right.limit(max_rows + 1).count() <= max_rows
+    small = right.count() <= max_rows
     side = F.broadcast(right) if small else right
     return left.join(side, condition(left, side), how)

@@ -1,7 +1,7 @@
-"""The member matching graph: communities and influence.
+"""The member matching graph: its edges, and influence by PageRank.
 
 Edges come from staged study_matching rows between two different, non-NULL
-members. Both algorithms iterate DataFrame joins and aggregations; each
+members. PageRank iterates DataFrame joins and aggregations; each
 iteration's state is checkpointed to the shared checkpoint folder, which cuts
 the growing lineage and survives the loss of an executor.
 """
@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ITERATIONS = 200
-
 
 def matching_edges(staged: DataFrame) -> DataFrame:
     """Directed (src, dst) member pairs of each staged study matching."""
@@ -30,48 +28,18 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """(node, component): the smallest node key connected to each node.
-
-    Min-label propagation: every node starts with its own key and takes the
-    smallest label among itself and its neighbours until nothing changes.
-    Labels are combined map-side, so a node with very many edges is reduced
-    before the shuffle.
-    """
-    pairs = edges.select("src", "dst").distinct()
-    undirected = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    undirected = undirected.checkpoint()
-    labels = undirected.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_iterations):
-        offers = undirected.join(labels, undirected["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_moved"),
-        )
-        updated = _keep(updated)
-        moved = updated.agg(F.count_if(F.col("_moved"))).first()[0]
-        labels = updated.select("node", "label")
-        if not moved:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_iterations} iterations")
-
-
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-7,
-    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """(node, score): stationary PageRank of a weighted directed graph; scores sum to 1.
 
     Repeated edges add weight; a node's score flows to its targets in
     proportion to edge weight; nodes without out-edges spread their score
     uniformly; teleport is uniform. Iterates until no score changes by more
-    than `tolerance` relative to itself.
+    than `tolerance` relative to itself; damping below 1 shrinks the changes by
+    that factor each time, so this always happens.
     """
     weighted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
     out_weight = weighted.groupBy("src").agg(F.sum("w").alias("out_w"))
@@ -90,7 +58,7 @@ def pagerank(
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     ranks = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
     dangling = ranks.where(~F.col("has_out")).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_iterations):
+    while True:
         flow = (
             links.join(ranks.select(F.col("node").alias("src"), "score"), "src")
             .groupBy("dst")

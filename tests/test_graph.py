@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from starforge.operators.components import connected_components
 from starforge.plans import graph
 
 
@@ -41,10 +42,17 @@ def test_components_match_union_find(spark):
     for node in parent:
         groups.setdefault(find(node), []).append(node)
     expected = {n: min(ms) for ms in groups.values() for n in ms}
-    got = {r.node: r.component for r in graph.connected_components(_edges(spark, pairs)).collect()}
+    got = {r.node: r.component for r in connected_components(_edges(spark, pairs)).collect()}
     assert got == expected
 
 
+def test_a_long_path_is_one_component(spark):
+    names = [f"m{i * 617 % 1000:04d}" for i in range(1000)]
+    got = connected_components(_edges(spark, list(zip(names, names[1:], strict=False)) + [("solo", "solo")])).collect()
+    assert {r.component for r in got if r.node != "solo"} == {"m0000"}
+    assert len(got) == 1001
+
+
 def test_pagerank_matches_power_iteration(spark):
     pairs = _random_pairs(seed=9) + [("user_3", "user_4")] * 5
     nodes = sorted({n for p in pairs for n in p})

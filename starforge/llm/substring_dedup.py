@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.storage import stored
-from starforge.llm.words import mixed, sequence_hashes, word_hashes
+from starforge.llm.words import mixed, sequence_hashes, sliced, word_hashes
 
 ANCHOR_WORDS = 6
 
@@ -72,7 +72,7 @@ def path_segments(texts: list[str | None], length: int) -> dict[str, np.ndarray]
 
 def _segments(docs: DataFrame, length: int, columns: list[str]) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in sliced(batches):
             found = path_segments(batch["text"].tolist(), length)
             found["doc_id"] = batch["doc_id"].to_numpy()[found["text"]]
             yield pd.DataFrame({c: found[c] for c in columns})
@@ -115,7 +115,7 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     forks = paths.join(branching, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("span", "anchor")).alias("forks"))
 
     def read_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in sliced(batches):
             words, begins = word_hashes(batch["text"].tolist())
             edges = sequence_hashes(words, length, seed=21).view(np.int64)
             for doc_id, begin, found in zip(batch["doc_id"], begins.tolist(), batch["forks"], strict=False):
@@ -136,7 +136,7 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     marks = stored(found.join(spared, "doc_id", "left"), "repeated-windows").withColumnRenamed("doc_id", "marked")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for doc_id, text, repeated, spared in zip(batch["doc_id"], batch["text"], batch["repeated"], batch["spared"], strict=True):
                 words = (text or "").encode().split()

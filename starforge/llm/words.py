@@ -6,12 +6,16 @@ line feed, vertical tab, form feed, return), which is also what `bytes.split()`
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 
 # Bytes hashed at once; arrays of this size stay in the processor's cache.
 BLOCK = 1 << 17
+# Characters of text handled at once in a task, unless a single text is longer.
+SLICE = 2_000_000
 _STEP = 0x9E3779B97F4A7C15
 # An odd number and its inverse modulo 2 ** 64.
 _BASE = 0xD1342543DE82EF95
@@ -94,3 +98,12 @@ def sequence_hashes(words: np.ndarray, length: int, seed: int) -> np.ndarray:
     for offset, factor in enumerate(random_numbers(length, seed) | np.uint64(1)):
         total += words[offset : offset + n] * factor
     return mixed(total)
+
+
+def sliced(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in slices of about SLICE characters, so that arrays stay small."""
+    for batch in batches:
+        until = batch["text"].str.len().fillna(0).cumsum().to_numpy()
+        for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(until // SLICE)) + 1):
+            if len(part):
+                yield batch.iloc[part[0] : part[-1] + 1]

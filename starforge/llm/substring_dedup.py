@@ -99,7 +99,10 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
         raise ValueError(f"length must be over {ANCHOR_WORDS} and at most 255")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = texts.where("doc_id is not null")
-    anchors = _segments(known, length, ["anchor"]).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join can split an anchor with very many segments over several tasks.
+    anchors = stored(
+        _segments(known, length, ["anchor"]).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors"
+    )
     columns = ["doc_id", "start", "windows", "anchor", "content"]
     segments = stored(
         _segments(known, length, columns).join(anchors, "anchor", "left_semi").select("doc_id", _span().alias("span"), "anchor", "content"),
@@ -118,12 +121,19 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
         for batch in sliced(batches):
             words, begins = word_hashes(batch["text"].tolist())
             edges = sequence_hashes(words, length, seed=21).view(np.int64)
-            for doc_id, begin, found in zip(batch["doc_id"], begins.tolist(), batch["forks"], strict=False):
-                span = np.array([f["span"] for f in found], dtype=np.int64)
-                windows = span & 255
-                start = np.repeat(span >> 8, windows) + np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-                anchor = np.repeat(np.array([f["anchor"] for f in found], dtype=np.int64), windows)
-                yield pd.DataFrame({"doc_id": doc_id, "start": start, "anchor": anchor, "edge": edges[begin + start]})
+            lists = [(doc_id, begin, f["span"], f["anchor"]) for doc_id, begin, found in zip(batch["doc_id"], begins.tolist(), batch["forks"], strict=False) for f in found]
+            doc_id, begin, span, anchor = np.array(lists, dtype=np.int64).T
+            windows = span & 255
+            inside = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+            start = np.repeat(span >> 8, windows) + inside
+            yield pd.DataFrame(
+                {
+                    "doc_id": np.repeat(doc_id, windows),
+                    "start": start,
+                    "anchor": np.repeat(anchor, windows),
+                    "edge": edges[np.repeat(begin, windows) + start],
+                }
+            )
 
     edges = known.join(forks, "doc_id").mapInPandas(read_edges, "doc_id long, start long, anchor long, edge long")
     singles = edges.groupBy("anchor", "edge").agg(F.min(F.struct("doc_id", "start")).alias("first")).select(

@@ -116,7 +116,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
     kept = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
         F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("removed", i)), "\n")
     )
-    return texts.join(removed, F.col("doc_id") == F.col("marked"), "left").select(
+    # Texts are dealt out by document whatever the size, so the plan is the same at every scale.
+    return texts.join(removed.hint("merge"), F.col("doc_id") == F.col("marked"), "left").select(
         "doc_id",
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.size(gone).cast("long").alias("n_removed"),

@@ -172,7 +172,8 @@ def _neighbours(codes: DataFrame) -> DataFrame:
     )
     bits = F.least(F.col("dims"), F.lit(BITS))
     return (
-        homes.join(probes, ["label", "dims", "slice", "value"])
+        # Probes are many times larger than the stored codes, from which their size is estimated.
+        homes.join(probes.hint("merge"), ["label", "dims", "slice", "value"])
         .where((F.col("id") < F.col("dst")) & (F.bit_count(F.col("code").bitwiseXOR(F.col("other"))) <= F.ceil(bits * MOST_DIFFERENT)))
         .select(F.col("id").alias("src"), "dst")
         .distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Accepted shape of an event time: date, 'T' or space, time, an optional
 # fraction of one to six digits, then 'Z' or a +HH:MM / -HH:MM offset.
-TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 # Receive day embedded in a log file name such as event_log_20240401_s000.csv.

@@ -56,23 +56,22 @@ def with_receive_date(df: DataFrame) -> DataFrame:
     return df.withColumn("receive_date", ts.receive_day(F.col("log_file")))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write parsed distinct lines partitioned by receive day and validity.
+def parsed_lines(log: DataFrame) -> DataFrame:
+    """Distinct lines with their event time, their receive day and whether the time is valid."""
+    lines = with_receive_date(with_event_time(distinct_lines(log)))
+    return lines.withColumn("valid", F.col("event_timestamp").isNotNull())
 
-    Valid lines are the staged log; invalid ones form the quarantine. Both come
-    from one pass and one shuffle, and a reader of either prunes to its
-    partitions. Only the receive days written are replaced.
-    """
+
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write parsed lines partitioned by receive day, replacing the days written as a whole."""
     (
-        with_receive_date(lines)
-        .withColumn("valid", F.col("event_timestamp").isNotNull())
         # After the de-duplication shuffle every task holds every day; a
         # rebalance on the day lets adaptive execution cut day-aligned,
         # evenly sized partitions, so each day gets a few large files instead
         # of one small file per task.
-        .hint("rebalance", "receive_date")
+        lines.hint("rebalance", "receive_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("receive_date", "valid")
+        .partitionBy("receive_date")
         .parquet(path)
     )

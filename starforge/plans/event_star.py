@@ -25,22 +25,39 @@ from starforge.operators import staging
 from starforge.operators.dimensions import new_dimension_rows, new_rows_of_dimensions
 from starforge.operators.facts import build_event_fact
 from starforge.plans.warehouse import Warehouse
-from starforge.sources.tables import append, delete_own_folder, overwrite
+from starforge.sources.tables import append, delete_own_folder, overwrite, table_exists
 
 
-def stage(spark: SparkSession, log: DataFrame, wh: Warehouse) -> DataFrame:
-    """Stage landed lines into the warehouse and return the staged table as stored.
+def stage(spark: SparkSession, log: DataFrame, wh: Warehouse, *, whole_days: bool = False) -> DataFrame:
+    """Stage landed lines into the warehouse and return the valid ones as stored.
 
-    Valid lines go to the staged log, partitioned by receive day; lines with a
-    missing or unparseable event time go to the quarantine table.
+    The staged log is partitioned by receive day. Lines join those that their day already
+    holds, for instance from another collector; a line sent again replaces its earlier
+    version. Only the receive days of `log` are rewritten. The result has the lines of this
+    batch, or with `whole_days` all lines of its receive days. Lines with a missing or
+    unparseable event time go to the quarantine table.
     """
     session.prepare(spark)
-    staging.write_lines(staging.with_event_time(staging.distinct_lines(log)), wh.staged_events)
-    lines = spark.read.parquet(wh.staged_events)
-    # Partition values read back as text.
-    valid = F.col("valid").cast("string") == F.lit("true")
-    overwrite(staging.quarantine_of(lines.where(~valid)), wh.quarantine)
-    return lines.where(valid).drop("valid")
+    lines = staging.parsed_lines(log)
+    earlier = table_exists(spark, wh.staged_events)
+    if earlier:
+        work = wh.scratch("staged_batch")
+        overwrite(lines, work)
+        lines = spark.read.parquet(work)
+        days = [r[0] for r in lines.select("receive_date").distinct().collect()]  # one row per day
+        table = spark.read.schema(lines.schema).parquet(wh.staged_events).where(F.col("receive_date").isin(days))
+        others = table.join(lines.select(*staging.LINE_KEY), list(staging.LINE_KEY), "left_anti")
+        merged = wh.scratch("staged_days")
+        overwrite(lines.unionByName(others), merged)
+        staging.write_lines(spark.read.parquet(merged), wh.staged_events)
+        delete_own_folder(spark, merged)
+    else:
+        staging.write_lines(lines, wh.staged_events)
+    stored = spark.read.schema(lines.schema).parquet(wh.staged_events)
+    overwrite(staging.quarantine_of(stored.where("not valid")), wh.quarantine)
+    if earlier:
+        stored = stored.where(F.col("receive_date").isin(days)) if whole_days else lines
+    return stored.where("valid").drop("valid")
 
 
 def grow_dimension(
@@ -123,9 +140,11 @@ def load_receive_days(spark: SparkSession, log: DataFrame, wh: Warehouse) -> Dat
     """Load any number of receive days; equal to one daily load per day, in order.
 
     Each receive day's fact rows replace that day's partition of the fact, so
-    the load can be repeated or resumed without duplicating facts.
+    the load can be repeated or resumed without duplicating facts. Lines that land
+    after their day was loaded rebuild that day with all its lines; other days keep
+    their files.
     """
-    staged = stage(spark, log, wh)
+    staged = stage(spark, log, wh, whole_days=True)
     dims = grow_dimensions(spark, staged, wh)
     fact = load_fact(spark, staged, dims, wh.fact_event, wh, per_receive_day=True)
     return fact.select(*FACT_EVENT_COLUMNS, F.col("receive_date").cast("string"))

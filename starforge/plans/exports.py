@@ -60,7 +60,14 @@ def _rename_day_folders(spark: SparkSession, staging_dir: str, out_dir: str) ->
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("event_day="):
             day = name.split("=", 1)[1]
-            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/event_log_{day}.csv"))
+            target = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/event_log_{day}.csv")
+            # An earlier export of the day moves aside, so a reader never sees a mix of both.
+            if fs.exists(target):
+                old = jvm.org.apache.hadoop.fs.Path(f"{out_dir.rstrip('/')}/_replaced-{uuid.uuid4().hex[:12]}-{day}")
+                if not fs.rename(target, old):
+                    raise OSError(f"could not replace {target}")
+            if not fs.rename(status.getPath(), target):
+                raise OSError(f"could not move the export of {day} to {target}")
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging_dir), True)
 
 

@@ -252,7 +252,9 @@ def publish_dimension_folder(
         if spec is None or stem not in targets:
             log.info("skipping %s: no registered dimension", name)
             continue
-        rows = _read_dimension_file(spark, status.getPath().toString(), spec)
+        # A key repeated within the file is one key, with its smallest id.
+        repeated = _read_dimension_file(spark, status.getPath().toString(), spec).groupBy(*spec.keys)
+        rows = repeated.agg(F.min(spec.id_col).alias(spec.id_col)).select(*spec.columns)
         target = spark.read.parquet(targets[stem]).select(*spec.columns)
         # The new rows are fixed in a side folder before the append, so the
         # report does not re-run the anti join against the grown table.

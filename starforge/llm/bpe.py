@@ -25,6 +25,8 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from starforge.llm.words import sliced
+
 # Words within a piece of Latin text that has no white space, after lower-casing.
 LATIN = regex.compile(r"[\x00-\u02ff]*")
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -32,7 +34,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # Pieces remembered between batches; beyond this the memory starts afresh.
-MAX_REMEMBERED = 300_000
+MAX_REMEMBERED = 200_000
+# Characters of text encoded together.
+SLICE = 6_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -205,7 +209,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in sliced(batches, SLICE):
             ids = [np.frombuffer(x, dtype="<u4").astype(np.int32) for x in encoder(vocabulary_file).encode(batch["text"].fillna("").tolist())]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": list(map(len, ids)), "ids": ids})
 
@@ -221,7 +225,7 @@ def round_trip_digests(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     from hashlib import sha256
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in sliced(batches, SLICE):
             own = encoder(vocabulary_file)
             ids = own.encode(batch["text"].fillna("").tolist())
             yield pd.DataFrame(

@@ -100,10 +100,10 @@ def sequence_hashes(words: np.ndarray, length: int, seed: int) -> np.ndarray:
     return mixed(total)
 
 
-def sliced(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The rows of all batches in slices of about SLICE characters, so that arrays stay small."""
+def sliced(batches: Iterable[pd.DataFrame], characters: int = SLICE) -> Iterator[pd.DataFrame]:
+    """The rows of all batches in slices of about that many characters, so that arrays stay small."""
     for batch in batches:
         until = batch["text"].str.len().fillna(0).cumsum().to_numpy()
-        for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(until // SLICE)) + 1):
+        for part in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(until // characters)) + 1):
             if len(part):
                 yield batch.iloc[part[0] : part[-1] + 1]

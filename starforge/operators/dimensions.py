@@ -74,42 +74,46 @@ def new_dimension_rows(
     return numbered.select(F.col(spec.id_col).cast("bigint"), *spec.keys)
 
 
-def new_rows_of_dimensions(
+def numbered_new_keys(
     batch: DataFrame,
     dims: dict[DimensionSpec, DataFrame],
     *,
-    order_cols=ARRIVAL_ORDER,
     work_dir: str | None = None,
-) -> dict[str, DataFrame]:
-    """New rows of several single-key dimensions from one pass over the batch.
+) -> DataFrame:
+    """(dimension, id, key, log_file, line_no): the keys that several single-key dimensions lack.
 
     The batch's keys are stacked as (dimension, key) pairs, reduced to their
     first row, compared with all stored keys in one anti join and numbered in
     one grouped numbering; each dimension's ids continue from its own largest
-    stored id. Returns the new rows per dimension name.
+    stored id. log_file and line_no name the key's first row.
     """
     specs = list(dims)
     pairs = F.explode(
         F.array(*[F.struct(F.lit(s.name).alias("d"), F.col(s.keys[0]).cast("string").alias("k")) for s in specs])
     )
-    stacked = batch.select(*order_cols, pairs.alias("_p")).select(*order_cols, "_p.d", "_p.k")
-    first = F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_first")
-    seen = stacked.groupBy("d", "k").agg(first).select(
-        "d", "k", *[F.col(f"_first.{c}").alias(f"_first_{i}") for i, c in enumerate(order_cols)]
-    )
+    stacked = batch.select(*ARRIVAL_ORDER, pairs.alias("_p")).select(*ARRIVAL_ORDER, "_p.d", "_p.k")
+    seen = stacked.groupBy("d", "k").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_first")).select("d", "k", "_first.*")
     stored = reduce(
         lambda a, b: a.unionByName(b),
         [dims[s].select(F.lit(s.name).alias("_sd"), F.col(s.keys[0]).cast("string").alias("_sk")) for s in specs],
     )
     missing = seen.join(stored, (seen["d"] == stored["_sd"]) & seen["k"].eqNullSafe(stored["_sk"]), "left_anti")
     tops = largest_ids(dims)
-    order = [f"_first_{i}" for i in range(len(order_cols))]
-    numbered = number_rows(missing, order_by=order, out_col="_pos", group_by=["d"], work_dir=work_dir)
+    numbered = number_rows(missing, order_by=list(ARRIVAL_ORDER), out_col="_pos", group_by=["d"], work_dir=work_dir)
     offset = F.lit(0)
     for name, top in tops.items():
         offset = F.when(F.col("d") == name, F.lit(top)).otherwise(offset)
-    with_ids = numbered.select("d", "k", (F.col("_pos") + offset).cast("bigint").alias("_id"))
+    return numbered.select(
+        F.col("d").alias("dimension"), (F.col("_pos") + offset).cast("bigint").alias("id"), F.col("k").alias("key"), *ARRIVAL_ORDER
+    )
+
+
+def new_rows_of_dimensions(
+    batch: DataFrame, dims: dict[DimensionSpec, DataFrame], *, work_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """The rows a batch adds to several single-key dimensions, from one pass over the batch."""
+    new = numbered_new_keys(batch, dims, work_dir=work_dir)
     return {
-        s.name: with_ids.where(F.col("d") == s.name).select(F.col("_id").alias(s.id_col), F.col("k").alias(s.keys[0]))
-        for s in specs
+        s.name: new.where(F.col("dimension") == s.name).select(F.col("id").alias(s.id_col), F.col("key").alias(s.keys[0]))
+        for s in dims
     }

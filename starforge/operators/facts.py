@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.timestamps import fact_event_id
+from starforge.functions.timestamps import date_key, fact_event_id, time_key
 from starforge.model import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -64,16 +64,15 @@ def build_event_fact(
     restart at midnight.
     """
     extra = [batch_col] if batch_col else []
-    rows = staged.select(
-        *EVENT_ORDER, "dl_member_id", "event", "dl_study_id", "date", "time", *extra
+    # Numbering sorts and writes its rows, so they carry only the keys that cannot be
+    # derived again; dates, times and ids are added afterwards.
+    rows = staged.select(*EVENT_ORDER, "dl_member_id", "event", "dl_study_id", *extra)
+    numbered = number_rows(rows, order_by=EVENT_ORDER, out_col="_position", group_by=extra or None, work_dir=work_dir)
+    instant = F.col("event_timestamp")
+    resolved = resolve_event_ids(numbered.withColumns({"date": date_key(instant), "time": time_key(instant)}), dims)
+    return resolved.withColumn("fact_event_id", fact_event_id(instant, F.col("_position"))).select(
+        *FACT_EVENT_COLUMNS, *extra
     )
-    resolved = resolve_event_ids(rows, dims)
-    numbered = number_rows(
-        resolved, order_by=EVENT_ORDER, out_col="_position", group_by=extra or None, work_dir=work_dir
-    )
-    return numbered.withColumn(
-        "fact_event_id", fact_event_id(F.col("event_timestamp"), F.col("_position"))
-    ).select(*FACT_EVENT_COLUMNS, *extra)
 
 
 def first_line_per_order(log: DataFrame) -> DataFrame:

@@ -1,118 +1,94 @@
-"""Streaming aggregates over landed event log lines.
+"""Running reports over a stream of landed event log lines.
 
-Lines that land twice are identical, landing time included, so a streaming
-de-duplication on (log_file, line_no) with a watermark on `received_at` removes
-the copies while keeping its state bounded; the state lives in the query's
-checkpoint, so a restart neither forgets nor double counts a line.
+Each micro-batch lands its unseen lines and then renews the partial result of
+the receive days it touched, from all lines those days hold. A partial result
+replaces its earlier version, so a repeated micro-batch changes nothing, a line
+counts once however often it lands, and lines may land in any order. Reading a
+report combines the partial results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge import session
-from starforge.operators import staging
-from starforge.plans.warehouse import Warehouse
-from starforge.sources.tables import table_exists
+from starforge.operators.staging import LINE_KEY
+from starforge.sources.tables import overwrite
+from starforge.streaming.landing import land, landed_lines
 
-# How far landing times may run backwards across micro-batches before a copy
-# of a line is no longer recognised.
-DEDUP_WATERMARK = "1 hour"
 # A line counts for its hour only if it lands at most this long after the hour ends.
 LATENESS_HOURS = 24
 
 
-def _staged_stream(source: DataFrame) -> DataFrame:
-    once = source.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(
-        list(staging.LINE_KEY)
-    )
-    return staging.with_event_time(once).where(F.col("event_timestamp").isNotNull())
+def _start(
+    source: DataFrame, columns: list[str], root: str, partial: Callable[[DataFrame], DataFrame], available_now: bool
+) -> StreamingQuery:
+    spark = session.prepare(source.sparkSession)
 
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        days = land(batch, f"{root}/lines").days
+        if days:
+            valid = landed_lines(spark, f"{root}/lines", days).where("valid")
+            overwrite(partial(valid), f"{root}/partial_results", partition_by=("receive_date",))
+
+    rows = source.select(*LINE_KEY, "timestamp", "received_at", *columns)
+    writer = rows.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{root}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
-def start_hourly_counts(source: DataFrame, out: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Maintain event counts per (UTC hour, event) with a lateness rule.
+
+def start_hourly_counts(source: DataFrame, root: str, *, available_now: bool = True) -> StreamingQuery:
+    """Maintain event counts per (UTC hour, event) below the folder `root`.
 
     A line counts for its hour when it lands at most 24 hours after the hour
-    ends; later lines are counted as dropped. The aggregate has one row per
-    (hour, event), so its state stays small; each micro-batch replaces the
-    result table with the complete aggregate.
+    ends; later lines are counted as dropped.
     """
-    session.prepare(source.sparkSession)
-    rows = _staged_stream(source).select(
-        F.date_trunc("hour", "event_timestamp").alias("window_start"),
-        "event",
-        "received_at",
-    )
     on_time = F.col("received_at") <= F.col("window_start") + F.expr(f"INTERVAL {LATENESS_HOURS + 1} HOURS")
-    counts = rows.groupBy("window_start", "event").agg(
-        F.count_if(on_time).cast("bigint").alias("events"),
-        F.count_if(~on_time).cast("bigint").alias("dropped_late"),
-    )
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    def per_day(lines: DataFrame) -> DataFrame:
+        hours = lines.withColumn("window_start", F.date_trunc("hour", "event_timestamp"))
+        return hours.groupBy("receive_date", "window_start", "event").agg(
+            F.count_if(on_time).alias("events"), F.count_if(~on_time).alias("dropped_late")
+        )
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(source, ["event"], root, per_day, available_now)
 
 
-def start_new_members(
-    source: DataFrame, member_dim: DataFrame, wh: Warehouse, checkpoint: str, *, available_now: bool = True
-) -> StreamingQuery:
-    """Count staged lines and newly seen member keys per receive day.
+def hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(window_start, event, events, dropped_late) over all lines landed so far."""
+    parts = spark.read.parquet(f"{root}/partial_results")
+    return parts.groupBy("window_start", "event").agg(
+        F.sum("events").alias("events"), F.sum("dropped_late").alias("dropped_late")
+    )
 
-    A key is new when the stored member dimension and earlier micro-batches
-    lack it; it belongs to the receive day of its first line. Each micro-batch
-    writes its own partition (keyed by batch id) of new keys and line counts, so
-    a replayed batch replaces its partition instead of adding to it.
-    """
-    spark = source.sparkSession
-    session.prepare(spark)
-    stored = member_dim.select(F.col("dl_member_id").alias("_k"))
-    keys_path, lines_path = wh.path("stream_new_member_keys"), wh.path("stream_line_counts")
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        # The batch feeds two writes, so it is computed once.
-        rows = staging.with_receive_date(batch).persist()
-        _write_batch(rows, epoch)
-        rows.unpersist()
-
-    def _write_batch(rows: DataFrame, epoch: int) -> None:
-        rows.groupBy("receive_date").agg(F.count(F.lit(1)).alias("lines")).withColumn(
-            "epoch", F.lit(epoch)
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(lines_path)
-        first = rows.groupBy("dl_member_id").agg(
-            F.min(F.struct("log_file", "line_no", "receive_date")).alias("_f")
+def start_new_members(source: DataFrame, root: str, *, available_now: bool = True) -> StreamingQuery:
+    """Maintain the member keys and line counts of each receive day below the folder `root`."""
+
+    def per_day(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("receive_date", "dl_member_id").agg(
+            F.count("*").alias("lines"), F.min(F.struct(*LINE_KEY)).alias("first_line")
         )
-        known = stored
-        if table_exists(spark, keys_path):
-            earlier = spark.read.parquet(keys_path).where(F.col("epoch") < epoch).select(F.col("dl_member_id").alias("_k"))
-            known = known.unionByName(earlier)
-        new = first.join(known, first["dl_member_id"].eqNullSafe(known["_k"]), "left_anti")
-        new.select("dl_member_id", F.col("_f.receive_date").alias("receive_date"), F.lit(epoch).alias("epoch")).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(keys_path)
-
-    writer = _staged_stream(source).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
 
+    return _start(source, ["dl_member_id"], root, per_day, available_now)
 
-def new_members_per_day(spark, wh: Warehouse) -> DataFrame:
-    """Final counts of the new-members stream: one row per receive day with lines."""
-    lines = spark.read.parquet(wh.path("stream_line_counts")).groupBy("receive_date").agg(
-        F.sum("lines").cast("bigint").alias("lines")
-    )
-    keys_path = wh.path("stream_new_member_keys")
-    if table_exists(spark, keys_path):
-        new = spark.read.parquet(keys_path).groupBy("receive_date").agg(F.count(F.lit(1)).alias("new_members"))
-    else:
-        new = spark.createDataFrame([], "receive_date string, new_members bigint")
-    return lines.join(new, "receive_date", "left").select(
-        F.col("receive_date").cast("string"),
-        F.coalesce(F.col("new_members"), F.lit(0)).cast("bigint").alias("new_members"),
-        "lines",
+
+def new_members_per_day(spark: SparkSession, root: str, member_dim: DataFrame) -> DataFrame:
+    """(receive_date, new_members, lines): one row per receive day with valid lines.
+
+    A key is new when the member dimension lacks it. It belongs to the receive day
+    of its first line by (log_file, line_no), whenever that line landed.
+    """
+    parts = spark.read.parquet(f"{root}/partial_results").withColumn("receive_date", F.col("receive_date").cast("string"))
+    firsts = parts.groupBy("dl_member_id").agg(F.min_by("receive_date", "first_line").alias("receive_date"))
+    known = member_dim.select(F.col("dl_member_id").alias("_known"))
+    new = firsts.join(known, firsts["dl_member_id"].eqNullSafe(known["_known"]), "left_anti")
+    counts = new.groupBy("receive_date").agg(F.count("*").alias("new_members"))
+    lines = parts.groupBy("receive_date").agg(F.sum("lines").alias("lines"))
+    return lines.join(counts, "receive_date", "left").select(
+        "receive_date", F.coalesce("new_members", F.lit(0)).cast("bigint").alias("new_members"), "lines"
     )

@@ -1,17 +1,19 @@
 """Continuous event star maintenance from a stream of landed log lines.
 
-Each micro-batch (a `foreachBatch` call) appends the lines it has not seen
-before to the landed-lines table, partitioned by receive day, and records the
-latest landing time seen. A receive day is closed once the stream has moved
-past its end (plus `close_delay`); closed days are loaded in order exactly as
-the daily batch load does: the day's new keys grow the dimensions, in arrival
-order, and the day's fact partition is built and replaced.
-
-Every step is idempotent: a replayed micro-batch finds its lines already
-landed, a day whose fact partition exists is not built again, and a day
-interrupted between the dimension and fact writes adds no dimension rows when
-it is resumed. So the stream can be stopped anywhere and restarted from its
-checkpoint without losing or duplicating facts.
+Each micro-batch appends its unseen lines to the landed-lines table. A receive
+day is closed once the stream has moved past its end (plus `close_delay`), and
+then loaded exactly as the daily batch load does: its new keys get the next
+dimension ids in arrival order, and its fact partition is built and replaced.
+
+Lines may land after their day was closed. Because ids follow arrival order, such
+a line can move the ids of all keys that came after it. So the load starts again
+from the earliest day that gained lines, with the dimensions as they were before
+that day; earlier days keep their files. The result does not depend on how the
+stream was cut or on the order in which its files landed.
+
+A day is up to date when its fact has as many rows as the day has valid lines.
+Nothing else is remembered, and the fact is written last, so the stream can stop
+anywhere and resume from its checkpoint without losing or repeating facts.
 """
 
 from __future__ import annotations
@@ -20,127 +22,97 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge import session
 from starforge.model import EVENT_DIMENSIONS, FACT_EVENT_COLUMNS
-from starforge.operators import staging
-from starforge.operators.dimensions import new_rows_of_dimensions
+from starforge.operators.dimensions import numbered_new_keys
 from starforge.operators.facts import build_event_fact
+from starforge.operators.staging import quarantine_of, with_receive_date
 from starforge.plans.warehouse import Warehouse
-from starforge.sources.tables import append, delete_own_folder, overwrite, table_exists
-
-PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("epoch", T.LongType()), T.StructField("max_received_at", T.TimestampType())]
-)
+from starforge.sources.tables import delete_own_folder, overwrite, table_exists
+from starforge.streaming.landing import land, landed_lines
 
 
 def _landed(wh: Warehouse) -> str:
     return wh.path("landed_event_lines")
 
 
-def _progress(wh: Warehouse) -> str:
-    return wh.path("stream_progress")
-
-
-def land_batch(spark: SparkSession, batch: DataFrame, epoch: int, wh: Warehouse) -> None:
-    """Append the batch's unseen lines (valid or not) to the landed-lines table."""
-    lines = staging.with_receive_date(staging.with_event_time(staging.distinct_lines(batch)))
-    lines = lines.persist()
-    try:
-        days = [r[0] for r in lines.select("receive_date").distinct().collect()]
-        if not days:
-            return
-        if table_exists(spark, _landed(wh)):
-            lines_new = _unseen(spark, lines, wh, days)
-        else:
-            lines_new = lines
-        lines_new.write.mode("append").partitionBy("receive_date").parquet(_landed(wh))
-        top = lines.agg(F.max("received_at")).first()[0]
-        spark.createDataFrame([(epoch, top)], PROGRESS_SCHEMA).write.mode("append").parquet(_progress(wh))
-    finally:
-        lines.unpersist()
-
-
-# Batch keys up to this many rows are broadcast to find lines landed before.
-MAX_BROADCAST_BATCH_KEYS = 20_000_000
-
-
-def _unseen(spark: SparkSession, lines: DataFrame, wh: Warehouse, days: list) -> DataFrame:
-    """Lines of the batch not landed before.
-
-    The landed table of the batch's days is only scanned: the batch's keys are
-    broadcast (after a size check) to pick the few landed lines that repeat
-    them, and only those are compared with the batch.
-    """
-    keys = lines.select(F.col("log_file").alias("_f"), F.col("line_no").alias("_l"))
-    landed = spark.read.parquet(_landed(wh)).where(F.col("receive_date").isin(days)).select("log_file", "line_no")
-    small = keys.limit(MAX_BROADCAST_BATCH_KEYS + 1).count() <= MAX_BROADCAST_BATCH_KEYS
-    probe = F.broadcast(keys) if small else keys
-    repeats = landed.join(
-        probe, (landed["log_file"] == probe["_f"]) & (landed["line_no"] == probe["_l"]), "left_semi"
-    ).select(F.col("log_file").alias("_f"), F.col("line_no").alias("_l"))
-    return lines.join(repeats, (lines["log_file"] == repeats["_f"]) & (lines["line_no"] == repeats["_l"]), "left_anti")
-
-
-def _built_days(spark: SparkSession, wh: Warehouse) -> set[str]:
-    if not table_exists(spark, wh.fact_event):
-        return set()
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(wh.fact_event)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return {
-        s.getPath().getName().split("=", 1)[1]
-        for s in fs.listStatus(path)
-        if s.isDirectory() and s.getPath().getName().startswith("receive_date=")
-    }
+def _keys(wh: Warehouse) -> str:
+    return wh.path("streamed_dimension_keys")
+
+
+def land_batch(spark: SparkSession, batch: DataFrame, wh: Warehouse) -> dt.datetime | None:
+    """Land a micro-batch and renew the quarantine of its days; returns its latest landing time."""
+    landing = land(batch, _landed(wh))
+    if landing.days:
+        rejected = landed_lines(spark, _landed(wh), landing.days).where("not valid")
+        overwrite(with_receive_date(quarantine_of(rejected)), wh.path("streamed_quarantine"), partition_by=("receive_date",))
+    return landing.latest
+
+
+def quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """(log_file, line_no, raw_timestamp, reason) of landed lines without a valid event time."""
+    return spark.read.parquet(wh.path("streamed_quarantine")).drop("receive_date")
+
+
+def dimensions(spark: SparkSession, wh: Warehouse, before: str | None = None) -> dict[str, DataFrame]:
+    """The five dimensions: stored rows and keys the stream added (on days before `before`, if given)."""
+    whole = {spec.name: wh.dimension(spark, spec) for spec in EVENT_DIMENSIONS}
+    if table_exists(spark, _keys(wh)):
+        added = spark.read.parquet(_keys(wh)).where("id is not null")
+        if before is not None:
+            added = added.where(F.col("receive_date") < before)
+        for spec in EVENT_DIMENSIONS:
+            rows = added.where(F.col("dimension") == spec.name)
+            whole[spec.name] = whole[spec.name].unionByName(
+                rows.select(F.col("id").alias(spec.id_col), F.col("key").alias(spec.keys[0]))
+            )
+    return whole
+
+
+def _rows_per_day(table: DataFrame) -> dict[str, int]:
+    # Counts of whole partitions, which the file footers hold.
+    return {str(r[0]): r[1] for r in table.groupBy("receive_date").count().collect()}
 
 
 def close_days(spark: SparkSession, wh: Warehouse, *, until: dt.datetime | None) -> list[str]:
-    """Load every landed receive day that ended before `until` (all days if None), in order."""
+    """Bring all receive days that ended before `until` (all days if None) up to date; returns the days loaded."""
     if not table_exists(spark, _landed(wh)):
         return []
-    landed = spark.read.option("basePath", _landed(wh)).parquet(_landed(wh))
-    days = sorted(str(r[0]) for r in landed.select("receive_date").distinct().collect())
-    built = _built_days(spark, wh)
-    closed = []
-    for day in days:
-        end = dt.datetime.fromisoformat(day) + dt.timedelta(days=1)
-        if until is not None and end > until:
-            break
-        if day not in built:
-            closed.append(day)
-    if closed:
-        # Several closed days load together: dimension ids follow arrival
-        # order across them and each day is its own fact batch, which equals
-        # loading them one by one.
-        staged = landed.where(F.col("receive_date").isin(closed) & F.col("event_timestamp").isNotNull())
-        _load_days(spark, staged.withColumn("receive_date", F.col("receive_date").cast("string")), wh)
-    return closed
-
-
-def _load_days(spark: SparkSession, staged: DataFrame, wh: Warehouse) -> None:
-    stored = {spec: wh.dimension(spark, spec) for spec in EVENT_DIMENSIONS}
+    valid = landed_lines(spark, _landed(wh)).where("valid")
+    landed = _rows_per_day(valid)
+    loaded = _rows_per_day(spark.read.parquet(wh.fact_event)) if table_exists(spark, wh.fact_event) else {}
+    ended = [d for d in sorted(landed) if until is None or dt.datetime.fromisoformat(d) + dt.timedelta(days=1) <= until]
+    behind = [d for d in ended if landed[d] != loaded.get(d)]
+    if not behind:
+        return []
+    # Days loaded before stay loaded, also if `until` is earlier this time.
+    days = [d for d in landed if d >= behind[0] and (d in ended or d in loaded)]
+    _load_days(spark, valid.where(F.col("receive_date").isin(days)), sorted(days), wh)
+    return sorted(days)
+
+
+def _load_days(spark: SparkSession, staged: DataFrame, days: list[str], wh: Warehouse) -> None:
     work = wh.scratch("stream_dimension_ids")
-    added = new_rows_of_dimensions(staged, stored, work_dir=work)
-    for spec in EVENT_DIMENSIONS:
-        append(added[spec.name], wh.path(spec.name))
+    before = dimensions(spark, wh, before=days[0])
+    new = numbered_new_keys(staged, {spec: before[spec.name] for spec in EVENT_DIMENSIONS}, work_dir=work)
+    rows = with_receive_date(new).select("dimension", "id", "key", "receive_date")
+    # A row without id for each day makes the write replace the days that add no key any more,
+    # those that an interrupted load left behind included.
+    marks = spark.createDataFrame([(None, None, None, d) for d in days], "dimension string, id long, key string, receive_date string")
+    if table_exists(spark, _keys(wh)):
+        stale = spark.read.parquet(_keys(wh)).select(F.col("receive_date").cast("string")).distinct()
+        later = [r[0] for r in stale.where(F.col("receive_date") > days[-1]).collect()]  # one row per day
+        marks = marks.unionByName(spark.createDataFrame([(None, None, None, d) for d in later], marks.schema))
+    overwrite(rows.unionByName(marks), _keys(wh), partition_by=("receive_date",))
     delete_own_folder(spark, work)
-    dims = {spec.name: spark.read.parquet(wh.path(spec.name)).select(*spec.columns) for spec in EVENT_DIMENSIONS}
     work = wh.scratch("stream_fact_positions")
-    fact = build_event_fact(staged, dims, batch_col="receive_date", work_dir=work)
+    fact = build_event_fact(staged, dimensions(spark, wh), batch_col="receive_date", work_dir=work)
     overwrite(fact, wh.fact_event, partition_by=("receive_date",))
     delete_own_folder(spark, work)
 
 
-def landing_time(spark: SparkSession, wh: Warehouse) -> dt.datetime | None:
-    """The latest landing time the stream has seen."""
-    if not table_exists(spark, _progress(wh)):
-        return None
-    return spark.read.parquet(_progress(wh)).agg(F.max("max_received_at")).first()[0]
-
-
 def start_ingest(
     source: DataFrame,
     wh: Warehouse,
@@ -150,14 +122,12 @@ def start_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start maintaining the event star from a streaming DataFrame of landed lines."""
-    spark = source.sparkSession
-    session.prepare(spark)
+    spark = session.prepare(source.sparkSession)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        land_batch(spark, batch, epoch, wh)
-        seen = landing_time(spark, wh)
-        if seen is not None:
-            close_days(spark, wh, until=seen - close_delay)
+        latest = land_batch(spark, batch, wh)
+        if latest is not None:
+            close_days(spark, wh, until=latest - close_delay)
 
     writer = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

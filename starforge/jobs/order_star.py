@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.model import DIM_CUSTOMER, DIM_PRODUCT
-from starforge.plans import order_star
+from starforge.plans import baskets, order_star
 from starforge.plans.warehouse import Warehouse
 from starforge.jobs.common import new_warehouse, order_log, stored_order_dimensions, table
 
@@ -34,13 +34,28 @@ def dim_product_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_order_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cumulative order fact after loading the order log: stored rows first."""
     wh = _seeded(spark, tables_dir, "fact_order")
+    return order_star.load_orders(spark, order_log(spark, tables_dir), wh).drop("receive_date")
+
+
+def order_star_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order fact after all receive days, with the day whose load added each row.
+
+    The days are loaded twice; the second load finds every order stored and adds nothing.
+    """
+    wh = _seeded(spark, tables_dir, "order_backfill")
+    order_star.load_orders(spark, order_log(spark, tables_dir), wh)
     return order_star.load_orders(spark, order_log(spark, tables_dir), wh)
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that orders hold together, and how much more often than chance."""
+    return baskets.products_bought_together(order_log(spark, tables_dir))
+
+
 def order_star_initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load of the order star from the order log alone."""
     wh = new_warehouse(spark, "order_star")
-    return order_star.load_orders(spark, order_log(spark, tables_dir), wh, fresh=True)
+    return order_star.load_orders(spark, order_log(spark, tables_dir), wh, fresh=True).drop("receive_date")
 
 
 def order_star_validated_publish(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,3 +139,33 @@ SELECT CAST(r.rank AS INTEGER) AS rank, r.customer_id, c.customer_name, c.region
 FROM ranked r LEFT JOIN customer_dim c ON r.customer_id = c.customer_id
 WHERE r.rank <= 10
 """
+
+ORDER_STAR_BACKFILL_SQL = ORDER_LINES_CTE + GROWN_ORDER_DIMENSIONS_CTE + _NEW_ORDERS + r"""
+SELECT order_id, order_date, customer_id, product_id, amount, NULL AS receive_date FROM order_fact
+UNION ALL
+SELECT a.*, regexp_extract(f.log_file, '_(\d{8})', 1)
+FROM added a JOIN firsts f ON a.order_id IS NOT DISTINCT FROM f.order_id
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH products AS (
+    SELECT product_name, category, row_number() OVER (ORDER BY product_name NULLS FIRST, category NULLS FIRST) AS rank
+    FROM (SELECT DISTINCT product_name, category FROM order_log WHERE order_id IS NOT NULL)
+),
+held AS (
+    SELECT DISTINCT l.order_id, p.rank FROM order_log l
+    JOIN products p ON l.product_name IS NOT DISTINCT FROM p.product_name AND l.category IS NOT DISTINCT FROM p.category
+    WHERE l.order_id IS NOT NULL
+),
+uses AS (SELECT rank, count(*) AS orders FROM held GROUP BY rank),
+pairs AS (
+    SELECT x.rank AS a, y.rank AS b, count(*) AS orders FROM held x JOIN held y ON x.order_id = y.order_id AND x.rank < y.rank
+    GROUP BY x.rank, y.rank
+)
+SELECT pa.product_name AS product_a, pa.category AS category_a, pb.product_name AS product_b, pb.category AS category_b,
+       pairs.orders, ua.orders AS orders_a, ub.orders AS orders_b,
+       pairs.orders * (SELECT count(DISTINCT order_id) FROM held) / (ua.orders * ub.orders)::DOUBLE AS lift
+FROM pairs
+JOIN products pa ON pa.rank = a JOIN products pb ON pb.rank = b
+JOIN uses ua ON ua.rank = a JOIN uses ub ON ub.rank = b
+"""

@@ -22,9 +22,10 @@ from starforge.model import (
     FACT_EVENT_COLUMNS,
 )
 from starforge.operators.checks import null_counts
-from starforge.plans import publish
+from starforge.operators.staging import stage_events
+from starforge.plans import daily_load, erasure, event_star, publish, restatement
 from starforge.plans.warehouse import Warehouse
-from starforge.jobs.common import new_warehouse, table
+from starforge.jobs.common import activity_log, new_warehouse, stored_dimensions, table
 
 
 def _warehouse_with_fact(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
@@ -69,6 +70,26 @@ def fact_event_day_restate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fact(spark, wh)
 
 
+def event_warehouse_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published fact after the daily job has run for every receive day of the log."""
+    published = _warehouse_with_fact(spark, tables_dir, "daily_load_published")
+    wh = new_warehouse(spark, "daily_load")
+    event_star.seed_dimensions(spark, wh, stored_dimensions(spark, tables_dir))
+    daily_load.publish_receive_days(spark, activity_log(spark, tables_dir), wh, published.fact_event)
+    return _fact(spark, published)
+
+
+def fact_event_late_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published facts whose event id would change if the log's events joined their days."""
+    return restatement.renumbered_facts(stage_events(activity_log(spark, tables_dir)), table(spark, tables_dir, "event_fact"))
+
+
+def deleted_member_erasure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event log after members who deleted their account are erased from log, dimension and fact."""
+    tables = [table(spark, tables_dir, name) for name in ("activity_log", "member_dim", "event_fact")]
+    return erasure.erase_deleted_members(spark, *tables, new_warehouse(spark, "erasure"))
+
+
 def fact_not_null_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL rows per mandatory column of the staged batch, in one pass."""
     return null_counts(table(spark, tables_dir, "fact_staging"), FACT_EVENT_COLUMNS)

@@ -1,5 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what the publishing jobs return."""
 
+from starforge.jobs.event_star_sql import EVENT_STAR_BACKFILL_SQL, STAGED_EVENTS_CTE
+
+
 FACT_STAGING_LOAD_SQL = """
 SELECT member_id, event_type_id, date_id, time_id, study_id, event_timestamp, fact_event_id FROM fact_staging
 """
@@ -119,3 +122,54 @@ LEFT JOIN date_dim d ON f.date_id = d.date_id
 LEFT JOIN event_type_dim e ON f.event_type_id = e.event_type_id
 GROUP BY d.date, e.event
 """
+
+# Of several receive days that hold the same key, the last one counts.
+EVENT_WAREHOUSE_DAILY_LOAD_SQL = f"""
+WITH batches AS ({EVENT_STAR_BACKFILL_SQL}),
+last AS (
+    SELECT * EXCLUDE (k) FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_timestamp, fact_event_id ORDER BY receive_date DESC) AS k FROM batches
+    ) WHERE k = 1
+)
+SELECT member_id, event_type_id, date_id, time_id, study_id, event_timestamp, fact_event_id FROM last
+UNION ALL
+SELECT member_id, event_type_id, date_id, time_id, study_id, event_timestamp, fact_event_id FROM event_fact f
+WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.event_timestamp = f.event_timestamp AND l.fact_event_id = f.fact_event_id)
+"""
+
+FACT_EVENT_LATE_RESTATEMENT_SQL = STAGED_EVENTS_CTE + """,
+published AS (
+    SELECT CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS event_date, event_timestamp, fact_event_id FROM event_fact
+),
+late AS (
+    SELECT CAST(event_timestamp AT TIME ZONE 'UTC' AS DATE) AS event_date, event_timestamp FROM staged
+),
+together AS (
+    SELECT event_date, event_timestamp, fact_event_id, 0 AS is_late FROM published
+    WHERE event_date IN (SELECT event_date FROM late)
+    UNION ALL
+    SELECT event_date, event_timestamp, NULL, 1 FROM late WHERE event_date IN (SELECT event_date FROM published)
+),
+numbered AS (
+    SELECT *, strftime(event_date, '%Y%m%d') || '_' || printf('%04d', row_number() OVER (
+        PARTITION BY event_date ORDER BY event_timestamp, is_late, length(fact_event_id), fact_event_id)) AS new_fact_event_id
+    FROM together
+)
+SELECT event_date, event_timestamp, fact_event_id, new_fact_event_id FROM numbered
+WHERE is_late = 0 AND new_fact_event_id <> fact_event_id
+"""
+
+DELETED_MEMBER_ERASURE_SQL = STAGED_EVENTS_CTE + """,
+erased AS (
+    SELECT dl_member_id FROM staged s WHERE dl_member_id IS NOT NULL AND event = 'member_delete' AND NOT EXISTS (
+        SELECT 1 FROM staged j WHERE j.dl_member_id = s.dl_member_id AND j.event = 'member_join'
+        AND j.event_timestamp > (SELECT max(event_timestamp) FROM staged d
+                                 WHERE d.dl_member_id = s.dl_member_id AND d.event = 'member_delete'))
+)
+SELECT log_file, line_no,
+       CASE WHEN dl_attendee_id NOT IN (SELECT dl_member_id FROM erased) THEN dl_attendee_id END AS dl_attendee_id,
+       dl_cancel_reason, dl_login_method,
+       CASE WHEN dl_matched_with NOT IN (SELECT dl_member_id FROM erased) THEN dl_matched_with END AS dl_matched_with,
+       dl_matching_type, dl_member_id, dl_study_id, event, timestamp, received_at
+FROM lines WHERE dl_member_id IS NULL OR dl_member_id NOT IN (SELECT dl_member_id FROM erased)
+"""

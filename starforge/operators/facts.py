@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.timestamps import date_key, fact_event_id, time_key
+from starforge.functions.timestamps import date_key, fact_event_id, receive_day, time_key
 from starforge.model import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -92,7 +92,10 @@ def first_line_per_order(log: DataFrame) -> DataFrame:
 def new_order_rows(
     log: DataFrame, stored_fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
 ) -> DataFrame:
-    """Fact rows for orders of the log that the stored fact lacks: stored beats new."""
+    """Fact rows for orders of the log that the stored fact lacks: stored beats new.
+
+    receive_date, as YYYYMMDD, is the day whose log brought the order's first line.
+    """
     firsts = first_line_per_order(log)
     stored_ids = stored_fact.select(F.col("order_id").alias("_stored_id"))
     fresh = firsts.join(stored_ids, firsts["order_id"].eqNullSafe(stored_ids["_stored_id"]), "left_anti")
@@ -101,7 +104,7 @@ def new_order_rows(
         size = dim.count()
         hot = hot_key_tuples(fresh, list(spec.keys)) if size > BROADCAST_DIM_ROWS else None
         rows = lookup_id(rows, dim, spec, hot=hot, salt_from=["log_file", "line_no"], dim_rows=size)
-    return rows.select(*FACT_ORDER_COLUMNS)
+    return rows.select(*FACT_ORDER_COLUMNS, F.regexp_replace(receive_day(F.col("log_file")), "-", "").alias("receive_date"))
 
 
 def cumulative_order_fact(
@@ -109,4 +112,4 @@ def cumulative_order_fact(
 ) -> DataFrame:
     """Stored order fact rows unchanged, plus the first line of each new order."""
     added = new_order_rows(log, stored_fact, dim_customer, dim_product)
-    return stored_fact.select(*FACT_ORDER_COLUMNS).unionByName(added)
+    return stored_fact.select(*FACT_ORDER_COLUMNS).unionByName(added.select(*FACT_ORDER_COLUMNS))

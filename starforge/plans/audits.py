@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import canonical
 from starforge.functions.timestamps import receive_day
 from starforge.model import EVENT_DIMENSIONS, KNOWN_EVENT_TYPES, RAW_EVENT_FIELDS
-from starforge.operators.dimensions import missing_keys
 
 
 def late_event_report(staged: DataFrame) -> DataFrame:
@@ -50,24 +51,31 @@ def duplicate_event_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def _key_pairs(staged_columns: list[Column]) -> list[Column]:
+    # One row per dimension and staged row: the dimension's name and the row's key.
+    pairs = [F.struct(F.lit(s.name).alias("d"), F.col(s.keys[0]).cast("string").alias("k")) for s in EVENT_DIMENSIONS]
+    return [*staged_columns, F.explode(F.array(*pairs)).alias("_p")]
+
+
+def _without_stored_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The rows (d, k, ...) whose key the stored dimension `d` lacks."""
+    parts = [
+        dims[s.name].select(F.lit(s.name).alias("_sd"), F.col(s.keys[0]).cast("string").alias("_sk")) for s in EVENT_DIMENSIONS
+    ]
+    stored = reduce(DataFrame.unionByName, parts)
+    return rows.join(stored, (rows["d"] == stored["_sd"]) & rows["k"].eqNullSafe(stored["_sk"]), "left_anti")
+
+
 def unresolved_key_audit(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Per dimension: distinct staged keys the stored dimension lacks, and their rows."""
-    names = {"dim_member": "member", "dim_event_type": "event_type", "dim_study": "study", "dim_date": "date", "dim_time": "time"}
-    parts = []
-    for spec in EVENT_DIMENSIONS:
-        key_rows = staged.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_rows"))
-        absent = missing_keys(key_rows, dims[spec.name], spec)
-        parts.append(
-            absent.agg(
-                F.lit(names[spec.name]).alias("dimension"),
-                F.count(F.lit(1)).alias("missing_keys"),
-                F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
-            )
-        )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    counts = staged.select(*_key_pairs([])).groupBy("_p.d", "_p.k").agg(F.count("*").alias("_rows"))
+    absent = _without_stored_keys(counts, dims).groupBy("d").agg(F.count("*").alias("n"), F.sum("_rows").alias("_rows"))
+    names = staged.sparkSession.createDataFrame([(s.name, s.name.removeprefix("dim_")) for s in EVENT_DIMENSIONS], "d string, dimension string")
+    return names.join(absent, "d", "left").select(
+        "dimension",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("missing_keys"),
+        F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows"),
+    )
 
 
 def key_variant_audit(lines: DataFrame) -> DataFrame:
@@ -107,20 +115,12 @@ def dimension_growth_by_day(staged: DataFrame, dims: dict[str, DataFrame]) -> Da
     Rows are reduced to (dimension, key, day) counts before any join, so a key
     carried by very many rows is combined map-side.
     """
-    names = {"dim_member": "member", "dim_event_type": "event_type", "dim_study": "study", "dim_date": "date", "dim_time": "time"}
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(s.name).alias("d"), F.col(s.keys[0]).cast("string").alias("k")) for s in EVENT_DIMENSIONS])
-    )
     per_day = (
-        staged.select(receive_day(F.col("log_file")).alias("receive_date"), pairs.alias("_p"))
+        staged.select(*_key_pairs([receive_day(F.col("log_file")).alias("receive_date")]))
         .groupBy("_p.d", "_p.k", "receive_date")
         .agg(F.count(F.lit(1)).alias("_rows"))
     )
-    stored = None
-    for spec in EVENT_DIMENSIONS:
-        part = dims[spec.name].select(F.lit(spec.name).alias("_sd"), F.col(spec.keys[0]).cast("string").alias("_sk"))
-        stored = part if stored is None else stored.unionByName(part)
-    new = per_day.join(stored, (per_day["d"] == stored["_sd"]) & per_day["k"].eqNullSafe(stored["_sk"]), "left_anti")
+    new = _without_stored_keys(per_day, dims)
     first = Window.partitionBy("d", "k")
     firsts = new.withColumn("_first_day", F.min("receive_date").over(first)).where(
         F.col("receive_date") == F.col("_first_day")
@@ -128,5 +128,4 @@ def dimension_growth_by_day(staged: DataFrame, dims: dict[str, DataFrame]) -> Da
     result = firsts.groupBy("receive_date", "d").agg(
         F.count(F.lit(1)).alias("new_keys"), F.sum("_rows").cast("bigint").alias("rows")
     )
-    mapping = F.create_map(*[x for pair in names.items() for x in (F.lit(pair[0]), F.lit(pair[1]))])
-    return result.select("receive_date", mapping[F.col("d")].alias("dimension"), "new_keys", "rows")
+    return result.select("receive_date", F.regexp_replace("d", "^dim_", "").alias("dimension"), "new_keys", "rows")

@@ -9,6 +9,7 @@ to the stored fact, which leaves every stored row untouched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from starforge import session
 from starforge.model import (
@@ -44,7 +45,12 @@ def grow_order_dimension(
 
 
 def load_orders(spark: SparkSession, log: DataFrame, wh: Warehouse, *, fresh: bool = False) -> DataFrame:
-    """Load an order log into the order star; return the whole order fact as stored."""
+    """Load an order log into the order star; return the whole order fact as stored.
+
+    The log may span any number of receive days: dimension ids and the choice of an
+    order's first line follow arrival order, so the result equals one load per day.
+    Rows that a load added name its receive_date; it is NULL for rows stored before.
+    """
     session.prepare(spark)
     dims = {spec.name: grow_order_dimension(spark, log, wh, spec, fresh=fresh) for spec in ORDER_DIMENSIONS}
     stored = (
@@ -57,7 +63,8 @@ def load_orders(spark: SparkSession, log: DataFrame, wh: Warehouse, *, fresh: bo
         overwrite(added, wh.fact_order)
     else:
         append(added, wh.fact_order)
-    return spark.read.parquet(wh.fact_order).select(*FACT_ORDER_COLUMNS)
+    stored_columns = T.StructType([*FACT_ORDER_SCHEMA.fields, T.StructField("receive_date", T.StringType())])
+    return spark.read.schema(stored_columns).parquet(wh.fact_order)
 
 
 def seed(spark: SparkSession, wh: Warehouse, dims: dict[str, DataFrame], fact: DataFrame | None) -> None:

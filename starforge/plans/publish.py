@@ -62,7 +62,7 @@ def load_table(df: DataFrame, path: str, *, mode: str = "overwrite", partitioned
     typed = df.withColumn("event_timestamp", F.col("event_timestamp").cast("timestamp"))
     rows = with_event_date(typed).select(*FACT_EVENT_COLUMNS, EVENT_DATE_COL)
     before = read_fact(df.sparkSession, path).count() if mode == "append" and table_exists(df.sparkSession, path) else 0
-    writer = rows.write.mode(mode)
+    writer = (rows.hint("rebalance", EVENT_DATE_COL) if partitioned else rows).write.mode(mode)
     if partitioned:
         writer = writer.partitionBy(EVENT_DATE_COL)
     if mode == "overwrite":
@@ -85,7 +85,7 @@ def touched_days(batch: DataFrame) -> list:
     return [r[0] for r in batch.select(F.to_date("event_timestamp").alias("d")).distinct().collect()]
 
 
-def merge_into_fact(spark: SparkSession, fact_path: str, batch: DataFrame, work_dir: str) -> None:
+def merge_into_fact(spark: SparkSession, fact_path: str, batch: DataFrame, work_dir: str, *, checked: bool = False) -> None:
     """Upsert a batch on (event_timestamp, fact_event_id), touching only its days.
 
     The merged days are first written to a new folder below `work_dir`, which
@@ -93,9 +93,11 @@ def merge_into_fact(spark: SparkSession, fact_path: str, batch: DataFrame, work_
 
     A stored row with a matching batch row takes that row's five ids; batch
     rows without a match are inserted; nothing is deleted. A repeated or NULL
-    batch key rejects the whole batch before anything is written.
+    batch key rejects the whole batch before anything is written. A batch that is
+    `checked` already is not checked again.
     """
-    require_unique(batch, FACT_EVENT_KEY)
+    if not checked:
+        require_unique(batch, FACT_EVENT_KEY)
     days = touched_days(batch)
     if not days:
         return
@@ -135,9 +137,8 @@ def swap_in_days(spark: SparkSession, day_folder: str, fact_path: str) -> None:
 def restate_days(spark: SparkSession, fact_path: str, batch: DataFrame) -> None:
     """Replace every day the batch covers with the batch's rows; other days stay."""
     rows = with_event_date(batch.select(*FACT_EVENT_COLUMNS))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(EVENT_DATE_COL).parquet(
-        fact_path
-    )
+    writer = rows.hint("rebalance", EVENT_DATE_COL).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(EVENT_DATE_COL).parquet(fact_path)
 
 
 def publish_fact_batch(
@@ -155,7 +156,7 @@ def publish_fact_batch(
     except CheckFailed as exc:
         log.warning("batch not published: %s", exc)
         return False
-    merge_into_fact(spark, fact_path, staged, work_dir)
+    merge_into_fact(spark, fact_path, staged, work_dir, checked=True)
     return True
 
 

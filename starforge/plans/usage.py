@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.text import canonical, nfc_trimmed
+from starforge.sources.tables import written
 
 
 def _event_date() -> F.Column:
@@ -158,6 +159,6 @@ def heavy_hitter_members(staged: DataFrame, share: float = 0.01) -> DataFrame:
     large share of the rows is reduced before the shuffle.
     """
     rows = staged.where(F.col("dl_member_id").isNotNull())
-    counts = rows.groupBy("dl_member_id").agg(F.count(F.lit(1)).alias("est_events"))
+    counts = written(rows.groupBy("dl_member_id").agg(F.count(F.lit(1)).alias("est_events")), "member-counts")
     total = counts.agg(F.sum("est_events")).first()[0] or 0
     return counts.where(F.col("est_events") >= F.lit(share * total))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from starforge import session
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table folder exists and can be listed."""
@@ -47,3 +49,10 @@ def delete_own_folder(spark: SparkSession, path: str) -> None:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.exists(jvm_path):
         fs.delete(jvm_path, True)
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """`df` written once below the checkpoint root and read back, for results that are used several times."""
+    path = session.new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

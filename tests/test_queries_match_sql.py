@@ -37,6 +37,8 @@ CASES = [
     (order_star, order_star_sql, "dim_customer_update"),
     (order_star, order_star_sql, "dim_product_update"),
     (order_star, order_star_sql, "fact_order_update"),
+    (order_star, order_star_sql, "order_star_backfill"),
+    (order_star, order_star_sql, "products_bought_together"),
     (order_star, order_star_sql, "order_star_initial_load"),
     (order_star, order_star_sql, "order_star_validated_publish"),
     (order_star, order_star_sql, "fact_order_daily_totals"),
@@ -48,6 +50,9 @@ CASES = [
     (publish, publish_sql, "fact_event_merge"),
     (publish, publish_sql, "event_fact_publish"),
     (publish, publish_sql, "fact_event_day_restate"),
+    (publish, publish_sql, "event_warehouse_daily_load"),
+    (publish, publish_sql, "fact_event_late_restatement"),
+    (publish, publish_sql, "deleted_member_erasure"),
     (publish, publish_sql, "fact_not_null_audit"),
     (publish, publish_sql, "merge_change_summary"),
     (publish, publish_sql, "fact_event_id_collisions"),

@@ -11,14 +11,12 @@ from starforge.jobs.common import staged_log
 
 def member_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability of each member active in the log's last week."""
-    scores, _ = models.member_churn(staged_log(spark, tables_dir))
-    return scores
+    return models.member_churn(staged_log(spark, tables_dir))
 
 
 def cancel_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cancellation probability of each study matching."""
-    scores, _ = models.cancel_risk(staged_log(spark, tables_dir))
-    return scores
+    return models.cancel_risk(staged_log(spark, tables_dir))
 
 
 def daily_login_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

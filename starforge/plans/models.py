@@ -8,7 +8,7 @@
 Features are built with window functions over per-member daily aggregates,
 so a very active member contributes one row per active day, never one task
 per member's raw events. The classifiers are Spark ML logistic regressions,
-trained on earlier days and checked on a later, held-out window; the forecast
+trained on earlier days; `held_out_quality` checks them on later ones. The forecast
 fits a trend plus weekday model per login method with `applyInPandas`, where
 each group is one method's daily series (one row per day).
 """
@@ -16,7 +16,6 @@ each group is one method's daily series (one row per day).
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 import numpy as np
 import pandas as pd
@@ -31,8 +30,7 @@ from pyspark.sql import functions as F
 from starforge.functions.text import canonical
 from starforge.functions.timestamps import receive_day
 from starforge.plans.behaviour import matching_to_outcome
-
-log = logging.getLogger(__name__)
+from starforge.sources.tables import written
 
 CHURN_FEATURES = ["events_7d", "logins_7d", "matchings_7d", "cancels_7d", "completes_7d", "active_days_7d",
                   "deletes_so_far", "tenure_days", "events_so_far"]
@@ -65,30 +63,34 @@ def member_daily_activity(staged: DataFrame) -> DataFrame:
     )
 
 
-def _classifier(features: list[str], label: str, weight: str) -> Pipeline:
+def _classifier(features: list[str]) -> Pipeline:
+    # Rows are not weighted: the model then predicts the observed rate on average, so its
+    # output can be read as a probability.
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=features, outputCol="_raw", handleInvalid="keep"),
             StandardScaler(inputCol="_raw", outputCol="_features"),
-            LogisticRegression(featuresCol="_features", labelCol=label, weightCol=weight, maxIter=50, regParam=0.01),
+            LogisticRegression(featuresCol="_features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
 
 
-def _balanced(df: DataFrame, label: str) -> DataFrame:
-    # Positives are weighted by the negative/positive ratio so the rare class counts.
-    counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    pos, neg = counts.get(1.0, 0), counts.get(0.0, 0)
-    ratio = (neg / pos) if pos else 1.0
-    return df.withColumn("_weight", F.when(F.col(label) == 1.0, F.lit(ratio)).otherwise(F.lit(1.0)))
-
+def held_out_quality(rows: DataFrame, features: list[str], first_test_day: int) -> dict[str, float]:
+    """How a model trained on days before `first_test_day` does on the rest.
 
-def _held_out_auc(train: DataFrame, test: DataFrame, features: list[str], label: str) -> float | None:
-    if train.select(label).distinct().count() < 2 or test.select(label).distinct().count() < 2:
-        return None
-    model = _classifier(features, label, "_weight").fit(_balanced(train, label))
-    scored = model.transform(test)
-    return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction").evaluate(scored)
+    `held_out_auc` is 0.5 for a model without skill; `mean_prediction` should be close to
+    `observed_rate`. Empty if either part lacks one of the two outcomes.
+    """
+    train, test = rows.where(F.col("dn") < first_test_day), rows.where(F.col("dn") >= first_test_day)
+    if any(part.select("label").distinct().count() < 2 for part in (train, test)):
+        return {}
+    scored = _classifier(features).fit(train).transform(test)
+    means = scored.agg(F.avg(vector_to_array("probability")[1]), F.avg("label")).first()
+    return {
+        "held_out_auc": BinaryClassificationEvaluator(labelCol="label").evaluate(scored),
+        "mean_prediction": means[0],
+        "observed_rate": means[1],
+    }
 
 
 def churn_snapshots(daily: DataFrame, horizon: int = 7, lookback: int = 7) -> DataFrame:
@@ -114,44 +116,31 @@ def churn_snapshots(daily: DataFrame, horizon: int = 7, lookback: int = 7) -> Da
     )
 
 
-def member_churn(staged: DataFrame, horizon: int = 7) -> tuple[DataFrame, dict]:
-    """Churn probability of every member active in the last week of the log.
+def member_churn(staged: DataFrame, horizon: int = 7) -> DataFrame:
+    """Probability that each member active in the last week of the log deletes their account within `horizon` days.
 
-    Trained on snapshots whose following week is fully observed; the metric
-    is the AUC on the last fully observed week when trained on earlier weeks.
+    Trained on snapshots whose following days are fully observed. `at_risk` marks members
+    above the rate observed in training.
     """
-    daily = member_daily_activity(staged)
-    snapshots = churn_snapshots(daily, horizon=horizon)
-    last = daily.agg(F.max("dn")).first()[0]
-    if last is None:
+    snapshots = written(churn_snapshots(member_daily_activity(staged), horizon=horizon), "churn-snapshots")
+    last = snapshots.agg(F.max("dn")).first()[0]
+    labelled = snapshots.where(F.col("dn") <= (last or 0) - horizon)
+    rate = labelled.agg(F.avg("label")).first()[0]
+    if rate is None:
         return staged.sparkSession.createDataFrame(
             [], "dl_member_id string, scored_date date, churn_probability double, at_risk boolean, events_7d double"
-        ), {}
-    labelled = snapshots.where(F.col("dn") <= last - horizon)
-    metrics = {
-        "held_out_auc": _held_out_auc(
-            labelled.where(F.col("dn") <= last - 2 * horizon),
-            labelled.where(F.col("dn") > last - 2 * horizon),
-            CHURN_FEATURES,
-            "label",
-        ),
-        "baseline_auc": 0.5,
-    }
-    current = snapshots.where(F.col("dn") > last - 7)
+        )
     latest = Window.partitionBy("dl_member_id").orderBy(F.col("dn").desc())
-    current = current.withColumn("_k", F.row_number().over(latest)).where(F.col("_k") == 1)
-    model = _classifier(CHURN_FEATURES, "label", "_weight").fit(_balanced(labelled, "label"))
-    scored = model.transform(current)
+    current = snapshots.where(F.col("dn") > last - 7).withColumn("_k", F.row_number().over(latest)).where(F.col("_k") == 1)
+    scored = _classifier(CHURN_FEATURES).fit(labelled).transform(current)
     probability = vector_to_array(F.col("probability"))[1]
-    result = scored.select(
+    return scored.select(
         "dl_member_id",
         F.date_add(F.lit("1970-01-01").cast("date"), F.lit(last)).alias("scored_date"),
         probability.alias("churn_probability"),
-        (probability >= 0.5).alias("at_risk"),
+        (probability > rate).alias("at_risk"),
         "events_7d",
     )
-    log.info("member churn model: %s", metrics)
-    return result, metrics
 
 
 def matching_features(staged: DataFrame) -> DataFrame:
@@ -199,48 +188,27 @@ def matching_features(staged: DataFrame) -> DataFrame:
     )
 
 
-def cancel_risk(staged: DataFrame, holdout_days: int = 7) -> tuple[DataFrame, dict]:
+def cancel_risk(staged: DataFrame) -> DataFrame:
     """Probability that each study matching ends in a cancellation rather than a completion.
 
-    Trained on matchings with a known outcome; the metric is the AUC on the
-    last `holdout_days` days of matchings when trained on the earlier ones.
+    Trained on matchings with a known outcome; empty if there is none.
     """
-    rows = matching_features(staged).persist()
+    rows = written(matching_features(staged), "matching-features")
     labelled = rows.where(F.col("label").isNotNull())
-    last = labelled.agg(F.max("dn")).first()[0]
-    metrics = {}
-    if last is not None:
-        metrics = {
-            "held_out_auc": _held_out_auc(
-                labelled.where(F.col("dn") <= last - holdout_days),
-                labelled.where(F.col("dn") > last - holdout_days),
-                CANCEL_FEATURES,
-                "label",
-            ),
-            "baseline_auc": 0.5,
-        }
-    model = _classifier(CANCEL_FEATURES, "label", "_weight").fit(_balanced(labelled, "label"))
-    scored = model.transform(rows.withColumn("_weight", F.lit(1.0)))
-    result = scored.select(
-        "log_file",
-        "line_no",
-        "dl_member_id",
-        "dl_study_id",
-        "matched_at",
-        vector_to_array(F.col("probability"))[1].alias("cancel_probability"),
-        "outcome",
-    )
-    log.info("cancel risk model: %s", metrics)
-    return result, metrics
+    columns = ["log_file", "line_no", "dl_member_id", "dl_study_id", "matched_at"]
+    if labelled.isEmpty():
+        return rows.select(*columns, F.lit(None).cast("double").alias("cancel_probability"), "outcome").limit(0)
+    scored = _classifier(CANCEL_FEATURES).fit(labelled).transform(rows)
+    return scored.select(*columns, vector_to_array(F.col("probability"))[1].alias("cancel_probability"), "outcome")
 
 
-def daily_logins(staged: DataFrame) -> DataFrame:
-    """Logins per fully observed UTC day and normalised login method.
+def daily_logins(staged: DataFrame, observed_only: bool = True) -> DataFrame:
+    """Logins per UTC day and normalised login method.
 
-    Days before the first receive day hold only late arrivals, so they are
-    left out of the history.
+    Days before the first receive day hold only late arrivals, which would look like days
+    with hardly any login. They are left out unless `observed_only` is False.
     """
-    first_receive = staged.agg(F.min(F.to_date(receive_day(F.col("log_file"))))).first()[0]
+    first_receive = staged.agg(F.min(F.to_date(receive_day(F.col("log_file"))))).first()[0] if observed_only else None
     logins = staged.where(_is("member_login")).select(
         canonical(F.col("dl_login_method")).alias("login_method"), F.to_date("event_timestamp").alias("day")
     )

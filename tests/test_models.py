@@ -20,22 +20,31 @@ def staged(spark, data_root):
     return staged_log(spark, os.path.join(data_root, "sf0.01")).persist()
 
 
-def test_churn_beats_chance_on_a_later_week(staged):
-    scores, metrics = models.member_churn(staged)
-    assert metrics["held_out_auc"] > 0.55
-    rows = scores.collect()
+def _last_day(rows):
+    return rows.agg(F.max("dn")).first()[0]
+
+
+def test_churn_beats_chance_and_is_calibrated_on_a_later_week(staged):
+    snapshots = models.churn_snapshots(models.member_daily_activity(staged)).persist()
+    observed = snapshots.where(F.col("dn") <= _last_day(snapshots) - 7)
+    found = models.held_out_quality(observed, models.CHURN_FEATURES, _last_day(observed) - 6)
+    assert found["held_out_auc"] > 0.55
+    assert abs(found["mean_prediction"] - found["observed_rate"]) < 0.05
+    rows = models.member_churn(staged).collect()
     assert rows and all(0.0 <= r.churn_probability <= 1.0 for r in rows)
     assert len({r.dl_member_id for r in rows}) == len(rows)
 
 
-def test_cancel_risk_scores_every_matching(staged):
-    scores, metrics = models.cancel_risk(staged)
+def test_cancel_risk_scores_every_matching_and_is_calibrated(staged):
+    scores = models.cancel_risk(staged).persist()
     matchings = staged.where(
         (F.col("event") == "study_matching") & F.col("dl_member_id").isNotNull() & F.col("dl_study_id").isNotNull()
     ).count()
     assert scores.count() == matchings
     assert scores.where((F.col("cancel_probability") < 0) | (F.col("cancel_probability") > 1)).count() == 0
-    assert metrics["held_out_auc"] is not None
+    rows = models.matching_features(staged).where("label is not null").persist()
+    found = models.held_out_quality(rows, models.CANCEL_FEATURES, _last_day(rows) - 6)
+    assert abs(found["mean_prediction"] - found["observed_rate"]) < 0.05
 
 
 def test_cancel_risk_learns_a_planted_rule(spark):
@@ -56,8 +65,9 @@ def test_cancel_risk_learns_a_planted_rule(spark):
         outcome = "study_cancel" if kind == "MANUAL" else "study_complete"
         rows.append((f"event_log_{day}_s000.csv", line, None, None, None, None, None, member, study, outcome, later, t))
     staged = stage_events(spark.createDataFrame(rows, EVENT_LOG_SCHEMA))
-    _, metrics = models.cancel_risk(staged, holdout_days=5)
-    assert metrics["held_out_auc"] > 0.95
+    rows = models.matching_features(staged).where("label is not null")
+    found = models.held_out_quality(rows, models.CANCEL_FEATURES, _last_day(rows) - 4)
+    assert found["held_out_auc"] > 0.95
 
 
 def test_forecast_backtest_is_no_worse_than_last_week(staged):

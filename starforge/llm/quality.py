@@ -94,12 +94,17 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def _lasso(r: np.ndarray, y: np.ndarray, penalty: float, steps: int = 1500) -> tuple[float, np.ndarray]:
-    """Intercept and L1-penalised logistic weights, by accelerated proximal gradient steps."""
-    data = np.hstack([np.ones((len(r), 1)), r])
-    rate = 4 * len(y) / np.linalg.norm(data, 2) ** 2
+    """Intercept and L1-penalised logistic weights, by accelerated proximal gradient steps.
+
+    Few combinations of rules occur, so each enters once, with its numbers of texts and of good texts.
+    """
+    _, first, place = np.unique(np.packbits(r > 0, axis=1), axis=0, return_index=True, return_inverse=True)
+    texts, good = np.bincount(place.ravel()), np.bincount(place.ravel(), weights=y)
+    data = np.hstack([np.ones((len(first), 1)), r[first]])
+    rate = 4 * len(y) / np.linalg.norm(data * np.sqrt(texts)[:, None], 2) ** 2
     w = ahead = np.zeros(data.shape[1])
     for k in range(1, steps):
-        moved = ahead - rate * data.T @ (_sigmoid(data @ ahead) - y) / len(y)
+        moved = ahead - rate * data.T @ (texts * _sigmoid(data @ ahead) - good) / len(y)
         new = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty, 0)
         new[0] = moved[0]
         w, ahead = new, new + (k - 1) / (k + 2) * (new - w)

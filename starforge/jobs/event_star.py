@@ -7,6 +7,8 @@ root, and returns the resulting table as stored.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from starforge.operators import staging
 from starforge.operators.facts import EVENT_ORDER
 from starforge.operators.numbering import number_rows
 from starforge.plans import event_star
+from starforge.sources.logs import read_event_log_files
 from starforge.jobs.common import activity_log, new_warehouse, stored_dimensions
 
 STAGED_COLUMNS = (
@@ -50,6 +53,12 @@ def stage_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged.select(*STAGED_COLUMNS)
 
 
+def stage_event_log_files(spark: SparkSession, folder: str, days: Iterable[str] | None = None) -> DataFrame:
+    """Stage the daily CSV logs of a folder, for all receive days or those given (YYYYMMDD)."""
+    wh = new_warehouse(spark, "stage")
+    return event_star.stage(spark, read_event_log_files(spark, folder, days), wh).select(*STAGED_COLUMNS)
+
+
 def invalid_timestamp_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines staging rejects, with their raw time and 'missing' or 'unparseable'."""
     wh = new_warehouse(spark, "quarantine")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.model import DIM_CUSTOMER, DIM_PRODUCT
 from starforge.plans import baskets, order_star
 from starforge.plans.warehouse import Warehouse
+from starforge.sources.logs import read_order_log_files
+from starforge.sources.tables import written
 from starforge.jobs.common import new_warehouse, order_log, stored_order_dimensions, table
 
 CONTENT = ("order_date", "customer_name", "region", "product_name", "category", "amount")
@@ -37,6 +41,16 @@ def fact_order_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_star.load_orders(spark, order_log(spark, tables_dir), wh).drop("receive_date")
 
 
+def fact_order_update_from_files(
+    spark: SparkSession, tables_dir: str, folder: str, days: Iterable[str] | None = None
+) -> DataFrame:
+    """The cumulative order fact after loading the daily CSV order logs of a folder, by receive day."""
+    wh = _seeded(spark, tables_dir, "fact_order")
+    # The log is read several times, so it is parsed once.
+    log = written(read_order_log_files(spark, folder, days), "order-log")
+    return order_star.load_orders(spark, log, wh).drop("receive_date")
+
+
 def order_star_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order fact after all receive days, with the day whose load added each row.
 

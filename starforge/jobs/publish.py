@@ -1,8 +1,8 @@
 """Publishing jobs: staging load, upsert, day restatement and fact audits.
 
-The published event fact of an input folder (event_fact) is first written as
-the warehouse's day-partitioned fact table; fact_staging is the batch to
-publish.
+Jobs that change the published event fact take the path of the day-partitioned table
+(`published`, see `plans.publish.create_fact_table`) and return the whole fact after the
+change. fact_staging is the batch to publish.
 """
 
 from __future__ import annotations
@@ -24,19 +24,11 @@ from starforge.model import (
 from starforge.operators.checks import null_counts
 from starforge.operators.staging import stage_events
 from starforge.plans import daily_load, erasure, event_star, publish, restatement
-from starforge.plans.warehouse import Warehouse
 from starforge.jobs.common import activity_log, new_warehouse, stored_dimensions, table
 
 
-def _warehouse_with_fact(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
-    wh = new_warehouse(spark, label)
-    publish.create_fact_table(spark, wh.fact_event)
-    publish.load_table(table(spark, tables_dir, "event_fact"), wh.fact_event, mode="append")
-    return wh
-
-
-def _fact(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return publish.read_fact(spark, wh.fact_event).select(*FACT_EVENT_COLUMNS)
+def _fact(spark: SparkSession, published: str) -> DataFrame:
+    return publish.read_fact(spark, published).select(*FACT_EVENT_COLUMNS)
 
 
 def fact_staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,36 +38,32 @@ def fact_staging_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.read_fact(spark, wh.fact_staging).select(*FACT_EVENT_COLUMNS)
 
 
-def fact_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published fact after upserting fact_staging into it."""
-    wh = _warehouse_with_fact(spark, tables_dir, "merge")
+def fact_event_merge(spark: SparkSession, tables_dir: str, published: str) -> DataFrame:
+    """Upsert fact_staging into the published fact."""
     batch = table(spark, tables_dir, "fact_staging")
-    publish.merge_into_fact(spark, wh.fact_event, batch, wh.scratch("merged_days"))
-    return _fact(spark, wh)
+    publish.merge_into_fact(spark, published, batch, new_warehouse(spark, "merge").scratch("merged_days"))
+    return _fact(spark, published)
 
 
-def event_fact_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_fact_publish(spark: SparkSession, tables_dir: str, published: str) -> DataFrame:
     """Publish fact_staging end to end: table, staging, checks, then the upsert."""
-    wh = _warehouse_with_fact(spark, tables_dir, "publish")
-    publish.publish_fact_batch(
-        spark, table(spark, tables_dir, "fact_staging"), wh.fact_event, wh.fact_staging, wh.scratch("merged_days")
-    )
-    return _fact(spark, wh)
+    wh = new_warehouse(spark, "publish")
+    batch = table(spark, tables_dir, "fact_staging")
+    publish.publish_fact_batch(spark, batch, published, wh.fact_staging, wh.scratch("merged_days"))
+    return _fact(spark, published)
 
 
-def fact_event_day_restate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published fact with every day of fact_staging replaced by the staged rows."""
-    wh = _warehouse_with_fact(spark, tables_dir, "restate")
-    publish.restate_days(spark, wh.fact_event, table(spark, tables_dir, "fact_staging"))
-    return _fact(spark, wh)
+def fact_event_day_restate(spark: SparkSession, tables_dir: str, published: str) -> DataFrame:
+    """Replace every day of fact_staging in the published fact by the staged rows."""
+    publish.restate_days(spark, published, table(spark, tables_dir, "fact_staging"))
+    return _fact(spark, published)
 
 
-def event_warehouse_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published fact after the daily job has run for every receive day of the log."""
-    published = _warehouse_with_fact(spark, tables_dir, "daily_load_published")
+def event_warehouse_daily_load(spark: SparkSession, tables_dir: str, published: str) -> DataFrame:
+    """Run the daily job for every receive day of the log, up to the published fact."""
     wh = new_warehouse(spark, "daily_load")
     event_star.seed_dimensions(spark, wh, stored_dimensions(spark, tables_dir))
-    daily_load.publish_receive_days(spark, activity_log(spark, tables_dir), wh, published.fact_event)
+    daily_load.publish_receive_days(spark, activity_log(spark, tables_dir), wh, published)
     return _fact(spark, published)
 
 
@@ -100,9 +88,9 @@ def merge_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish.merge_change_summary(table(spark, tables_dir, "event_fact"), table(spark, tables_dir, "fact_staging"))
 
 
-def fact_event_id_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Event ids held by two or more rows of the fact after the upsert."""
-    merged = fact_event_merge(spark, tables_dir)
+def fact_event_id_collisions(spark: SparkSession, tables_dir: str, published: str) -> DataFrame:
+    """Event ids held by two or more rows of the published fact after the upsert of fact_staging."""
+    merged = fact_event_merge(spark, tables_dir, published)
     return (
         merged.groupBy("fact_event_id")
         .agg(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.timestamps import compact_date
 from starforge.model import RAW_EVENT_FIELDS
+from starforge.sources.tables import written
 
 # RFC 4180 quoting: quotes are doubled, so other CSV readers read the files too.
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
@@ -25,7 +26,8 @@ CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8
 
 def export_daily_logs(spark: SparkSession, staged: DataFrame, out_dir: str) -> DataFrame:
     """Write one CSV log per UTC event day; return (event_day, rows, columns) per day."""
-    rows = staged.select(*RAW_EVENT_FIELDS, compact_date(F.col("event_timestamp")).alias("event_day"))
+    # Staged once; the summary and every set of columns read the written rows.
+    rows = written(staged.select(*RAW_EVENT_FIELDS, compact_date(F.col("event_timestamp")).alias("event_day")), "export-rows")
     presence = rows.groupBy("event_day").agg(
         F.count(F.lit(1)).alias("rows"), *[F.max(F.col(c).isNotNull()).alias(c) for c in RAW_EVENT_FIELDS]
     )

@@ -9,8 +9,10 @@ groups are aligned by name.
 
 from __future__ import annotations
 
-import os
+import re
 from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from pyspark.sql import types as T
 
 from starforge.model import EVENT_LOG_SCHEMA, ORDER_LOG_SCHEMA
 
+# Files whose headers are read from storage at the same time.
+HEADER_THREADS = 32
+
 
 def union_by_name(frames: list[DataFrame], sort_columns: bool = True) -> DataFrame:
     """Stack frames with different columns, aligned by name; absent columns are NULL."""
@@ -54,26 +59,28 @@ def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(line.split(",")) if line else ()
 
 
-def read_csv_logs(spark: SparkSession, paths: list[str], line_numbers: bool = True) -> DataFrame:
+def read_csv_logs(spark: SparkSession, paths: list[str], line_breaks: bool = True) -> DataFrame:
     """Read CSV log files whose headers differ into one name-aligned table.
 
     Files are grouped by header and each group is read with a declared
     all-text schema (an empty field is NULL), so keys such as `007` or `NA`
     stay exactly as written and no value moves to another column. Columns come
-    out sorted by name. With `line_numbers`, `log_file` is the file name and
-    `line_no` the 1-based data line within the file; otherwise the files are
-    expected to carry their own position columns.
+    out sorted by name. `log_file` is the name of the file, or of the `.csv` folder
+    that holds it as a part, and `line_no` the 1-based data line; files that carry
+    both columns keep their own. Fields may hold line breaks; set `line_breaks` to
+    False where none does, and large files are split over several tasks.
     """
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path in paths:
-        groups[_header(spark, path)].append(path)
-    frames = []
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        for path, header in zip(paths, pool.map(lambda p: _header(spark, p), paths), strict=True):
+            groups[header].append(path)
+    placed, unplaced = [], []
     for header, members in groups.items():
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
         frame = (
             spark.read.option("header", True)
             .option("encoding", "UTF-8")
-            .option("multiLine", True)
+            .option("multiLine", line_breaks)
             .option("quote", '"')
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
@@ -81,70 +88,83 @@ def read_csv_logs(spark: SparkSession, paths: list[str], line_numbers: bool = Tr
             .schema(schema)
             .csv(members)
         )
-        if line_numbers:
+        if {"log_file", "line_no"} <= set(header):
+            placed.append(frame.withColumn("line_no", F.col("line_no").try_cast("long")))
+        else:
             # Scan position of each row: (file, split start, id within the split).
-            frame = frame.select(
-                "*",
-                F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("log_file"),
-                F.col("_metadata.file_block_start").alias("_split"),
-                F.monotonically_increasing_id().alias("_mid"),
+            unplaced.append(
+                frame.select(
+                    "*",
+                    F.regexp_extract(F.input_file_name(), r"([^/]*\.csv)(/[^/]+)?$", 1).alias("log_file"),
+                    F.input_file_name().alias("_part"),
+                    F.col("_metadata.file_block_start").alias("_split"),
+                    F.monotonically_increasing_id().alias("_mid"),
+                )
             )
-        frames.append(frame)
-    result = union_by_name(frames)
-    if line_numbers:
-        result = _with_line_numbers(result)
-    return result
+    if unplaced:
+        placed.append(_with_line_numbers(union_by_name(unplaced)))
+    return union_by_name(placed)
 
 
 def _with_line_numbers(df: DataFrame) -> DataFrame:
     # CSV rows carry no line index, so rows are numbered by their position in
-    # the scan of each file: (split start, id within the split), per file.
+    # the scan of each log: (part file, split start, id within the split).
     from starforge.operators.numbering import number_rows
 
-    numbered = number_rows(df, order_by=["_split", "_mid"], out_col="line_no", group_by=["log_file"])
-    return numbered.drop("_split", "_mid")
+    numbered = number_rows(df, order_by=["_part", "_split", "_mid"], out_col="line_no", group_by=["log_file"])
+    return numbered.drop("_part", "_split", "_mid")
 
 
-def read_event_log_files(spark: SparkSession, root: str) -> DataFrame:
-    """All `event_log_*.csv` files of a folder as landed event log lines."""
-    files = [p for p in list_files(spark, root, ".csv") if os.path.basename(p).startswith("event_log_")]
-    raw = read_csv_logs(spark, files)
-    return conform_event_log(raw)
+def daily_files(spark: SparkSession, root: str, kind: str, days: Iterable[str] | None = None) -> list[str]:
+    """The CSV files of the daily logs `{kind}_YYYYMMDD*.csv` below a folder.
 
-
-def conform_event_log(df: DataFrame) -> DataFrame:
-    """Give a landed event log the full declared column set; absent fields are NULL."""
-    cols = []
-    for field in EVENT_LOG_SCHEMA.fields:
-        if field.name in df.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def read_order_log_day(spark: SparkSession, root: str, day: str) -> DataFrame:
-    """One receive day's order log files, `order_log_YYYYMMDD*.csv`, with declared types."""
-    compact = day.replace("-", "")
-    files = [
-        p for p in list_files(spark, root, ".csv") if os.path.basename(p).startswith(f"order_log_{compact}")
-    ]
-    raw = read_csv_logs(spark, files)
+    A log is one file or a folder of part files. `days` (YYYYMMDD or YYYY-MM-DD) names
+    the receive days to read; without it all are read.
+    """
+    wanted = None if days is None else {d.replace("-", "") for d in days}
+    found = []
+    for path in list_files(spark, root, ".csv", recursive=True):
+        name = re.search(rf"[/=]{kind}_(\d{{8}})[^/]*\.csv(/[^/]+)?$", path)
+        if name and (wanted is None or name[1] in wanted):
+            found.append(path)
+    return found
+
+
+def read_event_log_files(
+    spark: SparkSession, root: str, days: Iterable[str] | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """The daily event logs of a folder as landed log lines, for all receive days or those given."""
+    return _read_days(spark, root, "event_log", days, line_breaks, EVENT_LOG_SCHEMA)
+
+
+def read_order_log_files(
+    spark: SparkSession, root: str, days: Iterable[str] | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """The daily order logs of a folder with declared types, for all receive days or those given."""
+    return _read_days(spark, root, "order_log", days, line_breaks, ORDER_LOG_SCHEMA)
+
+
+def _read_days(
+    spark: SparkSession, root: str, kind: str, days: Iterable[str] | None, line_breaks: bool, schema: T.StructType
+) -> DataFrame:
+    # Fields that no file of these days has are NULL; a value of another type than declared is NULL too.
+    files = daily_files(spark, root, kind, days)
+    if not files:
+        return spark.createDataFrame([], schema)
+    raw = read_csv_logs(spark, files, line_breaks)
     return raw.select(
         *[
             (F.col(f.name).try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in ORDER_LOG_SCHEMA.fields
+            for f in schema.fields
         ]
     )
 
 
 def read_landed_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Landed log files that carry their own log_file and line_no columns, as one table.
+    """Landed log files as one table of the columns that occur, sorted by name.
 
     Headers may differ from file to file; values are bound by name, absent
-    columns are NULL, and columns come out sorted by name. Position and landing
-    time columns are typed; all other fields stay text.
+    columns are NULL. Line numbers and landing times are typed; all other fields stay text.
     """
-    raw = read_csv_logs(spark, paths, line_numbers=False)
-    typed = {"line_no": T.LongType(), "received_at": T.TimestampType()}
-    return raw.select(*[F.col(c).try_cast(typed[c]).alias(c) if c in typed else F.col(c) for c in raw.columns])
+    raw = read_csv_logs(spark, paths)
+    return raw.select(*[F.col(c).try_cast("timestamp").alias(c) if c == "received_at" else F.col(c) for c in raw.columns])

@@ -11,7 +11,7 @@ from starforge.model import DIM_MEMBER, FACT_ORDER_COLUMNS
 from starforge.operators.checks import publish_if_valid
 from starforge.plans import publish
 from starforge.plans.publish import _read_dimension_file
-from starforge.sources.logs import read_order_log_day
+from starforge.sources.logs import read_event_log_files, read_order_log_files
 
 
 def _root(spark):
@@ -85,9 +85,30 @@ def test_order_log_of_one_day(spark):
     with open(f"{root}/order_log_20240102_s000.csv", "w", encoding="utf-8") as f:
         f.write("amount,category,customer_name,order_date,order_id,product_name,region\n")
         f.write("5.0,Office,Lee,2024-01-02,102,Ink,Busan\n")
-    day1 = sorted((r.line_no, r.order_id, r.region, r.amount) for r in read_order_log_day(spark, root, "2024-01-01").collect())
+    day1 = sorted((r.line_no, r.order_id, r.region, r.amount) for r in read_order_log_files(spark, root, ["2024-01-01"]).collect())
     assert day1 == [(1, 100, "Seoul", 99.0), (2, 101, " Busan", None)]
-    day2 = read_order_log_day(spark, root, "20240102").collect()
+    day2 = read_order_log_files(spark, root, ["20240102"]).collect()
     assert [(r.order_id, r.customer_name, r.amount, r.log_file) for r in day2] == [
         (102, "Lee", 5.0, "order_log_20240102_s000.csv")
     ]
+    assert read_order_log_files(spark, root).count() == 3
+    assert read_order_log_files(spark, root, ["20240103"]).count() == 0
+
+
+def test_large_log_files_are_split_where_fields_hold_no_line_breaks(spark):
+    root = _local(_root(spark))
+    os.makedirs(root)
+    # Made-up log lines.
+    with open(f"{root}/event_log_20240101_s000.csv", "w", encoding="utf-8") as f:
+        f.write("dl_member_id,event,timestamp\n")
+        f.writelines(f"user_{i},member_login,2024-01-01T00:00:00Z\n" for i in range(1, 5001))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in before:
+        spark.conf.set(key, "20000")
+    try:
+        lines = read_event_log_files(spark, root, line_breaks=False).select("line_no", "dl_member_id", "log_file").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted((r.line_no, r.dl_member_id) for r in lines) == [(i, f"user_{i}") for i in range(1, 5001)]
+    assert {r.log_file for r in lines} == {"event_log_20240101_s000.csv"}

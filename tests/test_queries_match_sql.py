@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from starforge import session
 from starforge.jobs import (
     event_star,
     event_star_sql,
@@ -17,6 +18,8 @@ from starforge.jobs import (
     reports,
     reports_sql,
 )
+from starforge.jobs.common import table
+from starforge.plans.publish import create_fact_table, load_table
 
 from .compare import same_rows
 from .conftest import duck_over
@@ -88,17 +91,31 @@ CASES = [
     )
 ] + [(exports, reports_sql, "event_log_daily_export")]
 
+# These change a published fact in place, so each gets its own.
+CHANGE_PUBLISHED = {
+    "fact_event_merge", "event_fact_publish", "fact_event_day_restate", "event_warehouse_daily_load", "fact_event_id_collisions",
+}
+
 # The odd folder holds NULLs, repeated rows and repeated keys; sf0.001 is a clean slice.
 FOLDERS = ["odd", "sf0.001"]
 
 
+def _published_fact(spark, tables_dir: str) -> str:
+    path = f"{session.new_work_dir(spark, 'published')}/fact_event"
+    fact = table(spark, tables_dir, "event_fact")
+    create_fact_table(spark, path)
+    load_table(fact, path, mode="append")
+    return path
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("jobs,sql,name", CASES, ids=[c[2] for c in CASES])
 def test_job_matches_sql(spark, data_root, folder, jobs, sql, name):
     path = os.path.join(data_root, folder)
     if not os.path.isdir(path):
         pytest.skip(f"no {folder} tables")
-    got = getattr(jobs, name)(spark, path).toPandas()
+    published = [_published_fact(spark, path)] if name in CHANGE_PUBLISHED else []
+    got = getattr(jobs, name)(spark, path, *published).toPandas()
     expected = duck_over(path).execute(getattr(sql, f"{name.upper()}_SQL")).fetchdf()
     ok, why = same_rows(got, expected)
     assert ok, why

@@ -7,7 +7,8 @@ Suffixes whose first lines occur nowhere else leave each round, so later rounds
 
 Suffixes that share the first lines of a run form one interval of the array, within which
 the longest common prefix covers that run. The first of them in the corpus stays, and the
-run is deleted at the others. Overlapping runs add up to the longest repeated ones.
+run is deleted at the others. Only the shortest runs with enough words that start or end at
+a line are compared: overlapping, they add up to the longest repeated ones.
 Everything is built-in DataFrame functions.
 """
 
@@ -44,6 +45,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
             "place",
             F.row_number().over(in_order).alias("line"),
             F.sum("words").over(in_order).alias("until"),
+            F.sum("words").over(Window.partitionBy("doc_id")).alias("total"),
             "words",
             F.xxhash64("content").alias("a"),
             F.xxhash64(F.reverse("content")).alias("b"),
@@ -52,20 +54,26 @@ def repeated_lines(docs: DataFrame, min_words: int = 20) -> DataFrame:
     )
     levels = [_ranked(lines, ["a", "b"])]
 
-    # The shortest run from each line on that has enough words; equal runs have equal lengths.
-    starts = lines.select("doc_id", "line", (F.col("until") - F.col("words") + min_words).alias("needs"))
+    # The shortest runs with enough words from each line on and up to each line. Together they
+    # cover every longer run; equal runs have equal lengths. `word` is a place in the document,
+    # counted in words: where a line begins, or where a run has to reach.
+    before = F.col("until") - F.col("words")
+    none = F.lit(None).cast("int")
+    begins = lines.select("doc_id", before.alias("word"), F.col("line").alias("holder"), none.alias("line"))
+    onward = lines.select("doc_id", (before + min_words - 1).alias("word"), none.alias("holder"), "line", "total").where("word < total").drop("total")
+    # A line with enough words of its own is the same run both ways.
+    back = lines.where(F.col("words") < min_words).select("doc_id", (F.col("until") - min_words).alias("word"), none.alias("holder"), "line")
+    so_far = Window.partitionBy("doc_id").orderBy("word").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     reached = (
-        lines.select("doc_id", F.col("until").alias("needs"), F.col("line").alias("last"), F.lit(None).cast("int").alias("line"))
-        .unionByName(starts.withColumn("last", F.lit(None).cast("int")))
-        .withColumn(
-            "end",
-            F.first("last", ignorenulls=True).over(
-                Window.partitionBy("doc_id").orderBy("needs").rangeBetween(Window.currentRow, Window.unboundedFollowing)
-            ),
-        )
-        .where("line is not null and end is not null")
+        begins.unionByName(onward)
+        .unionByName(back.where("word >= 0"))
+        .withColumn("other", F.max("holder").over(so_far))
+        .where("line is not null")
+    )
+    runs = stored(
+        reached.select("doc_id", F.least("line", "other").alias("line"), (F.abs(F.col("other") - F.col("line")) + 1).alias("length")).distinct(),
+        "line-runs",
     )
-    runs = stored(reached.select("doc_id", "line", (F.col("end") - F.col("line") + 1).alias("length")), "line-runs")
     longest = runs.agg(F.max("length")).first()[0] or 1
 
     found = []

@@ -127,19 +127,24 @@ def test_repeated_lines(docs, texts):
         used = [j for j, x in enumerate(lines) if x.split()]
         gone = set()
         for a in range(len(used)):
-            run, words = [], 0
-            while words < 20 and a + len(run) < len(used):
-                run.append(used[a + len(run)])
-                words += len(lines[run[-1]].split())
-            if words >= 20:
-                key = tuple(lines[j] for j in run)
-                gone |= set(run) if key in seen else set()
-                seen.add(key)
+            for b in range(a + 1, len(used) + 1):
+                run = used[a:b]
+                if sum(len(lines[j].split()) for j in run) >= 20:
+                    key = tuple(lines[j] for j in run)
+                    gone |= set(run) if key in seen else set()
+                    seen.add(key)
         want[i] = (0 if texts[i] is None else len(lines), len(gone), "\n".join(x for j, x in enumerate(lines) if j not in gone))
     got = {r.doc_id: (r.n_lines, r.n_removed, r.kept_text) for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert got == want
 
 
+def test_short_lines_around_a_long_repeated_line(spark):
+    passage = "Once more.\n" + "word " * 50 + "\n\nThe end."
+    docs = spark.createDataFrame([(i, f"start {i}\n{passage}\nlast {i}") for i in range(4)], "doc_id long, text string")
+    got = {r.doc_id: r.kept_text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {0: f"start 0\n{passage}\nlast 0"} | {i: f"start {i}\n\nlast {i}" for i in range(1, 4)}
+
+
 def test_token_ids_and_decoding(docs, texts):
     own, library = vocabulary("word_bpe_49k.json"), Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     got = {r.doc_id: r for r in bpe.encode_documents(docs, own).collect()}

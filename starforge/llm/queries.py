@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from starforge.llm import bpe, embedding_dedup, exact_dedup, language, line_dedup, mixing, near_dedup, quality, substring_dedup
 from starforge.llm.storage import table
 
+# Repeated runs of lines with fewer words stay, such as a lone "Thank you".
+LEAST_LINE_WORDS = 5
+
 # DuckDB; what `exact_copies` returns.
 EXACT_COPIES_SQL = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -35,7 +38,7 @@ def _fold(folds: int) -> Column:
 
 def repeated_line_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of each document, how many go as repeated runs, and a digest of what stays."""
-    cleaned = line_dedup.remove_repeated_lines(table(spark, tables_dir, "documents"))
+    cleaned = line_dedup.remove_repeated_lines(table(spark, tables_dir, "documents"), LEAST_LINE_WORDS)
     return cleaned.select("doc_id", "n_lines", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 

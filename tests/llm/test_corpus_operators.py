@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starforge.llm import bpe, embedding_dedup, exact_dedup, language, line_dedup, mixing, near_dedup, quality, substring_dedup, token_counts
-from starforge.llm.queries import vocabulary
+from starforge.llm.queries import repeated_line_runs, vocabulary
 
 SCHEMA = "doc_id long, text string, source string, lang string, run int, digest string"
 
@@ -145,6 +145,14 @@ def test_short_lines_around_a_long_repeated_line(spark):
     assert got == {0: f"start 0\n{passage}\nlast 0"} | {i: f"start {i}\n\nlast {i}" for i in range(1, 4)}
 
 
+def test_short_boilerplate_between_differing_lines(spark, tmp_path):
+    rows = [(i, f"start {i}\nSee the terms of use below.\nThank you\nlast {i}") for i in range(4)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.kept_sha256 for r in repeated_line_runs(spark, str(tmp_path)).collect()}
+    kept = [rows[0][1]] + [f"start {i}\nlast {i}" for i in range(1, 4)]
+    assert got == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(kept)}
+
+
 def test_token_ids_and_decoding(docs, texts):
     own, library = vocabulary("word_bpe_49k.json"), Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     got = {r.doc_id: r for r in bpe.encode_documents(docs, own).collect()}

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, embedding_dedup, exact_dedup, language, line_dedup, mixing, near_dedup, quality, substring_dedup
+from starforge.llm import bpe, embedding_dedup, exact_dedup, language, line_dedup, mixing, near_dedup, periodic_runs, quality, source_divergence, substring_dedup
 from starforge.llm.storage import table
 
 # Repeated runs of lines with fewer words stay, such as a lone "Thank you".
@@ -85,3 +85,26 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal texts; the largest doc_id of each stays."""
     return exact_dedup.mark_copies(table(spark, tables_dir, "documents"), keep="largest")
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document: how many, the longest one, and digests of all runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.concat_ws("", F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], F.concat(r["period"].cast("string"), F.lit("\n")))))
+    found = periodic_runs.collapse_periodic_runs(docs).withColumn("longest", longest)
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set each source apart."""
+    return source_divergence.source_divergence(table(spark, tables_dir, "documents"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import bpe, embedding_dedup, exact_dedup, language, line_dedup, mixing, near_dedup, periodic_runs, quality, source_divergence, substring_dedup
+from starforge.llm import bpe, embedding_dedup, exact_dedup, language, line_dedup, mixing, near_dedup, periodic_runs, quality, source_divergence, substring_dedup, suffix_dedup
 from starforge.llm.storage import table
 
 # Repeated runs of lines with fewer words stay, such as a lone "Thank you".
@@ -108,3 +108,9 @@ def periodic_run_digests(docs: DataFrame) -> DataFrame:
 def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distances between the sources of each language, and the terms that set each source apart."""
     return source_divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of each document, how many go in strings of 200 that occur more than once, and a digest of the rest."""
+    cleaned = suffix_dedup.remove_repeated_bytes(table(spark, tables_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -69,5 +69,11 @@ def mark_copies(docs: DataFrame, keep: str = "smallest", fan_in: int = 8) -> Dat
 
 
 def keep_one_copy(docs: DataFrame, keep: str = "smallest") -> DataFrame:
-    """The rows of `docs` that `mark_copies` keeps, with the columns of `docs`."""
-    return without(docs, mark_copies(docs, keep).where("not kept").select("doc_id"))
+    """One row of `docs` per distinct text, with the columns of `docs`.
+
+    It is the row that `mark_copies` keeps. Several rows with the kept id and text count as
+    one, whichever their other columns; different texts with one id all stay.
+    """
+    copies = mark_copies(docs, keep).where("group_size > 1")
+    rows = copies.groupBy(F.xxhash64("doc_id", "text_sha256").alias("key")).agg(F.first("kept").alias("spare"), F.count("*").alias("n"))
+    return without(docs, rows.where("not spare or n > 1").select("key", "spare"))

@@ -120,7 +120,7 @@ def take_mix(
     hashed = F.shiftrightunsigned(F.xxhash64(docs["doc_id"]), 64 - HASH_BITS)
     joined = join_checked(docs, found, lambda a, b: a["source"].eqNullSafe(b["of"]), max_rows=BROADCAST_SOURCES)
     times = found["repeats"] + (hashed < found["threshold"]).cast("int")
-    return joined.select(*columns, F.explode(F.array_repeat(F.lit(1), times.cast("int"))).alias("_copy")).drop("_copy")
+    return joined.select(F.explode(F.array_repeat(F.struct(*columns), times.cast("int"))).alias("row")).select("row.*")
 
 
 def _refine(rows: DataFrame, state: DataFrame, shift: int) -> DataFrame:

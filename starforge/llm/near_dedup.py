@@ -21,9 +21,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starforge.llm.storage import stored, without
-from starforge.llm.words import mixed, random_numbers, sequence_hashes, word_hashes
+from starforge.llm.storage import row_key, stored, without
+from starforge.llm.words import mixed, random_numbers, sequence_hashes, sliced, word_hashes
 from starforge.operators.components import connected_components
 from starforge.operators.joins import join_checked
 
@@ -65,7 +66,7 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 def _sketches(docs: DataFrame, words_per_shingle: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in sliced(batches):
             sets = list(shingle_sets(batch["text"].tolist(), words_per_shingle))
             yield pd.DataFrame(
                 {
@@ -82,7 +83,7 @@ def _sketches(docs: DataFrame, words_per_shingle: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, words_per_shingle: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in sliced(batches):
             sets = [s.view(np.int64) for s in shingle_sets(batch["text"].tolist(), words_per_shingle)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
 
@@ -172,12 +173,14 @@ def _links_between_components(members: DataFrame, sets: DataFrame, percent: int)
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept), one row per row of `docs`.
 
-    `docs` needs doc_id and text; other columns are ignored. Two documents are linked if
+    `docs` needs doc_id (a unique integer) and text; other columns are ignored. Two documents are linked if
     their shingle sets overlap by at least `percent` per cent of their union. component_id
     is the smallest doc_id reachable over links, and only that document is kept. Words are
     split at ASCII white space and A-Z are lower-cased. Documents without words link with
     nothing and are kept, as are rows with a NULL doc_id.
     """
+    if not isinstance(docs.schema["doc_id"].dataType, T.IntegralType):
+        raise TypeError("doc_id must be an integer")
     sketches = stored(_sketches(docs, words_per_shingle), "min-max-sketches")
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     sets_seen = usable.groupBy("set_id").agg(F.min("doc_id").alias("same_as"))
@@ -217,5 +220,13 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = 5, percent: int =
 
 
 def keep_one_of_each(docs: DataFrame, words_per_shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of `docs` that `near_duplicates` keeps, with the columns of `docs`."""
-    return without(docs, near_duplicates(docs, words_per_shingle, percent).where("not kept").select("doc_id"))
+    """One row of `docs` per group of near-duplicates, with the columns of `docs`.
+
+    Rows are told apart by id and text together, so shared and missing ids do no harm. Which
+    row of a group stays depends on a hash of both. Rows with equal id and text count as one;
+    other documents without words all stay.
+    """
+    rows = docs.select(row_key(docs).alias("doc_id"), "text")
+    marked = near_duplicates(rows, words_per_shingle, percent)
+    found = marked.groupBy(F.col("doc_id").alias("key")).agg(F.first("kept").alias("spare"), F.count("*").alias("n"))
+    return without(docs, found.where("not spare or n > 1").select("key", "spare"))

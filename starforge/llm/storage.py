@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starforge import session
 from starforge.operators.joins import join_checked
@@ -24,10 +25,21 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is not in `dropped` (one column of ids); NULL ids stay.
+def row_key(docs: DataFrame) -> Column:
+    """A number per document row that tells apart rows with different texts or ids, NULL ids included."""
+    return F.xxhash64(docs["doc_id"], F.sha2(F.coalesce(docs["text"], F.lit("")), 256))
 
-    The ids are broadcast if there are few enough, so that texts need not move.
+
+def without(docs: DataFrame, decided: DataFrame) -> DataFrame:
+    """The rows of `docs` whose `row_key` is not in `decided` (key, spare), and one row of each key to spare.
+
+    The keys are broadcast if there are few enough, so that texts need not move.
     """
-    ids = stored(dropped.toDF("dropped_id"), "dropped-documents")
-    return join_checked(docs, ids, lambda a, b: a["doc_id"] == b["dropped_id"], "left_anti")
+    decided = stored(decided, "decided-documents")
+    rest = join_checked(docs, decided, lambda a, b: row_key(a) == b["key"], "left_anti")
+    spared = decided.where("spare")
+    if spared.isEmpty():
+        return rest
+    repeated = join_checked(docs, spared, lambda a, b: row_key(a) == b["key"], "left_semi")
+    one = repeated.select(row_key(repeated).alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    return rest.unionByName(one.select("row.*"))

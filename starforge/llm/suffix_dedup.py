@@ -30,8 +30,10 @@ from starforge.llm.suffix_array import repeated_prefixes
 from starforge.llm.words import mixed, powers, random_numbers, sliced
 
 ANCHOR = 64
-# Segments sorted together, and different segments of one anchor up to which it is sorted at all.
+# Segments of a part, on average.
 PART_SEGMENTS = 1000
+# Different surroundings of one anchor that a task can sort: about 2 MB of text and 300 MB of arrays.
+MOST_SURROUNDINGS = 8000
 # Characters hashed at once; arrays of this size stay in the processor's cache.
 SLICE = 200_000
 _BASE = 0xD1342543DE82EF95
@@ -137,9 +139,9 @@ def _lone_windows(pieces: DataFrame, length: int) -> DataFrame:
                 }
             )
 
-    few = pieces.where(F.col("surroundings") <= PART_SEGMENTS)
+    few = pieces.where(F.col("surroundings") <= MOST_SURROUNDINGS)
     sorted_parts = few.groupBy(F.pmod(F.xxhash64("anchor"), parts)).applyInPandas(sort_part, "doc_id long, start long")
-    many = pieces.where(F.col("surroundings") > PART_SEGMENTS).mapInPandas(digests, "digest long, doc_id long, start long, single boolean")
+    many = pieces.where(F.col("surroundings") > MOST_SURROUNDINGS).mapInPandas(digests, "digest long, doc_id long, start long, single boolean")
     once = many.groupBy("digest").agg(F.count("*").alias("n"), *[F.min(c).alias(c) for c in ("doc_id", "start", "single")])
     return sorted_parts.unionByName(once.where("n = 1 and single").select("doc_id", "start"))
 

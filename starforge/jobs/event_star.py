@@ -22,7 +22,7 @@ from starforge.model import (
 )
 from starforge.operators import staging
 from starforge.operators.facts import EVENT_ORDER
-from starforge.operators.numbering import number_rows
+from starforge.operators.time_order import number_by_time
 from starforge.plans import event_star
 from starforge.sources.logs import read_event_log_files
 from starforge.jobs.common import activity_log, new_warehouse, stored_dimensions
@@ -63,7 +63,7 @@ def invalid_timestamp_quarantine(spark: SparkSession, tables_dir: str) -> DataFr
     """Lines staging rejects, with their raw time and 'missing' or 'unparseable'."""
     wh = new_warehouse(spark, "quarantine")
     event_star.stage(spark, activity_log(spark, tables_dir), wh)
-    return spark.read.parquet(wh.quarantine)
+    return staging.read_quarantine(spark, wh.quarantine)
 
 
 def _dimension_update(spark: SparkSession, tables_dir: str, spec: DimensionSpec) -> DataFrame:
@@ -154,7 +154,6 @@ def _dimension_counts(spark: SparkSession, wh) -> dict[str, DataFrame]:
 def event_time_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position of every staged event in (instant, log_file, line_no) order."""
     staged = staging.stage_events(activity_log(spark, tables_dir)).select(*EVENT_ORDER)
-    wh = new_warehouse(spark, "event_order")
-    positions = number_rows(staged, order_by=EVENT_ORDER, out_col="position", work_dir=wh.scratch("order"))
+    positions = number_by_time(staged, "position")
     return positions.select("log_file", "line_no", "event_timestamp", "position")
 

@@ -16,7 +16,7 @@ from starforge.model import (
     FACT_ORDER_COLUMNS,
 )
 from starforge.operators.lookups import BROADCAST_DIM_ROWS, hot_key_tuples, hot_keys, lookup_id
-from starforge.operators.numbering import number_rows
+from starforge.operators.time_order import number_by_time
 
 # Total order of a batch's events: by instant, ties broken by arrival.
 EVENT_ORDER = ["event_timestamp", "log_file", "line_no"]
@@ -54,7 +54,6 @@ def build_event_fact(
     dims: dict[str, DataFrame],
     *,
     batch_col: str | None = None,
-    work_dir: str | None = None,
 ) -> DataFrame:
     """The event fact of a staged batch.
 
@@ -64,10 +63,10 @@ def build_event_fact(
     restart at midnight.
     """
     extra = [batch_col] if batch_col else []
-    # Numbering sorts and writes its rows, so they carry only the keys that cannot be
-    # derived again; dates, times and ids are added afterwards.
+    # Numbering shuffles its rows, so they carry only the keys that cannot be derived
+    # again; dates, times and ids are added afterwards.
     rows = staged.select(*EVENT_ORDER, "dl_member_id", "event", "dl_study_id", *extra)
-    numbered = number_rows(rows, order_by=EVENT_ORDER, out_col="_position", group_by=extra or None, work_dir=work_dir)
+    numbered = number_by_time(rows, "_position", batch_col=batch_col)
     instant = F.col("event_timestamp")
     resolved = resolve_event_ids(numbered.withColumns({"date": date_key(instant), "time": time_key(instant)}), dims)
     return resolved.withColumn("fact_event_id", fact_event_id(instant, F.col("_position"))).select(

@@ -7,7 +7,7 @@ Lines with a missing or unparseable event time are quarantined instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions import timestamps as ts
@@ -45,12 +45,36 @@ def stage_events(log: DataFrame, where: Column | None = None) -> DataFrame:
 
 def quarantine_of(lines: DataFrame) -> DataFrame:
     """The rejected rows of distinct, parsed lines: raw time and reason."""
-    reason = F.when(F.col("timestamp").isNull(), F.lit("missing")).otherwise(F.lit("unparseable"))
-    return lines.where(F.col("event_timestamp").isNull()).select(
+    reason = (
+        F.when(F.col("event_timestamp").isNotNull(), F.lit("undated file"))
+        .when(F.col("timestamp").isNull(), F.lit("missing"))
+        .otherwise(F.lit("unparseable"))
+    )
+    return lines.where("not valid").select(
         "log_file", "line_no", F.col("timestamp").alias("raw_timestamp"), reason.alias("reason")
     )
 
 
+def write_quarantine(lines: DataFrame, path: str, days: list[str | None]) -> None:
+    """Store the rejected ones of all parsed lines of `days`; other receive days stay as they are."""
+    # A row without a line for each day makes the write replace days that reject nothing any more.
+    marks = lines.sparkSession.createDataFrame([(d,) for d in days], "receive_date string")
+    rejected = with_receive_date(quarantine_of(lines)).unionByName(marks, allowMissingColumns=True)
+    writer = rejected.hint("rebalance", "receive_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("receive_date").parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """(log_file, line_no, raw_timestamp, reason) of all rejected lines."""
+    return spark.read.parquet(path).where("line_no is not null").drop("receive_date")
+
+
+def on_days(days: list[str | None]) -> Column:
+    """Whether receive_date is one of `days`, where None stands for files without a day in their name."""
+    dated = F.col("receive_date").isin([d for d in days if d is not None])
+    return dated | F.col("receive_date").isNull() if None in days else dated
+
+
 def with_receive_date(df: DataFrame) -> DataFrame:
     """Add receive_date, the YYYY-MM-DD day named in log_file."""
     return df.withColumn("receive_date", ts.receive_day(F.col("log_file")))

@@ -35,7 +35,8 @@ def stage(spark: SparkSession, log: DataFrame, wh: Warehouse, *, whole_days: boo
     holds, for instance from another collector; a line sent again replaces its earlier
     version. Only the receive days of `log` are rewritten. The result has the lines of this
     batch, or with `whole_days` all lines of its receive days. Lines with a missing or
-    unparseable event time go to the quarantine table.
+    unparseable event time go to the quarantine table. Lines of files without a day in their
+    name form a day of their own.
     """
     session.prepare(spark)
     lines = staging.parsed_lines(log)
@@ -45,7 +46,7 @@ def stage(spark: SparkSession, log: DataFrame, wh: Warehouse, *, whole_days: boo
         overwrite(lines, work)
         lines = spark.read.parquet(work)
         days = [r[0] for r in lines.select("receive_date").distinct().collect()]  # one row per day
-        table = spark.read.schema(lines.schema).parquet(wh.staged_events).where(F.col("receive_date").isin(days))
+        table = spark.read.schema(lines.schema).parquet(wh.staged_events).where(staging.on_days(days))
         others = table.join(lines.select(*staging.LINE_KEY), list(staging.LINE_KEY), "left_anti")
         merged = wh.scratch("staged_days")
         overwrite(lines.unionByName(others), merged)
@@ -54,9 +55,11 @@ def stage(spark: SparkSession, log: DataFrame, wh: Warehouse, *, whole_days: boo
     else:
         staging.write_lines(lines, wh.staged_events)
     stored = spark.read.schema(lines.schema).parquet(wh.staged_events)
-    overwrite(staging.quarantine_of(stored.where("not valid")), wh.quarantine)
     if earlier:
-        stored = stored.where(F.col("receive_date").isin(days)) if whole_days else lines
+        stored = stored.where(staging.on_days(days))
+    staging.write_quarantine(stored, wh.quarantine, days if earlier else [])
+    if earlier and not whole_days:
+        stored = lines
     return stored.where("valid").drop("valid")
 
 
@@ -108,15 +111,13 @@ def load_fact(
     per_receive_day: bool,
 ) -> DataFrame:
     """Build the fact of a staged batch and write it; return the written rows."""
-    work = wh.scratch("fact_positions")
     if per_receive_day:
         rows = staged if "receive_date" in staged.columns else staging.with_receive_date(staged)
-        fact = build_event_fact(rows, dims, batch_col="receive_date", work_dir=work)
+        fact = build_event_fact(rows, dims, batch_col="receive_date")
         overwrite(fact, path, partition_by=("receive_date",))
     else:
-        fact = build_event_fact(staged, dims, work_dir=work)
+        fact = build_event_fact(staged, dims)
         overwrite(fact, path)
-    delete_own_folder(spark, work)
     return spark.read.parquet(path)
 
 

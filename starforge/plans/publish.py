@@ -236,7 +236,8 @@ def publish_dimension_folder(
 
     Files whose stem is not in the registry are skipped. For each registered
     file, only rows whose key the target lacks (NULL equal to NULL) are
-    appended, so publishing the same folder twice appends nothing. Returns the
+    appended, so publishing the same folder twice appends nothing. A file that gives a new
+    key the id of another one is refused with an error, before its table changes. Returns the
     appended rows as (dimension, surrogate_id, natural_key), kept below `work_dir`.
     """
     session.prepare(spark)
@@ -261,6 +262,13 @@ def publish_dimension_folder(
         # report does not re-run the anti join against the grown table.
         side = f"{work_dir}/{stem}"
         missing_keys(rows, target, spec).write.mode("overwrite").parquet(side)
+        rows = spark.read.parquet(side)
+        taken = target.select(F.col(spec.id_col).alias("_taken"))
+        twice = rows.groupBy(F.col(spec.id_col).alias("_taken")).count().where("count > 1").select("_taken")
+        clash = rows.join(taken.unionByName(twice), F.col(spec.id_col).eqNullSafe(F.col("_taken")), "left_semi")
+        clashing = [tuple(r) for r in clash.limit(5).collect()]
+        if clashing:
+            raise ValueError(f"{name}: ids that already belong to another {stem} key, such as {clashing}")
         spark.read.parquet(side).write.mode("append").parquet(targets[stem])
         reports.append(
             spark.read.parquet(side).select(

@@ -9,6 +9,7 @@ groups are aligned by name.
 
 from __future__ import annotations
 
+import csv
 import re
 from collections import defaultdict
 from collections.abc import Iterable
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.model import EVENT_LOG_SCHEMA, ORDER_LOG_SCHEMA
+from starforge.operators.joins import join_checked
+from starforge.sources.csv_records import log_name, parsed_fields, read_records
 
 # Files whose headers are read from storage at the same time.
 HEADER_THREADS = 32
@@ -52,35 +55,63 @@ def list_files(spark: SparkSession, root: str, suffix: str, recursive: bool = Fa
 
 def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
     # Only the header line decides a file's schema; it is read straight from
-    # storage, without a Spark job per file.
+    # storage, without a Spark job per file. Names may stand in quotes.
     from starforge.plans.exports import first_line
 
     line = first_line(spark, path)
-    return tuple(line.split(",")) if line else ()
+    return tuple(next(csv.reader([line]))) if line else ()
+
+
+def _headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
+    with ThreadPoolExecutor(HEADER_THREADS) as pool:
+        return dict(zip(paths, pool.map(lambda p: _header(spark, p), paths), strict=True))
 
 
 def read_csv_logs(spark: SparkSession, paths: list[str], line_breaks: bool = True) -> DataFrame:
     """Read CSV log files whose headers differ into one name-aligned table.
 
-    Files are grouped by header and each group is read with a declared
-    all-text schema (an empty field is NULL), so keys such as `007` or `NA`
-    stay exactly as written and no value moves to another column. Columns come
-    out sorted by name. `log_file` is the name of the file, or of the `.csv` folder
-    that holds it as a part, and `line_no` the 1-based data line; files that carry
-    both columns keep their own. Fields may hold line breaks; set `line_breaks` to
-    False where none does, and large files are split over several tasks.
+    Every field is text and an empty one NULL, so keys such as `007` or `NA` stay exactly as
+    written, and values are bound to columns by name. Columns come out sorted by name.
+    `log_file` is the name of the file, or of the `.csv` folder that holds it as a part, and
+    `line_no` the 1-based data line; files that carry both columns keep their own. Large
+    files are split over several tasks. Fields may hold line breaks if all quotes come in
+    pairs; set `line_breaks` to False for files that break this rule.
     """
+    headers = _headers(spark, paths)
+    return _records(spark, headers) if line_breaks else _lines(spark, headers)
+
+
+def _records(spark: SparkSession, headers: dict[str, tuple[str, ...]]) -> DataFrame:
+    # Local paths are written file:/x or file:///x, depending on who lists them.
+    plain = lambda column: F.regexp_replace(column, "^file:/+", "file:/")
+    uri = spark._jvm.org.apache.hadoop.fs.Path
+    conf = spark._jsc.hadoopConfiguration()
+    named = {}
+    for path, header in headers.items():
+        whole = uri(path).getFileSystem(conf).makeQualified(uri(path)).toUri().toString()
+        named[re.sub("^file:/+", "file:/", whole)] = list(header)
+    files = spark.createDataFrame(list(named.items()), "file string, names array<string>")
+    width = max(map(len, named.values()))
+    records = read_records(spark, list(headers)).where("record > 0")
+    rows = join_checked(records, files, lambda a, b: plain(a["path"]) == b["file"]).withColumn("_values", parsed_fields(F.col("text"), max(width, 1)))
+    columns = {c: F.get("_values", F.array_position("names", F.lit(c)).cast("int") - 1) for c in {c for h in named.values() for c in h}}
+    own = {"log_file": log_name("path"), "line_no": F.col("earlier") + F.col("record")}
+    carried = F.array_contains("names", "log_file") & F.array_contains("names", "line_no")
+    for name, value in own.items():
+        columns[name] = F.when(carried, columns[name].try_cast("long") if name == "line_no" else columns[name]).otherwise(value) if name in columns else value
+    return rows.select(*[columns[c].alias(c) for c in sorted(columns)])
+
+
+def _lines(spark: SparkSession, headers: dict[str, tuple[str, ...]]) -> DataFrame:
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    with ThreadPoolExecutor(HEADER_THREADS) as pool:
-        for path, header in zip(paths, pool.map(lambda p: _header(spark, p), paths), strict=True):
-            groups[header].append(path)
+    for path, header in headers.items():
+        groups[header].append(path)
     placed, unplaced = [], []
     for header, members in groups.items():
         schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
         frame = (
             spark.read.option("header", True)
             .option("encoding", "UTF-8")
-            .option("multiLine", line_breaks)
             .option("quote", '"')
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
@@ -95,7 +126,7 @@ def read_csv_logs(spark: SparkSession, paths: list[str], line_breaks: bool = Tru
             unplaced.append(
                 frame.select(
                     "*",
-                    F.regexp_extract(F.input_file_name(), r"([^/]*\.csv)(/[^/]+)?$", 1).alias("log_file"),
+                    log_name(F.input_file_name()).alias("log_file"),
                     F.input_file_name().alias("_part"),
                     F.col("_metadata.file_block_start").alias("_split"),
                     F.monotonically_increasing_id().alias("_mid"),
@@ -152,6 +183,8 @@ def _read_days(
     if not files:
         return spark.createDataFrame([], schema)
     raw = read_csv_logs(spark, files, line_breaks)
+    if not set(raw.columns) & {f.name for f in schema.fields} - {"log_file", "line_no"}:
+        raise ValueError(f"no {kind} file has a known column; the first one is {files[0]}")
     return raw.select(
         *[
             (F.col(f.name).try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)

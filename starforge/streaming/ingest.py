@@ -107,10 +107,8 @@ def _load_days(spark: SparkSession, staged: DataFrame, days: list[str], wh: Ware
         marks = marks.unionByName(spark.createDataFrame([(None, None, None, d) for d in later], marks.schema))
     overwrite(rows.unionByName(marks), _keys(wh), partition_by=("receive_date",))
     delete_own_folder(spark, work)
-    work = wh.scratch("stream_fact_positions")
-    fact = build_event_fact(staged, dimensions(spark, wh), batch_col="receive_date", work_dir=work)
+    fact = build_event_fact(staged, dimensions(spark, wh), batch_col="receive_date")
     overwrite(fact, wh.fact_event, partition_by=("receive_date",))
-    delete_own_folder(spark, work)
 
 
 def start_ingest(

@@ -23,15 +23,15 @@ from starforge.sources.tables import table_exists
 class Landing:
     """What a micro-batch brought: its receive days and its latest landing time."""
 
-    days: list[str]
+    days: list[str | None]
     latest: dt.datetime | None
 
 
-def landed_lines(spark: SparkSession, path: str, days: list[str] | None = None) -> DataFrame:
+def landed_lines(spark: SparkSession, path: str, days: list[str | None] | None = None) -> DataFrame:
     """The landed lines, of some receive days only if `days` is given."""
     stored = spark.read.parquet(path)
     lines = stored.withColumns({"receive_date": F.col("receive_date").cast("string"), "valid": F.col("valid").cast("boolean")})
-    return lines if days is None else lines.where(F.col("receive_date").isin(days))
+    return lines if days is None else lines.where(staging.on_days(days))
 
 
 def land(batch: DataFrame, path: str) -> Landing:
@@ -42,13 +42,15 @@ def land(batch: DataFrame, path: str) -> Landing:
     """
     spark = batch.sparkSession
     # The batch is compared, written and summarised, so it is computed once.
-    lines = staging.parsed_lines(batch).persist()
+    # A line of a file without a day in its name belongs to no load; it is landed as rejected.
+    parsed = staging.parsed_lines(batch)
+    lines = parsed.withColumn("valid", F.col("valid") & F.col("receive_date").isNotNull()).persist()
     try:
         # One row per receive day.
         found = lines.groupBy("receive_date").agg(F.max("received_at").alias("latest")).collect()
         if not found:
             return Landing([], None)
-        days = sorted(r.receive_date for r in found)
+        days = sorted((r.receive_date for r in found), key=lambda d: d or "")
         unseen = _unseen(lines, landed_lines(spark, path, days)) if table_exists(spark, path) else lines
         unseen.hint("rebalance", "receive_date").write.mode("append").partitionBy("receive_date", "valid").parquet(path)
         return Landing(days, max((r.latest for r in found if r.latest), default=None))

@@ -5,11 +5,15 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from starforge import session
 from starforge.model import EVENT_LOG_SCHEMA
+from starforge.operators.staging import read_quarantine
 from starforge.plans import event_star
 from starforge.plans.exports import export_daily_logs
 from starforge.plans.warehouse import Warehouse
+from starforge.streaming import ingest
 
 
 def _log(spark, *lines):
@@ -47,9 +51,37 @@ def test_a_batch_returns_only_its_own_facts(spark):
 def test_a_corrected_line_leaves_the_quarantine(spark):
     wh = _warehouse(spark)
     event_star.load_receive_days(spark, _log(spark, (1, "s000", 1, "10:00:00"), (1, "s000", 2, "99:00:00")), wh)
-    assert spark.read.parquet(wh.quarantine).count() == 1
+    assert read_quarantine(spark, wh.quarantine).count() == 1
     fact = event_star.load_receive_days(spark, _log(spark, (1, "s000", 2, "11:00:00")), wh)
-    assert fact.count() == 2 and spark.read.parquet(wh.quarantine).count() == 0
+    assert fact.count() == 2 and read_quarantine(spark, wh.quarantine).count() == 0
+
+
+def test_undated_files_keep_their_lines(spark):
+    wh = _warehouse(spark)
+    undated = lambda line: _log(spark, (1, "s000", line, "10:00:00")).withColumn("log_file", F.lit("legacy.csv"))
+    event_star.load_receive_days(spark, undated(1).union(undated(2)), wh)
+    event_star.load_receive_days(spark, _log(spark, (2, "s000", 1, "09:00:00")), wh)
+    fact = event_star.load_receive_days(spark, undated(3), wh)
+    assert sorted(r.fact_event_id for r in fact.collect()) == [f"2024040{i}" for i in ("1_0001", "1_0002", "1_0003", "2_0001")]
+    assert spark.read.parquet(wh.staged_events).count() == 4
+
+
+def test_a_load_renews_the_quarantine_of_its_own_days_only(spark):
+    wh = _warehouse(spark)
+    for day in (1, 2):
+        event_star.load_receive_days(spark, _log(spark, (day, "s000", 1, "99:00:00"), (day, "s000", 2, "10:00:00")), wh)
+    first = glob.glob(f"{wh.quarantine.removeprefix('file:')}/receive_date=2024-04-01/*.parquet")
+    event_star.load_receive_days(spark, _log(spark, (2, "s001", 1, "98:00:00")), wh)
+    assert first and all(map(os.path.exists, first))
+    assert sorted(r.log_file[10:23] for r in read_quarantine(spark, wh.quarantine).collect()) == ["20240401_s000", "20240402_s000", "20240402_s001"]
+
+
+def test_streams_set_undated_lines_aside(spark):
+    wh = _warehouse(spark)
+    batch = _log(spark, (1, "s000", 1, "10:00:00")).union(_log(spark, (1, "s000", 2, "10:00:00")).withColumn("log_file", F.lit("legacy.csv")))
+    ingest.land_batch(spark, batch, wh)
+    assert ingest.finish(spark, wh).count() == 1
+    assert [(r.log_file, r.reason) for r in ingest.quarantine(spark, wh).collect()] == [("legacy.csv", "undated file")]
 
 
 def test_exporting_a_day_again_leaves_the_second_version(spark):

@@ -6,8 +6,10 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
+
 from starforge import session
-from starforge.model import DIM_MEMBER, FACT_ORDER_COLUMNS
+from starforge.model import DIM_MEMBER, DIMENSION_REGISTRY, FACT_ORDER_COLUMNS
 from starforge.operators.checks import publish_if_valid
 from starforge.plans import publish
 from starforge.plans.publish import _read_dimension_file
@@ -112,3 +114,15 @@ def test_large_log_files_are_split_where_fields_hold_no_line_breaks(spark):
             spark.conf.set(key, value)
     assert sorted((r.line_no, r.dl_member_id) for r in lines) == [(i, f"user_{i}") for i in range(1, 5001)]
     assert {r.log_file for r in lines} == {"event_log_20240101_s000.csv"}
+
+
+def test_a_dimension_file_may_not_reuse_an_id(spark, tmp_path):
+    folder, table = tmp_path / "files", str(tmp_path / "event_type")
+    folder.mkdir()
+    spark.createDataFrame([(1, "a"), (2, "b")], "event_type_id long, event string").write.parquet(table)
+    (folder / "event_type.csv").write_text("event_type_id,event\n1,a\n2,c\n")
+    name = next(n for n, spec in DIMENSION_REGISTRY.items() if spec.id_col == "event_type_id")
+    (folder / "event_type.csv").rename(folder / f"{name}.csv")
+    with pytest.raises(ValueError, match="already belong"):
+        publish.publish_dimension_folder(spark, str(folder), {name: table}, str(tmp_path / "work"))
+    assert spark.read.parquet(table).count() == 2

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import session
+from starforge.operators.staging import read_quarantine
 from starforge.model import EVENT_LOG_SCHEMA, FACT_EVENT_COLUMNS, ORDER_LOG_SCHEMA
 from starforge.operators.checks import CheckFailed
 from starforge.plans import event_star, order_star, publish
@@ -110,7 +111,7 @@ def test_offsets_and_fractions(spark, wh):
     staged = event_star.stage(spark, _log(spark, rows), wh)
     got = sorted((r.date, r.time) for r in staged.collect())
     assert got == [("2023-12-31", "16:00:00"), ("2024-01-01", "09:30:00.250000")]
-    reasons = sorted((r.line_no, r.reason) for r in spark.read.parquet(wh.quarantine).collect())
+    reasons = sorted((r.line_no, r.reason) for r in read_quarantine(spark, wh.quarantine).collect())
     assert reasons == [(3, "unparseable"), (4, "missing")]
 
 

@@ -51,14 +51,16 @@ def fact_order_update_from_files(
     return order_star.load_orders(spark, log, wh).drop("receive_date")
 
 
-def order_star_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_star_backfill(spark: SparkSession, tables_dir: str, log_folder: str | None = None) -> DataFrame:
     """The order fact after all receive days, with the day whose load added each row.
 
+    The log is read from the daily CSV files of `log_folder`, or from the table without one.
     The days are loaded twice; the second load finds every order stored and adds nothing.
     """
     wh = _seeded(spark, tables_dir, "order_backfill")
-    order_star.load_orders(spark, order_log(spark, tables_dir), wh)
-    return order_star.load_orders(spark, order_log(spark, tables_dir), wh)
+    log = written(read_order_log_files(spark, log_folder), "order-log") if log_folder else order_log(spark, tables_dir)
+    order_star.load_orders(spark, log, wh)
+    return order_star.load_orders(spark, log, wh)
 
 
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,9 +21,11 @@ from starforge.model import (
     DIM_TIME,
     FACT_EVENT_COLUMNS,
 )
-from starforge.operators.checks import null_counts
+from starforge.operators.checks import CheckFailed, null_counts
 from starforge.operators.staging import stage_events
 from starforge.plans import daily_load, erasure, event_star, publish, restatement
+from starforge.sources.logs import read_event_log_files
+from starforge.sources.tables import written
 from starforge.jobs.common import activity_log, new_warehouse, stored_dimensions, table
 
 
@@ -59,11 +61,19 @@ def fact_event_day_restate(spark: SparkSession, tables_dir: str, published: str)
     return _fact(spark, published)
 
 
-def event_warehouse_daily_load(spark: SparkSession, tables_dir: str, published: str) -> DataFrame:
-    """Run the daily job for every receive day of the log, up to the published fact."""
+def event_warehouse_daily_load(
+    spark: SparkSession, tables_dir: str, published: str, log_folder: str | None = None
+) -> DataFrame:
+    """Run the daily job for every receive day, up to the published fact.
+
+    The log is read from the daily CSV files of `log_folder`, or from the table without one.
+    A batch that fails its checks raises and leaves the published fact unchanged.
+    """
     wh = new_warehouse(spark, "daily_load")
     event_star.seed_dimensions(spark, wh, stored_dimensions(spark, tables_dir))
-    daily_load.publish_receive_days(spark, activity_log(spark, tables_dir), wh, published)
+    log = written(read_event_log_files(spark, log_folder), "event-log") if log_folder else activity_log(spark, tables_dir)
+    if not daily_load.publish_receive_days(spark, log, wh, published):
+        raise CheckFailed("a receive day's fact batch failed its checks")
     return _fact(spark, published)
 
 

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.model import FACT_EVENT_COLUMNS, FACT_EVENT_KEY, FACT_EVENT_SCHEMA
+from starforge.operators.checks import CheckFailed, require_not_null, require_unique
 from starforge.operators.staging import with_receive_date
 from starforge.plans import event_star, publish
 from starforge.plans.warehouse import Warehouse
 
+log_messages = logging.getLogger(__name__)
+
 _INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -37,6 +42,12 @@ def publish_receive_days(spark: SparkSession, log: DataFrame, wh: Warehouse, fac
     files = wh.path("fact_event_csv")
     write_fact_csv(event_star.load_receive_days(spark, log, wh).where(F.col("receive_date").isin(days)), files)
     batches = read_fact_csv(spark, files).where(F.col("receive_date").isin(days))
+    try:  # each day's batch by itself, before later days replace its rows
+        require_not_null(batches, FACT_EVENT_COLUMNS)
+        require_unique(batches, [*FACT_EVENT_KEY, "receive_date"])
+    except CheckFailed as exc:
+        log_messages.warning("receive days not published: %s", exc)
+        return False
     ids = [c for c in FACT_EVENT_COLUMNS if c not in FACT_EVENT_KEY]
     last = batches.groupBy(*FACT_EVENT_KEY).agg(F.max_by(F.struct(*ids), "receive_date").alias("last"))
     batch = last.select(*FACT_EVENT_KEY, "last.*")

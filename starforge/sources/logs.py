@@ -62,12 +62,21 @@ def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
     return tuple(next(csv.reader([line]))) if line else ()
 
 
+def _parts(spark: SparkSession, path: str) -> list[str]:
+    """A CSV file itself, or the part files of a `.csv` folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    is_folder = folder.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()
+    return list_files(spark, path, ".csv") if is_folder else [path]
+
+
 def _headers(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, ...]]:
     with ThreadPoolExecutor(HEADER_THREADS) as pool:
         return dict(zip(paths, pool.map(lambda p: _header(spark, p), paths), strict=True))
 
 
-def read_csv_logs(spark: SparkSession, paths: list[str], line_breaks: bool = True) -> DataFrame:
+def read_csv_logs(
+    spark: SparkSession, paths: list[str], line_breaks: bool = True, known: set[str] | None = None
+) -> DataFrame:
     """Read CSV log files whose headers differ into one name-aligned table.
 
     Every field is text and an empty one NULL, so keys such as `007` or `NA` stay exactly as
@@ -75,9 +84,13 @@ def read_csv_logs(spark: SparkSession, paths: list[str], line_breaks: bool = Tru
     `log_file` is the name of the file, or of the `.csv` folder that holds it as a part, and
     `line_no` the 1-based data line; files that carry both columns keep their own. Large
     files are split over several tasks. Fields may hold line breaks if all quotes come in
-    pairs; set `line_breaks` to False for files that break this rule.
+    pairs; set `line_breaks` to False for files that break this rule. A file that has none
+    of the `known` columns, if given, is refused with an error.
     """
-    headers = _headers(spark, paths)
+    headers = _headers(spark, [part for path in paths for part in _parts(spark, path)])
+    strange = [path for path, header in headers.items() if known and header and not known & set(header)]
+    if strange:
+        raise ValueError(f"no known column in {', '.join(strange[:5])}")
     return _records(spark, headers) if line_breaks else _lines(spark, headers)
 
 
@@ -182,9 +195,7 @@ def _read_days(
     files = daily_files(spark, root, kind, days)
     if not files:
         return spark.createDataFrame([], schema)
-    raw = read_csv_logs(spark, files, line_breaks)
-    if not set(raw.columns) & {f.name for f in schema.fields} - {"log_file", "line_no"}:
-        raise ValueError(f"no {kind} file has a known column; the first one is {files[0]}")
+    raw = read_csv_logs(spark, files, line_breaks, known={f.name for f in schema.fields})
     return raw.select(
         *[
             (F.col(f.name).try_cast(f.dataType) if f.name in raw.columns else F.lit(None).cast(f.dataType)).alias(f.name)

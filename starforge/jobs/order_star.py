@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.model import DIM_CUSTOMER, DIM_PRODUCT
-from starforge.plans import baskets, order_star
+from starforge.plans import baskets, order_lines, order_star
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.logs import read_order_log_files
 from starforge.sources.tables import written
@@ -63,6 +63,12 @@ def order_star_backfill(spark: SparkSession, tables_dir: str, log_folder: str |
     return order_star.load_orders(spark, log, wh)
 
 
+def fact_order_line_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product of each order, with its latest correction; loading the log again changes nothing."""
+    wh = _seeded(spark, tables_dir, "order_lines")
+    return order_lines.load_order_lines(spark, order_log(spark, tables_dir), wh)
+
+
 def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of products that orders hold together, and how much more often than chance."""
     return baskets.products_bought_together(order_log(spark, tables_dir))

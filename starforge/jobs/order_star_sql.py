@@ -169,3 +169,24 @@ FROM pairs
 JOIN products pa ON pa.rank = a JOIN products pb ON pb.rank = b
 JOIN uses ua ON ua.rank = a JOIN uses ub ON ub.rank = b
 """
+
+FACT_ORDER_LINE_BUILD_SQL = ORDER_LINES_CTE + GROWN_ORDER_DIMENSIONS_CTE + """,
+named AS (
+    SELECT order_id, log_file, order_date, customer_name, region, product_name, category, amount, min(line_no) AS line_no
+    FROM lines WHERE order_id IS NOT NULL GROUP BY ALL
+),
+latest AS (
+    SELECT * FROM named
+    QUALIFY log_file = max(log_file) OVER (PARTITION BY order_id, product_name, category)
+),
+counted AS (
+    SELECT *, sum(amount) OVER same AS total, count(*) OVER same AS n,
+           row_number() OVER (PARTITION BY order_id, product_name, category ORDER BY line_no) AS k
+    FROM latest WINDOW same AS (PARTITION BY order_id, product_name, category)
+)
+SELECT f.order_id, p.product_id, c.customer_id, f.order_date, f.total AS amount, f.n AS lines
+FROM counted f
+LEFT JOIN dim_customer_lookup c ON f.customer_name IS NOT DISTINCT FROM c.customer_name AND f.region IS NOT DISTINCT FROM c.region
+LEFT JOIN dim_product_lookup p ON f.product_name IS NOT DISTINCT FROM p.product_name AND f.category IS NOT DISTINCT FROM p.category
+WHERE f.k = 1
+"""

@@ -41,6 +41,7 @@ CASES = [
     (order_star, order_star_sql, "dim_product_update"),
     (order_star, order_star_sql, "fact_order_update"),
     (order_star, order_star_sql, "order_star_backfill"),
+    (order_star, order_star_sql, "fact_order_line_build"),
     (order_star, order_star_sql, "products_bought_together"),
     (order_star, order_star_sql, "order_star_initial_load"),
     (order_star, order_star_sql, "order_star_validated_publish"),

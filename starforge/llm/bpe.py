@@ -34,9 +34,9 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # Pieces remembered between batches; beyond this the memory starts afresh.
-MAX_REMEMBERED = 100_000
+MAX_REMEMBERED = 200_000
 # Characters of text encoded together.
-SLICE = 1_000_000
+SLICE = 2_000_000
 
 
 def byte_symbols() -> list[str]:

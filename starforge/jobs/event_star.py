@@ -18,6 +18,7 @@ from starforge.model import (
     DIM_MEMBER,
     DIM_STUDY,
     DIM_TIME,
+    EVENT_DIMENSIONS,
     DimensionSpec,
 )
 from starforge.operators import staging
@@ -118,6 +119,19 @@ def event_star_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_star.load_receive_days(spark, activity_log(spark, tables_dir), wh)
 
 
+def event_star_parallel_loads(spark: SparkSession, tables_dir: str, logs: list[DataFrame]) -> DataFrame:
+    """Load several logs of different receive days at the same time, as a scheduler's catch-up runs do.
+
+    Returns every key of the five dimensions with its id, whether a load added it, and its facts.
+    """
+    wh = new_warehouse(spark, "parallel_loads")
+    before = stored_dimensions(spark, tables_dir)
+    event_star.seed_dimensions(spark, wh, before)
+    fact = event_star.load_side_by_side(spark, logs, wh)
+    after = {spec.name: wh.dimension(spark, spec) for spec in EVENT_DIMENSIONS}
+    return event_star.dimension_usage(fact, before, after)
+
+
 def event_star_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every receive day, stop once after the dimension writes, and load again.
 

@@ -7,6 +7,8 @@ change. fact_staging is the batch to publish.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,19 @@ from starforge.model import (
     DIM_PRODUCT,
     DIM_STUDY,
     DIM_TIME,
+    EVENT_DATE_COL,
     FACT_EVENT_COLUMNS,
 )
 from starforge.operators.checks import CheckFailed, null_counts
 from starforge.operators.staging import stage_events
 from starforge.plans import daily_load, erasure, event_star, publish, restatement
+from starforge.sources import day_table
 from starforge.sources.logs import read_event_log_files
 from starforge.sources.tables import written
 from starforge.jobs.common import activity_log, new_warehouse, stored_dimensions, table
 
+log = logging.getLogger(__name__)
+
 
 def _fact(spark: SparkSession, published: str) -> DataFrame:
     return publish.read_fact(spark, published).select(*FACT_EVENT_COLUMNS)
@@ -61,6 +67,14 @@ def fact_event_day_restate(spark: SparkSession, tables_dir: str, published: str)
     return _fact(spark, published)
 
 
+def event_fact_compaction(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the small files that frequent loads left in an event fact kept as a day table; return its rows."""
+    report = day_table.compact_days(spark, path, publish.STORED_FACT_SCHEMA, EVENT_DATE_COL)
+    days, before, after = report.agg(F.count("*"), F.sum("files_before"), F.sum("files_after")).first()
+    log.info("%s: %s files of %s days before, %s after", path, before, days, after)
+    return day_table.read_days(spark, path, publish.STORED_FACT_SCHEMA, EVENT_DATE_COL).select(*FACT_EVENT_COLUMNS)
+
+
 def event_warehouse_daily_load(
     spark: SparkSession, tables_dir: str, published: str, log_folder: str | None = None
 ) -> DataFrame:
@@ -71,8 +85,8 @@ def event_warehouse_daily_load(
     """
     wh = new_warehouse(spark, "daily_load")
     event_star.seed_dimensions(spark, wh, stored_dimensions(spark, tables_dir))
-    log = written(read_event_log_files(spark, log_folder), "event-log") if log_folder else activity_log(spark, tables_dir)
-    if not daily_load.publish_receive_days(spark, log, wh, published):
+    lines = written(read_event_log_files(spark, log_folder), "event-log") if log_folder else activity_log(spark, tables_dir)
+    if not daily_load.publish_receive_days(spark, lines, wh, published):
         raise CheckFailed("a receive day's fact batch failed its checks")
     return _fact(spark, published)
 

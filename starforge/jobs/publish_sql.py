@@ -173,3 +173,7 @@ SELECT log_file, line_no,
        dl_matching_type, dl_member_id, dl_study_id, event, timestamp, received_at
 FROM lines WHERE dl_member_id IS NULL OR dl_member_id NOT IN (SELECT dl_member_id FROM erased)
 """
+
+EVENT_FACT_COMPACTION_SQL = """
+SELECT member_id, event_type_id, date_id, time_id, study_id, event_timestamp, fact_event_id FROM event_fact
+"""

@@ -12,10 +12,17 @@ day by day. With `per_receive_day`, each receive day is its own fact batch:
 its events are numbered 1..n and its output partition is replaced, so running
 the same days again changes nothing and a run stopped between the dimension
 and fact writes can simply be repeated.
+
+Loads of different receive days may run at the same time, also from different
+sessions. They grow the dimensions in turn, so a key that is new to several of
+them gets one id, and no id is given twice.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +32,7 @@ from starforge.operators import staging
 from starforge.operators.dimensions import new_dimension_rows, new_rows_of_dimensions
 from starforge.operators.facts import build_event_fact
 from starforge.plans.warehouse import Warehouse
+from starforge.sources.locks import one_at_a_time
 from starforge.sources.tables import append, delete_own_folder, overwrite, table_exists
 
 
@@ -40,12 +48,12 @@ def stage(spark: SparkSession, log: DataFrame, wh: Warehouse, *, whole_days: boo
     """
     session.prepare(spark)
     lines = staging.parsed_lines(log)
+    days = [r[0] for r in staging.with_receive_date(log).select("receive_date").distinct().collect()]  # one row per day
     earlier = table_exists(spark, wh.staged_events)
     if earlier:
         work = wh.scratch("staged_batch")
         overwrite(lines, work)
         lines = spark.read.parquet(work)
-        days = [r[0] for r in lines.select("receive_date").distinct().collect()]  # one row per day
         table = spark.read.schema(lines.schema).parquet(wh.staged_events).where(staging.on_days(days))
         others = table.join(lines.select(*staging.LINE_KEY), list(staging.LINE_KEY), "left_anti")
         merged = wh.scratch("staged_days")
@@ -54,9 +62,8 @@ def stage(spark: SparkSession, log: DataFrame, wh: Warehouse, *, whole_days: boo
         delete_own_folder(spark, merged)
     else:
         staging.write_lines(lines, wh.staged_events)
-    stored = spark.read.schema(lines.schema).parquet(wh.staged_events)
-    if earlier:
-        stored = stored.where(staging.on_days(days))
+    # Another load may be staging its own days at the same time.
+    stored = spark.read.schema(lines.schema).parquet(wh.staged_events).where(staging.on_days(days))
     staging.write_quarantine(stored, wh.quarantine, days if earlier else [])
     if earlier and not whole_days:
         stored = lines
@@ -71,34 +78,38 @@ def grow_dimension(
     With `fresh` the dimension starts empty and is created by this run.
     """
     path = wh.path(spec.name)
-    stored = spark.createDataFrame([], spec.schema) if fresh else wh.dimension(spark, spec)
-    work = wh.scratch(f"{spec.name}_ids")
-    added = new_dimension_rows(staged, stored, spec, work_dir=work)
-    if fresh:
-        overwrite(added, path)
-    else:
-        append(added, path)
-    delete_own_folder(spark, work)
-    return spark.read.parquet(path).select(*spec.columns)
+    with one_at_a_time(spark, wh.dimension_lock) as check:
+        stored = spark.createDataFrame([], spec.schema) if fresh else wh.dimension(spark, spec)
+        work = wh.scratch(f"{spec.name}_ids")
+        added = new_dimension_rows(staged, stored, spec, work_dir=work)
+        check()
+        if fresh:
+            overwrite(added, path)
+        else:
+            append(added, path)
+        delete_own_folder(spark, work)
+        return spark.read.parquet(path).select(*spec.columns)
 
 
 def grow_dimensions(
     spark: SparkSession, staged: DataFrame, wh: Warehouse, *, fresh: bool = False
 ) -> dict[str, DataFrame]:
     """Grow all five dimensions from one pass over the batch; return them whole."""
-    stored = {
-        spec: (spark.createDataFrame([], spec.schema) if fresh else wh.dimension(spark, spec))
-        for spec in EVENT_DIMENSIONS
-    }
-    work = wh.scratch("dimension_ids")
-    added = new_rows_of_dimensions(staged, stored, work_dir=work)
-    for spec in EVENT_DIMENSIONS:
-        if fresh:
-            overwrite(added[spec.name], wh.path(spec.name))
-        else:
-            append(added[spec.name], wh.path(spec.name))
-    delete_own_folder(spark, work)
-    return {spec.name: spark.read.parquet(wh.path(spec.name)).select(*spec.columns) for spec in EVENT_DIMENSIONS}
+    with one_at_a_time(spark, wh.dimension_lock) as check:
+        stored = {
+            spec: (spark.createDataFrame([], spec.schema) if fresh else wh.dimension(spark, spec))
+            for spec in EVENT_DIMENSIONS
+        }
+        work = wh.scratch("dimension_ids")
+        added = new_rows_of_dimensions(staged, stored, work_dir=work)
+        check()
+        for spec in EVENT_DIMENSIONS:
+            if fresh:
+                overwrite(added[spec.name], wh.path(spec.name))
+            else:
+                append(added[spec.name], wh.path(spec.name))
+        delete_own_folder(spark, work)
+        return {spec.name: spark.read.parquet(wh.path(spec.name)).select(*spec.columns) for spec in EVENT_DIMENSIONS}
 
 
 def load_fact(
@@ -151,6 +162,39 @@ def load_receive_days(spark: SparkSession, log: DataFrame, wh: Warehouse) -> Dat
     return fact.select(*FACT_EVENT_COLUMNS, F.col("receive_date").cast("string"))
 
 
+def load_side_by_side(spark: SparkSession, logs: list[DataFrame], wh: Warehouse) -> DataFrame:
+    """Load several logs of different receive days at the same time; return the fact of all of them."""
+    with ThreadPoolExecutor(len(logs)) as pool:
+        for load in [pool.submit(load_receive_days, spark, log, wh) for log in logs]:
+            load.result()
+    return spark.read.parquet(wh.fact_event).select(*FACT_EVENT_COLUMNS)
+
+
+def dimension_usage(fact: DataFrame, before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Every key of the event dimensions with its id, whether `before` lacked it, and its number of facts."""
+    ids = F.explode(F.array(*[F.struct(F.lit(s.name).alias("d"), F.col(s.id_col).cast("bigint").alias("i")) for s in EVENT_DIMENSIONS]))
+    facts = fact.select(ids.alias("_p")).groupBy("_p.d", "_p.i").agg(F.count(F.lit(1)).alias("facts"))
+
+    def keys(dims: dict[str, DataFrame], stored: bool) -> DataFrame:
+        parts = [
+            dims[s.name].select(
+                F.lit(s.name).alias("d"), F.col(s.keys[0]).cast("string").alias("natural_key"), F.col(s.id_col).cast("bigint").alias("i")
+            )
+            for s in EVENT_DIMENSIONS
+        ]
+        return reduce(DataFrame.unionByName, parts).withColumn("stored", F.lit(stored))
+
+    every = keys(before, True).unionByName(keys(after, False))
+    grown = every.groupBy("d", "natural_key").agg(F.min("i").alias("i"), (~F.max("stored")).alias("is_new"))
+    return grown.join(facts, ["d", "i"], "left").select(
+        F.regexp_replace("d", "^dim_", "").alias("dimension"),
+        "natural_key",
+        F.col("i").alias("surrogate_id"),
+        "is_new",
+        F.coalesce("facts", F.lit(0)).cast("bigint").alias("facts"),
+    )
+
+
 def seed_dimensions(spark: SparkSession, wh: Warehouse, stored: dict[str, DataFrame]) -> None:
     """Write given dimension contents as the warehouse's stored dimensions."""
     for spec in EVENT_DIMENSIONS:

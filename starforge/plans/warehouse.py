@@ -15,8 +15,8 @@ from starforge.sources.tables import read_table_or_empty
 class Warehouse:
     """A warehouse: one Parquet table folder per table below `root`.
 
-    Jobs assume a single writer per table at a time; concurrent loads of the
-    same star could hand out the same surrogate id twice.
+    Event loads of different receive days may run at the same time, because they grow the
+    dimensions in turn. All other jobs assume a single writer per table.
     """
 
     root: str
@@ -44,6 +44,10 @@ class Warehouse:
     def fact_order(self) -> str:
         return self.path("fact_order")
 
+    @property
+    def dimension_lock(self) -> str:
+        return self.path("_locks/dimensions")
+
     def scratch(self, label: str) -> str:
         """A new, unique work folder name for one step of one run."""
         return self.path(f"_work/{label}-{uuid.uuid4().hex[:12]}")

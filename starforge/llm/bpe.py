@@ -37,6 +37,9 @@ SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u20
 MAX_REMEMBERED = 200_000
 # Characters of text encoded together.
 SLICE = 2_000_000
+# The same two figures where the token ids themselves are returned, as those take memory too.
+MAX_REMEMBERED_WITH_IDS = 100_000
+SLICE_WITH_IDS = 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -49,7 +52,8 @@ def byte_symbols() -> list[str]:
 class WordEncoder:
     """Encodes and decodes texts with one vocabulary file."""
 
-    def __init__(self, vocabulary_file: str) -> None:
+    def __init__(self, vocabulary_file: str, max_remembered: int = MAX_REMEMBERED) -> None:
+        self.max_remembered = max_remembered
         with open(vocabulary_file, encoding="utf-8") as f:
             spec = json.load(f)
         library = Tokenizer.from_file(vocabulary_file)
@@ -184,7 +188,7 @@ class WordEncoder:
         for text in texts:
             for pieces, _ in self._parts(text):
                 new.update(pieces)
-        if len(self.remembered) + len(new) > MAX_REMEMBERED:
+        if len(self.remembered) + len(new) > self.max_remembered:
             self.remembered.clear()
         self._learn(new.difference(self.remembered))
         known = self.remembered.__getitem__
@@ -196,9 +200,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(vocabulary_file: str) -> WordEncoder:
+def encoder(vocabulary_file: str, max_remembered: int = MAX_REMEMBERED) -> WordEncoder:
     """One encoder per Python worker, kept between batches and tasks."""
-    return WordEncoder(vocabulary_file)
+    return WordEncoder(vocabulary_file, max_remembered)
 
 
 def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
@@ -209,8 +213,9 @@ def encode_documents(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in sliced(batches, SLICE):
-            ids = [np.frombuffer(x, dtype="<u4").astype(np.int32) for x in encoder(vocabulary_file).encode(batch["text"].fillna("").tolist())]
+        for batch in sliced(batches, SLICE_WITH_IDS):
+            own = encoder(vocabulary_file, MAX_REMEMBERED_WITH_IDS)
+            ids = [np.frombuffer(x, dtype="<u4").astype(np.int32) for x in own.encode(batch["text"].fillna("").tolist())]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": list(map(len, ids)), "ids": ids})
 
     return docs.select("doc_id", "text").mapInPandas(run, _schema(docs, "n_tokens long, ids array<int>"))

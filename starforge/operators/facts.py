@@ -88,27 +88,14 @@ def first_line_per_order(log: DataFrame) -> DataFrame:
     return log.groupBy("order_id").agg(first).select("order_id", "_f.*")
 
 
-def new_order_rows(
-    log: DataFrame, stored_fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
-) -> DataFrame:
-    """Fact rows for orders of the log that the stored fact lacks: stored beats new.
+def order_fact_rows(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Fact rows of orders, each given by its first line.
 
-    receive_date, as YYYYMMDD, is the day whose log brought the order's first line.
+    receive_date, as YYYYMMDD, is the day whose log brought that line.
     """
-    firsts = first_line_per_order(log)
-    stored_ids = stored_fact.select(F.col("order_id").alias("_stored_id"))
-    fresh = firsts.join(stored_ids, firsts["order_id"].eqNullSafe(stored_ids["_stored_id"]), "left_anti")
-    rows = fresh
+    rows = orders
     for spec, dim in ((DIM_CUSTOMER, dim_customer), (DIM_PRODUCT, dim_product)):
         size = dim.count()
-        hot = hot_key_tuples(fresh, list(spec.keys)) if size > BROADCAST_DIM_ROWS else None
+        hot = hot_key_tuples(orders, list(spec.keys)) if size > BROADCAST_DIM_ROWS else None
         rows = lookup_id(rows, dim, spec, hot=hot, salt_from=["log_file", "line_no"], dim_rows=size)
     return rows.select(*FACT_ORDER_COLUMNS, F.regexp_replace(receive_day(F.col("log_file")), "-", "").alias("receive_date"))
-
-
-def cumulative_order_fact(
-    log: DataFrame, stored_fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
-) -> DataFrame:
-    """Stored order fact rows unchanged, plus the first line of each new order."""
-    added = new_order_rows(log, stored_fact, dim_customer, dim_product)
-    return stored_fact.select(*FACT_ORDER_COLUMNS).unionByName(added.select(*FACT_ORDER_COLUMNS))

@@ -3,7 +3,8 @@
 The order fact keeps one row per order_id. Stored rows always win over the
 log, and within the log the first line by (log_file, line_no) wins, so later
 lines and corrected amounts of an order are dropped. New fact rows are appended
-to the stored fact, which leaves every stored row untouched.
+to the stored fact, which leaves every stored row untouched. Which orders are
+stored is looked up in a set of their ids, so a load does not read the whole fact.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from starforge.model import (
 )
 from starforge.operators.checks import publish_if_valid
 from starforge.operators.dimensions import new_dimension_rows
-from starforge.operators.facts import new_order_rows
+from starforge.operators.facts import first_line_per_order, order_fact_rows
 from starforge.plans.warehouse import Warehouse
-from starforge.sources.tables import append, delete_own_folder, overwrite, read_table_or_empty
+from starforge.sources.id_sets import stored_ids, without_ids
+from starforge.sources.tables import append, delete_own_folder, overwrite
 
 
 def grow_order_dimension(
@@ -53,12 +55,10 @@ def load_orders(spark: SparkSession, log: DataFrame, wh: Warehouse, *, fresh: bo
     """
     session.prepare(spark)
     dims = {spec.name: grow_order_dimension(spark, log, wh, spec, fresh=fresh) for spec in ORDER_DIMENSIONS}
-    stored = (
-        spark.createDataFrame([], FACT_ORDER_SCHEMA)
-        if fresh
-        else read_table_or_empty(spark, wh.fact_order, FACT_ORDER_SCHEMA)
-    )
-    added = new_order_rows(log, stored, dims[DIM_CUSTOMER.name], dims[DIM_PRODUCT.name])
+    orders = first_line_per_order(log)
+    if not fresh:
+        orders = without_ids(orders, "order_id", stored_ids(spark, wh.fact_order, "order_id", wh.fact_order_ids))
+    added = order_fact_rows(orders, dims[DIM_CUSTOMER.name], dims[DIM_PRODUCT.name])
     if fresh:
         overwrite(added, wh.fact_order)
     else:

@@ -44,6 +44,10 @@ class Warehouse:
     def fact_order(self) -> str:
         return self.path("fact_order")
 
+    @property
+    def fact_order_ids(self) -> str:
+        return self.path("fact_order_ids")
+
     @property
     def dimension_lock(self) -> str:
         return self.path("_locks/dimensions")

@@ -101,7 +101,7 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event contents delivered on more than one distinct line."""
-    return audits.duplicate_event_report(distinct_lines(activity_log(spark, tables_dir)))
+    return audits.duplicate_event_report(activity_log(spark, tables_dir))
 
 
 def unresolved_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

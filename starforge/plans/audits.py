@@ -33,20 +33,24 @@ def late_event_report(staged: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_event_report(lines: DataFrame) -> DataFrame:
+def duplicate_event_report(log: DataFrame) -> DataFrame:
     """Event contents delivered on two or more distinct lines, with the first line.
 
-    Grouping on the nine raw fields treats NULL as equal to NULL.
+    Contents are equal if all nine raw fields are, NULL equal to NULL. They are compared by
+    digest, so the free text of the log stays out of the shuffles.
     """
-    grouped = lines.groupBy(*RAW_EVENT_FIELDS).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("log_file", "line_no")).alias("_first")
-    )
+    fields = [F.coalesce(F.concat(F.length(c), F.lit(":"), F.col(c)), F.lit("-")) for c in RAW_EVENT_FIELDS]
+    content = F.unhex(F.sha2(F.concat(*fields), 256)).alias("_content")
+    # Lines that landed twice are identical.
+    lines = log.select("log_file", "line_no", "dl_member_id", "event", "timestamp", content).distinct()
+    first = F.min(F.struct("log_file", "line_no", "dl_member_id", "event", "timestamp")).alias("_first")
+    grouped = lines.groupBy("_content").agg(F.count(F.lit(1)).alias("copies"), first)
     return grouped.where(F.col("copies") >= 2).select(
         F.col("_first.log_file").alias("first_log_file"),
         F.col("_first.line_no").alias("first_line_no"),
-        "dl_member_id",
-        "event",
-        "timestamp",
+        "_first.dl_member_id",
+        "_first.event",
+        "_first.timestamp",
         "copies",
     )
 

@@ -3,42 +3,82 @@
 A line break ends a record only outside quotes, which is the case exactly if the number of
 quote characters before it is even. So files are read as plain lines, in splits of any size.
 The quotes of each split are counted first; running sums over the splits then tell whether a
-split begins inside quotes and how many records begin before it. Lines that belong to one
-record are put together again, and each record is parsed on its own.
+split begins inside quotes and how many records begin before it. Each task counts along the
+lines that it reads, so only the lines of records with line breaks are shuffled, to be put
+together again. Each record is parsed on its own.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starforge.operators.joins import join_checked
 from starforge.sources.tables import written
 
 _SPLIT = ["_path", "_split"]
-
-
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line with its file, its split, its place in the split and the quotes before it there."""
+# Records of one file of which those with line breaks are put together in one task.
+RECORD_BLOCK = 1_000_000
+
+
+def _running(values: np.ndarray, begins: np.ndarray, carried: int) -> np.ndarray:
+    """Running sums that start again wherever `begins` is true; `carried` belongs to the rows before the first start."""
+    total = np.cumsum(values)
+    before = np.where(begins, total - values, -carried)
+    last = np.maximum.accumulate(np.where(begins, np.arange(len(values)), -1))
+    return total - np.where(last < 0, -carried, before[last])
+
+
+def _with_running_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A task reads its splits one after the other and each from its first line to its last.
+    split, quotes_seen, even_seen, odd_seen = None, 0, 0, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        paths = batch["_path"].dictionary_encode()
+        path, start = paths.indices.to_numpy(), batch["_split"].to_numpy()
+        begins = np.append(True, (path[1:] != path[:-1]) | (start[1:] != start[:-1]))
+        begins[0] = split != (paths[0].as_py(), start[0])
+        quotes, filled = batch["_quotes"].to_numpy(), ~batch["_blank"].to_numpy(zero_copy_only=False)
+        seen = _running(quotes, begins, quotes_seen)
+        outside = (seen - quotes) % 2 == 0
+        even = _running((filled & outside).astype("int64"), begins, even_seen)
+        odd = _running((filled & ~outside).astype("int64"), begins, odd_seen)
+        split, quotes_seen, even_seen, odd_seen = (paths[-1].as_py(), start[-1]), seen[-1], even[-1], odd[-1]
+        counts = [pa.array(c) for c in (seen - quotes, even, odd)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, *counts], [*batch.schema.names, "_before", "_even", "_odd"])
+
+
+def _lines(spark: SparkSession, paths: list[str], *columns: Column) -> DataFrame:
+    """Every line with its file, its split and its place there, and `columns` of its text `value`.
+
+    `_before` has the quotes before the line in its split. `_even` and `_odd` count the lines up to
+    this one, blank ones aside, that have an even or odd number of quotes before them.
+    """
     text = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_at"),
-        F.col("value").alias("_line"),
         (F.length("value") - F.length(F.translate("value", '"', ""))).cast("long").alias("_quotes"),
         F.col("value").isin("", "\r").alias("_blank"),
+        *columns,
     )
-    before = Window.partitionBy(*_SPLIT).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
-    return text.withColumn("_before", F.coalesce(F.sum("_quotes").over(before), F.lit(0)))
+    counts = [T.StructField(c, T.LongType()) for c in ("_before", "_even", "_odd")]
+    return text.mapInArrow(_with_running_counts, T.StructType([*text.schema.fields, *counts]))
 
 
 def _split_offsets(lines: DataFrame) -> DataFrame:
     """Per split: whether it begins inside quotes, and the records before it in its file and in earlier parts of its log."""
-    even = F.col("_before") % 2 == 0
     splits = lines.groupBy(*_SPLIT).agg(
         F.sum("_quotes").alias("quotes"),
-        F.count_if(even & ~F.col("_blank")).alias("even"),
-        F.count_if(~even & ~F.col("_blank")).alias("odd"),
+        F.max("_even").alias("even"),
+        F.max("_odd").alias("odd"),
+        F.max(F.col("_quotes") % 2 == 1).alias("_broken"),
     )
     in_file = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     in_log = Window.partitionBy("_log").orderBy("_path", "_split").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,6 +91,7 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
         F.col("_path").alias("_path_of"),
         F.col("_split").alias("_split_of"),
         "_inside",
+        "_broken",
         before("begun", in_file).alias("_begun"),
         (before("data", in_log) - before("data", in_file)).alias("_earlier"),
     )
@@ -71,20 +112,21 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     offsets = written(_split_offsets(_lines(spark, paths)), "csv-splits")
     same = lambda a, b: (a["_path"] == b["_path_of"]) & (a["_split"] == b["_split_of"])
     outside = (F.col("_before") + F.col("_inside")) % 2 == 0
-    placed = join_checked(_lines(spark, paths), offsets, same).where(~(outside & F.col("_blank")))
-    so_far = Window.partitionBy(*_SPLIT).orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    record = F.col("_begun") + F.sum(outside.cast("long")).over(so_far) - 1
+    placed = join_checked(_lines(spark, paths, F.col("value").alias("_line")), offsets, same).where(~(outside & F.col("_blank")))
+    record = F.col("_begun") + F.when(F.col("_inside") == 0, F.col("_even")).otherwise(F.col("_odd")) - 1
     whole = outside & (F.col("_quotes") % 2 == 0)
     lines = placed.select(
         F.col("_path").alias("path"), record.alias("record"), F.col("_earlier").alias("earlier"), "_split", "_at", "_line", whole.alias("_whole")
     )
-    # Only records with line breaks have to meet their other lines.
-    parts = lines.where("not _whole").groupBy("path", "record").agg(
-        F.min_by("earlier", "_split").alias("earlier"), F.sort_array(F.collect_list(F.struct("_split", "_at", "_line"))).alias("l")
-    )
-    texts = lines.where("_whole").select("path", "record", "earlier", F.col("_line").alias("text")).unionByName(
-        parts.select("path", "record", "earlier", F.array_join("l._line", "\n").alias("text"))
-    )
+    texts = lines.where("_whole").select("path", "record", "earlier", F.col("_line").alias("text"))
+    if not offsets.where("_broken").isEmpty():
+        # Only records with line breaks have to meet their other lines. They move in blocks,
+        # so that a task has records of few files, as those that read the files do.
+        block = F.floor(F.col("record") / RECORD_BLOCK).alias("_block")
+        parts = lines.where("not _whole").select("*", block).repartition("path", "_block").groupBy("path", "_block", "record").agg(
+            F.min_by("earlier", "_split").alias("earlier"), F.sort_array(F.collect_list(F.struct("_split", "_at", "_line"))).alias("l")
+        )
+        texts = texts.unionByName(parts.select("path", "record", "earlier", F.array_join("l._line", "\n").alias("text")))
     # Files with CRLF line ends keep the CR of a record's last line.
     return texts.withColumn("text", F.regexp_replace("text", "\r$", ""))
 

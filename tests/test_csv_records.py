@@ -65,3 +65,21 @@ def test_files_without_a_known_column_are_refused(spark, tmp_path):
     _write(tmp_path / "event_log_20240401.csv", ["x", "y"], [["1", "2"]])
     with pytest.raises(ValueError, match="known column"):
         read_event_log_files(spark, str(tmp_path))
+
+
+def test_counts_run_on_over_batches_and_whole_lines_stay_where_they_are_read(spark, tmp_path):
+    """Records are numbered without moving the lines of a file to other tasks."""
+    _write(tmp_path / "log.csv", ["event"], [[f"e{i}"] for i in range(50)])
+    _write(tmp_path / "broken.csv", ["event"], [[f"e\n{i}"] for i in range(50)])
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        whole = read_csv_logs(spark, [str(tmp_path / "log.csv")])
+        assert sorted((r.line_no, r.event) for r in whole.collect()) == [(i + 1, f"e{i}") for i in range(50)]
+        both = read_csv_logs(spark, [str(tmp_path / "log.csv"), str(tmp_path / "broken.csv")])
+        assert sorted((r.line_no, r.event) for r in both.where("log_file = 'broken.csv'").collect()) == [
+            (i + 1, f"e\n{i}") for i in range(50)
+        ]
+        assert both.count() == 100
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "Exchange hashpartitioning" not in whole._jdf.queryExecution().executedPlan().toString()

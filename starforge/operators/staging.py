@@ -7,7 +7,7 @@ Lines with a missing or unparseable event time are quarantined instead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import timestamps as ts
@@ -69,10 +69,11 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).where("line_no is not null").drop("receive_date")
 
 
-def on_days(days: list[str | None]) -> Column:
-    """Whether receive_date is one of `days`, where None stands for files without a day in their name."""
-    dated = F.col("receive_date").isin([d for d in days if d is not None])
-    return dated | F.col("receive_date").isNull() if None in days else dated
+def on_days(days: list[str | None], day: Column | None = None) -> Column:
+    """Whether receive_date, or `day`, is one of `days`, where None stands for files without a day in their name."""
+    day = F.col("receive_date") if day is None else day
+    dated = day.isin([d for d in days if d is not None])
+    return dated | day.isNull() if None in days else dated
 
 
 def with_receive_date(df: DataFrame) -> DataFrame:
@@ -86,16 +87,40 @@ def parsed_lines(log: DataFrame) -> DataFrame:
     return lines.withColumn("valid", F.col("event_timestamp").isNotNull())
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write parsed lines partitioned by receive day, replacing the days written as a whole."""
-    (
-        # After the de-duplication shuffle every task holds every day; a
-        # rebalance on the day lets adaptive execution cut day-aligned,
-        # evenly sized partitions, so each day gets a few large files instead
-        # of one small file per task.
-        lines.hint("rebalance", "receive_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("receive_date")
-        .parquet(path)
-    )
+def write_lines(log: DataFrame, path: str, stored: DataFrame | None = None) -> None:
+    """Write the distinct lines of `log`, parsed, by receive day, replacing the days written as a whole.
+
+    Parsed lines in `stored` stay beside them, unless `log` brings the same line again.
+    """
+    key = ["receive_date", *LINE_KEY]
+    rows = with_receive_date(log).withColumn("_age", F.lit(0))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*log.columns, "receive_date", F.lit(1).alias("_age")))
+    # Ranges of lines bring copies together and are aligned with the days, so one shuffle
+    # serves both and each day gets a few large files.
+    copies = Window.partitionBy(*key).orderBy("_age")
+    ranged = rows.repartitionByRange(*key).sortWithinPartitions(*key, "_age")
+    kept = ranged.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy", "_age")
+    parsed = with_event_time(kept).withColumn("valid", F.col("event_timestamp").isNotNull())
+    write_days(parsed, path)
+
+
+def write_days(lines: DataFrame, path: str) -> None:
+    """Replace whole receive days by rows that are arranged by day already."""
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("receive_date").parquet(path)
+
+
+def compared_days(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """(receive_date, changed, others): whether `log` brings a day lines that `stored` lacks or has otherwise,
+    and whether `stored` has further lines of that day.
+
+    Only keys and digests of the lines are shuffled.
+    """
+    # A digest passes over NULLs, so it is told where they are.
+    digest = F.xxhash64(*log.columns, *[F.isnull(c) for c in log.columns])
+    sent = log.select(*LINE_KEY, digest.alias("_sent"))
+    held = stored.select(*LINE_KEY, digest.alias("_held"))
+    lines = sent.unionByName(held, allowMissingColumns=True).groupBy(*LINE_KEY)
+    both = with_receive_date(lines.agg(F.max("_sent").alias("_sent"), F.max("_held").alias("_held")))
+    news = F.col("_sent").isNotNull() & ~F.col("_sent").eqNullSafe(F.col("_held"))
+    return both.groupBy("receive_date").agg(F.max(news).alias("changed"), F.max(F.isnull("_sent")).alias("others"))

@@ -27,9 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge import session
+from starforge.functions import timestamps as ts
 from starforge.model import EVENT_DIMENSIONS, FACT_EVENT_COLUMNS, DimensionSpec
 from starforge.operators import staging
-from starforge.operators.dimensions import new_dimension_rows, new_rows_of_dimensions
+from starforge.operators.dimensions import new_dimension_rows, new_rows_of_dimensions, null_safe_match
 from starforge.operators.facts import build_event_fact
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.locks import one_at_a_time
@@ -41,32 +42,35 @@ def stage(spark: SparkSession, log: DataFrame, wh: Warehouse, *, whole_days: boo
 
     The staged log is partitioned by receive day. Lines join those that their day already
     holds, for instance from another collector; a line sent again replaces its earlier
-    version. Only the receive days of `log` are rewritten. The result has the lines of this
+    version. Only receive days that gain or change lines are rewritten. The result has the lines of this
     batch, or with `whole_days` all lines of its receive days. Lines with a missing or
     unparseable event time go to the quarantine table. Lines of files without a day in their
     name form a day of their own.
     """
     session.prepare(spark)
-    lines = staging.parsed_lines(log)
+    schema = staging.parsed_lines(log).schema
     days = [r[0] for r in staging.with_receive_date(log).select("receive_date").distinct().collect()]  # one row per day
     earlier = table_exists(spark, wh.staged_events)
+    others = False
     if earlier:
-        work = wh.scratch("staged_batch")
-        overwrite(lines, work)
-        lines = spark.read.parquet(work)
-        table = spark.read.schema(lines.schema).parquet(wh.staged_events).where(staging.on_days(days))
-        others = table.join(lines.select(*staging.LINE_KEY), list(staging.LINE_KEY), "left_anti")
-        merged = wh.scratch("staged_days")
-        overwrite(lines.unionByName(others), merged)
-        staging.write_lines(spark.read.parquet(merged), wh.staged_events)
-        delete_own_folder(spark, merged)
+        table = spark.read.schema(schema).parquet(wh.staged_events)
+        found = staging.compared_days(log, table.where(staging.on_days(days))).collect()  # one row per day
+        others = any(r.others for r in found)
+        changed = [r.receive_date for r in found if r.changed]
+        if changed:
+            merged = wh.scratch("staged_days")
+            news = log.where(staging.on_days(changed, ts.receive_day(F.col("log_file"))))
+            staging.write_lines(news, merged, table.where(staging.on_days(changed)))
+            staging.write_days(spark.read.schema(schema).parquet(merged), wh.staged_events)
+            delete_own_folder(spark, merged)
     else:
-        staging.write_lines(lines, wh.staged_events)
+        staging.write_lines(log, wh.staged_events)
     # Another load may be staging its own days at the same time.
-    stored = spark.read.schema(lines.schema).parquet(wh.staged_events).where(staging.on_days(days))
+    stored = spark.read.schema(schema).parquet(wh.staged_events).where(staging.on_days(days))
     staging.write_quarantine(stored, wh.quarantine, days if earlier else [])
-    if earlier and not whole_days:
-        stored = lines
+    if others and not whole_days:
+        sent = log.select(*[F.col(c).alias(f"_sent_{c}") for c in staging.LINE_KEY])
+        stored = stored.join(sent, null_safe_match(stored, sent, [(c, f"_sent_{c}") for c in staging.LINE_KEY]), "left_semi")
     return stored.where("valid").drop("valid")
 
 

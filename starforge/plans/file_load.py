@@ -45,8 +45,8 @@ def load_event_files(spark: SparkSession, files: Mapping[str, str], path: str) -
     parsed = with_event_time(records).withColumn("valid", F.col("event_timestamp").isNotNull())
     # A row without a record for each date makes the write replace dates whose new file is empty.
     marks = dates.select("load_date")
-    rows = parsed.unionByName(marks, allowMissingColumns=True).hint("rebalance", "load_date")
-    overwrite(rows, path, partition_by=("load_date",))
+    # The tasks that read the files have few dates each, so nothing is shuffled for the write.
+    overwrite(parsed.unionByName(marks, allowMissingColumns=True), path, partition_by=("load_date",))
 
 
 def _records(spark: SparkSession, path: str) -> DataFrame:

@@ -26,6 +26,7 @@ from starforge.operators.facts import EVENT_ORDER
 from starforge.operators.time_order import number_by_time
 from starforge.plans import event_star
 from starforge.sources.logs import read_event_log_files
+from starforge.sources.tables import written
 from starforge.jobs.common import activity_log, new_warehouse, stored_dimensions
 
 STAGED_COLUMNS = (
@@ -57,7 +58,9 @@ def stage_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_event_log_files(spark: SparkSession, folder: str, days: Iterable[str] | None = None) -> DataFrame:
     """Stage the daily CSV logs of a folder, for all receive days or those given (YYYYMMDD)."""
     wh = new_warehouse(spark, "stage")
-    return event_star.stage(spark, read_event_log_files(spark, folder, days), wh).select(*STAGED_COLUMNS)
+    # Staging reads its lines several times, so the files are parsed once before.
+    lines = written(read_event_log_files(spark, folder, days), "event-log")
+    return event_star.stage(spark, lines, wh).select(*STAGED_COLUMNS)
 
 
 def invalid_timestamp_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

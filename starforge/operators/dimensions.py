@@ -27,11 +27,14 @@ def null_safe_match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, st
 def first_seen_keys(batch: DataFrame, keys: tuple[str, ...], order_cols=ARRIVAL_ORDER) -> DataFrame:
     """Distinct key tuples of a batch with the position of their first row.
 
-    A min over (log_file, line_no) aggregates map-side first, so a key carried
-    by a large share of rows is reduced before the shuffle.
+    The first row of each key is found per value of the leading order columns, then overall.
+    The last order column is a number, so the first step counts in a hash table and a key
+    carried by a large share of rows is reduced before anything is sorted or shuffled.
     """
+    *leading, last = order_cols
+    per_file = batch.groupBy(*keys, *leading).agg(F.min(last).alias(last))
     first = F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_first")
-    return batch.groupBy(*keys).agg(first).select(
+    return per_file.groupBy(*keys).agg(first).select(
         *keys, *[F.col(f"_first.{c}").alias(f"_first_{i}") for i, c in enumerate(order_cols)]
     )
 
@@ -92,7 +95,7 @@ def numbered_new_keys(
         F.array(*[F.struct(F.lit(s.name).alias("d"), F.col(s.keys[0]).cast("string").alias("k")) for s in specs])
     )
     stacked = batch.select(*ARRIVAL_ORDER, pairs.alias("_p")).select(*ARRIVAL_ORDER, "_p.d", "_p.k")
-    seen = stacked.groupBy("d", "k").agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("_first")).select("d", "k", "_first.*")
+    seen = first_seen_keys(stacked, ("d", "k")).toDF("d", "k", *ARRIVAL_ORDER)
     stored = reduce(
         lambda a, b: a.unionByName(b),
         [dims[s].select(F.lit(s.name).alias("_sd"), F.col(s.keys[0]).cast("string").alias("_sk")) for s in specs],

@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from starforge import session
+from starforge.operators.dimensions import first_seen_keys
 from starforge.operators.numbering import number_rows
 from starforge.operators.sessions import sessions
 
@@ -134,3 +135,12 @@ def test_salted_composite_lookup_equals_broadcast_lookup(spark, monkeypatch):
     got = sorted(tuple(r) for r in salted.select("line_no", "customer_id").collect())
     assert got == expected
     assert dict(expected)[3000] is None and dict(expected)[1000] == 2
+
+
+def test_first_rows_of_keys_are_found_in_a_hash_table(spark):
+    """Keys are reduced before any sort, whose memory would grow with the rows of a task."""
+    rows = [("f2", 1, "x"), ("f1", 9, "x"), ("f1", 3, "x"), ("f2", 5, None), ("f2", 4, None)]
+    seen = first_seen_keys(spark.createDataFrame(rows, "log_file string, line_no long, k string"), ("k",))
+    assert {tuple(r) for r in seen.collect()} == {("x", "f1", 3), (None, "f2", 4)}
+    plan = seen._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert "HashAggregate" in [line for line in plan if "Aggregate" in line][-1]

@@ -11,8 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import timestamps as ts
+from starforge.operators.joins import join_checked
+from starforge.sources.tables import written
 
 LINE_KEY = ("log_file", "line_no")
+# Lines that move together when copies are removed; a task sorts and writes a few such blocks.
+LINE_BLOCK = 100_000
+BLOCKS_PER_TASK = 3
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:
@@ -81,27 +86,50 @@ def with_receive_date(df: DataFrame) -> DataFrame:
     return df.withColumn("receive_date", ts.receive_day(F.col("log_file")))
 
 
+def receive_days(log: DataFrame) -> list[str | None]:
+    """The receive days of some log lines; None stands for files without a day in their name."""
+    # Names are read from the distinct files, which are few, and not from every line.
+    files = log.select("log_file").distinct()
+    return [r[0] for r in with_receive_date(files).select("receive_date").distinct().collect()]
+
+
 def parsed_lines(log: DataFrame) -> DataFrame:
     """Distinct lines with their event time, their receive day and whether the time is valid."""
     lines = with_receive_date(with_event_time(distinct_lines(log)))
     return lines.withColumn("valid", F.col("event_timestamp").isNotNull())
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """Of the copies of each line the one with the lowest `_age`, with its receive_date, arranged by day.
+
+    Counting the lines of each file tells how to divide them into blocks of neighbouring lines.
+    So copies meet in one shuffle, and a task has a few blocks however many lines there are.
+    """
+    earlier = Window.orderBy("receive_date", "log_file").rowsBetween(Window.unboundedPreceding, -1)
+    counts = with_receive_date(rows.groupBy("log_file").agg(F.count("*").alias("_lines")))
+    files = written(
+        counts.select(F.col("log_file").alias("_file"), "receive_date", "_lines", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before")),
+        "log-files",
+    )
+    total = files.agg(F.sum("_lines")).first()[0] or 0
+    tasks = max(total // (LINE_BLOCK * BLOCKS_PER_TASK) + 1, min(rows.sparkSession.sparkContext.defaultParallelism, total // 10_000 + 1))
+    size = min(LINE_BLOCK, total // (tasks * BLOCKS_PER_TASK) + 1)
+    placed = join_checked(rows.drop("receive_date"), files, lambda a, b: a["log_file"].eqNullSafe(b["_file"]))
+    place = F.col("_before") + F.coalesce(F.pmod("line_no", "_lines"), F.lit(0))
+    spread = placed.withColumn("_block", F.floor(place / size)).repartition(tasks, "_block")
+    copies = Window.partitionBy("receive_date", "_block", "line_no", "log_file").orderBy("_age")
+    return spread.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy", "_file", "_lines", "_before", "_block")
+
+
 def write_lines(log: DataFrame, path: str, stored: DataFrame | None = None) -> None:
     """Write the distinct lines of `log`, parsed, by receive day, replacing the days written as a whole.
 
     Parsed lines in `stored` stay beside them, unless `log` brings the same line again.
     """
-    key = ["receive_date", *LINE_KEY]
-    rows = with_receive_date(log).withColumn("_age", F.lit(0))
+    rows = log.withColumn("_age", F.lit(0))
     if stored is not None:
-        rows = rows.unionByName(stored.select(*log.columns, "receive_date", F.lit(1).alias("_age")))
-    # Ranges of lines bring copies together and are aligned with the days, so one shuffle
-    # serves both and each day gets a few large files.
-    copies = Window.partitionBy(*key).orderBy("_age")
-    ranged = rows.repartitionByRange(*key).sortWithinPartitions(*key, "_age")
-    kept = ranged.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy", "_age")
-    parsed = with_event_time(kept).withColumn("valid", F.col("event_timestamp").isNotNull())
+        rows = rows.unionByName(stored.select(*log.columns, F.lit(1).alias("_age")))
+    parsed = with_event_time(first_copies(rows).drop("_age")).withColumn("valid", F.col("event_timestamp").isNotNull())
     write_days(parsed, path)
 
 
@@ -111,8 +139,8 @@ def write_days(lines: DataFrame, path: str) -> None:
 
 
 def compared_days(log: DataFrame, stored: DataFrame) -> DataFrame:
-    """(receive_date, changed, others): whether `log` brings a day lines that `stored` lacks or has otherwise,
-    and whether `stored` has further lines of that day.
+    """(receive_date, changed, others, again): whether `log` brings a day lines that `stored` lacks or has
+    otherwise, whether `stored` has further lines of that day, and whether it has some that `log` sends again.
 
     Only keys and digests of the lines are shuffled.
     """
@@ -123,4 +151,7 @@ def compared_days(log: DataFrame, stored: DataFrame) -> DataFrame:
     lines = sent.unionByName(held, allowMissingColumns=True).groupBy(*LINE_KEY)
     both = with_receive_date(lines.agg(F.max("_sent").alias("_sent"), F.max("_held").alias("_held")))
     news = F.col("_sent").isNotNull() & ~F.col("_sent").eqNullSafe(F.col("_held"))
-    return both.groupBy("receive_date").agg(F.max(news).alias("changed"), F.max(F.isnull("_sent")).alias("others"))
+    again = F.col("_sent").isNotNull() & F.col("_held").isNotNull()
+    return both.groupBy("receive_date").agg(
+        F.max(news).alias("changed"), F.max(F.isnull("_sent")).alias("others"), F.max(again).alias("again")
+    )

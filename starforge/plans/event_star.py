@@ -34,7 +34,7 @@ from starforge.operators.dimensions import new_dimension_rows, new_rows_of_dimen
 from starforge.operators.facts import build_event_fact
 from starforge.plans.warehouse import Warehouse
 from starforge.sources.locks import one_at_a_time
-from starforge.sources.tables import append, delete_own_folder, overwrite, table_exists
+from starforge.sources.tables import add_files, append, delete_own_folder, overwrite, table_exists
 
 
 def stage(spark: SparkSession, log: DataFrame, wh: Warehouse, *, whole_days: bool = False) -> DataFrame:
@@ -42,27 +42,31 @@ def stage(spark: SparkSession, log: DataFrame, wh: Warehouse, *, whole_days: boo
 
     The staged log is partitioned by receive day. Lines join those that their day already
     holds, for instance from another collector; a line sent again replaces its earlier
-    version. Only receive days that gain or change lines are rewritten. The result has the lines of this
-    batch, or with `whole_days` all lines of its receive days. Lines with a missing or
+    version. Only receive days that get some of their lines again, with news, are rewritten; days
+    that only gain lines get further files. The result has the lines of this batch, or with `whole_days` all lines of its receive days. Lines with a missing or
     unparseable event time go to the quarantine table. Lines of files without a day in their
     name form a day of their own.
     """
     session.prepare(spark)
     schema = staging.parsed_lines(log).schema
-    days = [r[0] for r in staging.with_receive_date(log).select("receive_date").distinct().collect()]  # one row per day
+    days = staging.receive_days(log)
     earlier = table_exists(spark, wh.staged_events)
     others = False
     if earlier:
         table = spark.read.schema(schema).parquet(wh.staged_events)
         found = staging.compared_days(log, table.where(staging.on_days(days))).collect()  # one row per day
         others = any(r.others for r in found)
-        changed = [r.receive_date for r in found if r.changed]
-        if changed:
-            merged = wh.scratch("staged_days")
-            news = log.where(staging.on_days(changed, ts.receive_day(F.col("log_file"))))
-            staging.write_lines(news, merged, table.where(staging.on_days(changed)))
-            staging.write_days(spark.read.schema(schema).parquet(merged), wh.staged_events)
-            delete_own_folder(spark, merged)
+        gained = [r.receive_date for r in found if r.changed and not r.again]
+        changed = [r.receive_date for r in found if r.changed and r.again]
+        for some, stored in ((gained, None), (changed, table.where(staging.on_days(changed)))):
+            if some:
+                side = wh.scratch("staged_days")
+                staging.write_lines(log.where(staging.on_days(some, ts.receive_day(F.col("log_file")))), side, stored)
+                if stored is None:
+                    add_files(spark, side, wh.staged_events)
+                else:
+                    staging.write_days(spark.read.schema(schema).parquet(side), wh.staged_events)
+                delete_own_folder(spark, side)
     else:
         staging.write_lines(log, wh.staged_events)
     # Another load may be staging its own days at the same time.

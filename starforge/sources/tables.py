@@ -43,6 +43,21 @@ def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> N
     writer.parquet(path)
 
 
+def add_files(spark: SparkSession, source: str, path: str) -> None:
+    """Move the files of a partitioned table that this run wrote aside into the same partitions of the table at `path`.
+
+    Unlike an append it can run beside other writes to the table.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(source).getFileSystem(spark._jsc.hadoopConfiguration())
+    for status in fs.globStatus(hadoop_path(f"{source}/*=*/*.parquet")) or []:
+        file = status.getPath()
+        folder = hadoop_path(hadoop_path(path), file.getParent().getName())
+        fs.mkdirs(folder)
+        if not fs.rename(file, hadoop_path(folder, file.getName())):
+            raise OSError(f"cannot move {file} to {folder}")
+
+
 def delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder that this run created itself."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -43,3 +43,12 @@ def test_only_days_with_news_are_rewritten(spark, tmp_path):
     assert _lines(event_star.stage(spark, news, wh)) == sent
     assert _lines(event_star.stage(spark, news, wh, whole_days=True)) == sorted([*sent, ("0401", 2, "b", None)])
     assert _files(wh, 1) != before[1] and _files(wh, 2) == before[2]
+
+
+def test_days_that_only_gain_lines_keep_their_files(spark, tmp_path):
+    wh = Warehouse(str(tmp_path))
+    event_star.stage(spark, _log(spark, [(1, 1, {"event": "a"}), (2, 1, {"event": "b"})]), wh)
+    before = {day: _files(wh, day) for day in (1, 2)}
+    late = _log(spark, [(1, 2, {"event": "c"}), (1, 2, {"event": "c"})])
+    assert _lines(event_star.stage(spark, late, wh, whole_days=True)) == [("0401", 1, "a", None), ("0401", 2, "c", None)]
+    assert before[1] < _files(wh, 1) and before[2] == _files(wh, 2)

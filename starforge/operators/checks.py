@@ -44,12 +44,10 @@ def require_unique(df: DataFrame, key) -> None:
     any_null = F.col(key[0]).isNull()
     for k in key[1:]:
         any_null = any_null | F.col(k).isNull()
-    nulls = df.where(any_null)
-    if not nulls.isEmpty():
-        raise CheckFailed(f"NULL key in ({', '.join(key)})")
-    repeated = df.groupBy(*key).count().where(F.col("count") > 1)
-    if not repeated.isEmpty():
-        raise CheckFailed(f"repeated key in ({', '.join(key)})")
+    # One pass finds both.
+    wrong = df.groupBy(*key).count().where(any_null | (F.col("count") > 1)).select(any_null.alias("null")).first()
+    if wrong:
+        raise CheckFailed(f"{'NULL' if wrong['null'] else 'repeated'} key in ({', '.join(key)})")
 
 
 def publish_if_valid(spark: SparkSession, source: str, target: str, expected_columns) -> str:

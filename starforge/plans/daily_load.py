@@ -10,9 +10,10 @@ from pyspark.sql import types as T
 
 from starforge.model import FACT_EVENT_COLUMNS, FACT_EVENT_KEY, FACT_EVENT_SCHEMA
 from starforge.operators.checks import CheckFailed, require_not_null, require_unique
-from starforge.operators.staging import with_receive_date
+from starforge.operators.staging import receive_days
 from starforge.plans import event_star, publish
 from starforge.plans.warehouse import Warehouse
+from starforge.sources.tables import written
 
 log_messages = logging.getLogger(__name__)
 
@@ -38,10 +39,11 @@ def publish_receive_days(spark: SparkSession, log: DataFrame, wh: Warehouse, fac
     batches hold the same key, the ids of the last one count. Returns False, with the
     published fact unchanged, if the batch fails its checks.
     """
-    days = [r[0] for r in with_receive_date(log).select("receive_date").distinct().collect()]  # one row per day
+    days = receive_days(log)
     files = wh.path("fact_event_csv")
     write_fact_csv(event_star.load_receive_days(spark, log, wh).where(F.col("receive_date").isin(days)), files)
-    batches = read_fact_csv(spark, files).where(F.col("receive_date").isin(days))
+    # The text is parsed once, for the checks and for the upsert.
+    batches = written(read_fact_csv(spark, files).where(F.col("receive_date").isin(days)), "fact-batches")
     try:  # each day's batch by itself, before later days replace its rows
         require_not_null(batches, FACT_EVENT_COLUMNS)
         require_unique(batches, [*FACT_EVENT_KEY, "receive_date"])
@@ -49,6 +51,7 @@ def publish_receive_days(spark: SparkSession, log: DataFrame, wh: Warehouse, fac
         log_messages.warning("receive days not published: %s", exc)
         return False
     ids = [c for c in FACT_EVENT_COLUMNS if c not in FACT_EVENT_KEY]
-    last = batches.groupBy(*FACT_EVENT_KEY).agg(F.max_by(F.struct(*ids), "receive_date").alias("last"))
-    batch = last.select(*FACT_EVENT_KEY, "last.*")
+    # Numbers are compared in a hash table; a text or struct would have every batch sorted.
+    day = F.unix_date(F.to_date("receive_date"))
+    batch = batches.groupBy(*FACT_EVENT_KEY).agg(*[F.max_by(c, day).alias(c) for c in ids])
     return publish.publish_fact_batch(spark, batch, fact_path, wh.fact_staging, wh.scratch("merged_days"))

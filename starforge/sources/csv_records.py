@@ -5,7 +5,8 @@ quote characters before it is even. So files are read as plain lines, in splits
 The quotes of each split are counted first; running sums over the splits then tell whether a
 split begins inside quotes and how many records begin before it. Each task counts along the
 lines that it reads, so only the lines of records with line breaks are shuffled, to be put
-together again. Each record is parsed on its own.
+together again. Each record is parsed on its own. Where no record has a line break and no line is
+blank, as in most logs, lines are records and nothing has to be counted along them.
 """
 
 from __future__ import annotations
@@ -54,32 +55,43 @@ def _with_running_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([*batch.columns, *counts], [*batch.schema.names, "_before", "_even", "_odd"])
 
 
-def _lines(spark: SparkSession, paths: list[str], *columns: Column) -> DataFrame:
-    """Every line with its file, its split and its place there, and `columns` of its text `value`.
-
-    `_before` has the quotes before the line in its split. `_even` and `_odd` count the lines up to
-    this one, blank ones aside, that have an even or odd number of quotes before them.
-    """
-    text = spark.read.option("lineSep", "\n").text(paths).select(
+def _text_lines(spark: SparkSession, paths: list[str], *columns: Column) -> DataFrame:
+    """Every line with its file, its split, its place there and its quotes, and `columns` of its text `value`."""
+    quotes = (F.length("value") - F.length(F.translate("value", '"', ""))).cast("long")
+    return spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_at"),
-        (F.length("value") - F.length(F.translate("value", '"', ""))).cast("long").alias("_quotes"),
+        F.when(F.contains("value", F.lit('"')), quotes).otherwise(F.lit(0).cast("long")).alias("_quotes"),
         F.col("value").isin("", "\r").alias("_blank"),
         *columns,
     )
+
+
+def _lines(spark: SparkSession, paths: list[str], *columns: Column) -> DataFrame:
+    """The text lines with running counts.
+
+    `_before` has the quotes before the line in its split. `_even` and `_odd` count the lines up to
+    this one, blank ones aside, that have an even or odd number of quotes before them.
+    """
+    text = _text_lines(spark, paths, *columns)
     counts = [T.StructField(c, T.LongType()) for c in ("_before", "_even", "_odd")]
     return text.mapInArrow(_with_running_counts, T.StructType([*text.schema.fields, *counts]))
 
 
-def _split_offsets(lines: DataFrame) -> DataFrame:
-    """Per split: whether it begins inside quotes, and the records before it in its file and in earlier parts of its log."""
-    splits = lines.groupBy(*_SPLIT).agg(
+def _counted_splits(lines: DataFrame, even: Column, odd: Column) -> DataFrame:
+    return lines.groupBy(*_SPLIT).agg(
         F.sum("_quotes").alias("quotes"),
-        F.max("_even").alias("even"),
-        F.max("_odd").alias("odd"),
+        even.alias("even"),
+        odd.alias("odd"),
         F.max(F.col("_quotes") % 2 == 1).alias("_broken"),
+        F.max("_blank").alias("_blanks"),
+        F.min("_at").alias("_first"),
     )
+
+
+def _split_offsets(splits: DataFrame) -> DataFrame:
+    """Per split: whether it begins inside quotes, and the records before it in its file and in earlier parts of its log."""
     in_file = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     in_log = Window.partitionBy("_log").orderBy("_path", "_split").rowsBetween(Window.unboundedPreceding, -1)
     before = lambda column, window: F.coalesce(F.sum(column).over(window), F.lit(0))
@@ -92,6 +104,7 @@ def _split_offsets(lines: DataFrame) -> DataFrame:
         F.col("_split").alias("_split_of"),
         "_inside",
         "_broken",
+        "_first",
         before("begun", in_file).alias("_begun"),
         (before("data", in_log) - before("data", in_file)).alias("_earlier"),
     )
@@ -109,8 +122,19 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     pairs: a field that holds a quote, a comma or a line break stands in quotes, with its own
     quotes doubled. Blank lines between records are skipped.
     """
-    offsets = written(_split_offsets(_lines(spark, paths)), "csv-splits")
     same = lambda a, b: (a["_path"] == b["_path_of"]) & (a["_split"] == b["_split_of"])
+    splits = written(_counted_splits(_text_lines(spark, paths), F.count("*"), F.lit(0).cast("long")), "csv-lines")
+    if splits.where(F.col("_broken") | F.col("_blanks")).isEmpty():
+        lines = spark.read.option("lineSep", "\n").text(paths).select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_at"),
+            "value",
+        )
+        placed = join_checked(lines, written(_split_offsets(splits), "csv-splits"), same)
+        record = F.col("_begun") + F.col("_at") - F.col("_first")
+        return placed.select(F.col("_path").alias("path"), record.alias("record"), F.col("_earlier").alias("earlier"), _without_cr("value").alias("text"))
+    offsets = written(_split_offsets(_counted_splits(_lines(spark, paths), F.max("_even"), F.max("_odd"))), "csv-splits")
     outside = (F.col("_before") + F.col("_inside")) % 2 == 0
     placed = join_checked(_lines(spark, paths, F.col("value").alias("_line")), offsets, same).where(~(outside & F.col("_blank")))
     record = F.col("_begun") + F.when(F.col("_inside") == 0, F.col("_even")).otherwise(F.col("_odd")) - 1
@@ -128,11 +152,15 @@ def read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
         )
         texts = texts.unionByName(parts.select("path", "record", "earlier", F.array_join("l._line", "\n").alias("text")))
     # Files with CRLF line ends keep the CR of a record's last line.
-    return texts.withColumn("text", F.regexp_replace("text", "\r$", ""))
+    return texts.withColumn("text", _without_cr("text"))
+
+
+def _without_cr(text: str) -> Column:
+    return F.when(F.endswith(text, F.lit("\r")), F.regexp_replace(text, "\r$", "")).otherwise(F.col(text))
 
 
-def parsed_fields(text: Column, count: int) -> Column:
-    """The first `count` fields of a record as an array of texts; empty and absent fields are NULL."""
+def with_fields(records: DataFrame, count: int) -> DataFrame:
+    """Add `_values`: the first `count` fields of each record's text as an array; empty and absent fields are NULL."""
     options = {
         "quote": '"',
         "escape": '"',
@@ -140,5 +168,5 @@ def parsed_fields(text: Column, count: int) -> Column:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     }
-    fields = F.from_csv(text, ", ".join(f"c{i} string" for i in range(count)), options)
-    return F.array(*[F.nullif(fields[f"c{i}"], F.lit("")) for i in range(count)])
+    parsed = records.withColumn("_fields", F.from_csv("text", ", ".join(f"c{i} string" for i in range(count)), options))
+    return parsed.withColumn("_values", F.array(*[F.nullif(F.col(f"_fields.c{i}"), F.lit("")) for i in range(count)])).drop("_fields")

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from starforge.model import EVENT_LOG_SCHEMA, ORDER_LOG_SCHEMA
 from starforge.operators.joins import join_checked
-from starforge.sources.csv_records import log_name, parsed_fields, read_records
+from starforge.sources.csv_records import log_name, read_records, with_fields
 
 # Files whose headers are read from storage at the same time.
 HEADER_THREADS = 32
@@ -95,24 +95,26 @@ def read_csv_logs(
 
 
 def _records(spark: SparkSession, headers: dict[str, tuple[str, ...]]) -> DataFrame:
-    # Local paths are written file:/x or file:///x, depending on who lists them.
-    plain = lambda column: F.regexp_replace(column, "^file:/+", "file:/")
+    columns = sorted({c for h in headers.values() for c in h})
     uri = spark._jvm.org.apache.hadoop.fs.Path
     conf = spark._jsc.hadoopConfiguration()
     named = {}
     for path, header in headers.items():
         whole = uri(path).getFileSystem(conf).makeQualified(uri(path)).toUri().toString()
-        named[re.sub("^file:/+", "file:/", whole)] = list(header)
-    files = spark.createDataFrame(list(named.items()), "file string, names array<string>")
-    width = max(map(len, named.values()))
+        # Where each column stands in this file; -1 finds nothing.
+        places = [header.index(c) if c in header else -1 for c in columns]
+        # Local paths are written file:/x or file:///x, depending on who lists them.
+        for name in {whole, re.sub("^file:/+", "file:/", whole), re.sub("^file:/+", "file:///", whole)}:
+            named[name] = (name, places, {"log_file", "line_no"} <= set(header))
+    files = spark.createDataFrame(list(named.values()), "file string, places array<int>, carried boolean")
+    width = max(map(len, headers.values()))
     records = read_records(spark, list(headers)).where("record > 0")
-    rows = join_checked(records, files, lambda a, b: plain(a["path"]) == b["file"]).withColumn("_values", parsed_fields(F.col("text"), max(width, 1)))
-    columns = {c: F.get("_values", F.array_position("names", F.lit(c)).cast("int") - 1) for c in {c for h in named.values() for c in h}}
+    rows = with_fields(join_checked(records, files, lambda a, b: a["path"] == b["file"]), max(width, 1))
+    values = {c: F.get("_values", F.get("places", F.lit(i))) for i, c in enumerate(columns)}
     own = {"log_file": log_name("path"), "line_no": F.col("earlier") + F.col("record")}
-    carried = F.array_contains("names", "log_file") & F.array_contains("names", "line_no")
     for name, value in own.items():
-        columns[name] = F.when(carried, columns[name].try_cast("long") if name == "line_no" else columns[name]).otherwise(value) if name in columns else value
-    return rows.select(*[columns[c].alias(c) for c in sorted(columns)])
+        values[name] = F.when(F.col("carried"), values[name].try_cast("long") if name == "line_no" else values[name]).otherwise(value) if name in values else value
+    return rows.select(*[values[c].alias(c) for c in sorted(values)])
 
 
 def _lines(spark: SparkSession, headers: dict[str, tuple[str, ...]]) -> DataFrame:

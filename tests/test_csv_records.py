@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from starforge.sources.csv_records import read_records
 from starforge.sources.logs import read_csv_logs, read_event_log_files
 
 
@@ -83,3 +84,12 @@ def test_counts_run_on_over_batches_and_whole_lines_stay_where_they_are_read(spa
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert "Exchange hashpartitioning" not in whole._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_without_line_breaks_are_read_as_records_at_once(spark, tmp_path):
+    """The log is made up for this test."""
+    path = tmp_path / "event_log_20240401_s000.csv"
+    path.write_bytes(b'a,b\r\n1,"x, y"\r\n2,"say ""hi"""\r\n')
+    records = read_records(spark, [str(path)])
+    assert sorted((r.record, r.text) for r in records.collect()) == [(0, "a,b"), (1, '1,"x, y"'), (2, '2,"say ""hi"""')]
+    assert "MapInArrow" not in records._jdf.queryExecution().toString()

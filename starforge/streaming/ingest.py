@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge import session
+from starforge.functions.timestamps import date_key, time_key
 from starforge.model import EVENT_DIMENSIONS, FACT_EVENT_COLUMNS
 from starforge.operators.dimensions import numbered_new_keys
 from starforge.operators.facts import build_event_fact
@@ -96,7 +97,9 @@ def close_days(spark: SparkSession, wh: Warehouse, *, until: dt.datetime | None)
 def _load_days(spark: SparkSession, staged: DataFrame, days: list[str], wh: Warehouse) -> None:
     work = wh.scratch("stream_dimension_ids")
     before = dimensions(spark, wh, before=days[0])
-    new = numbered_new_keys(staged, {spec: before[spec.name] for spec in EVENT_DIMENSIONS}, work_dir=work)
+    instant = F.col("event_timestamp")
+    keyed = staged.withColumns({"date": date_key(instant), "time": time_key(instant)})
+    new = numbered_new_keys(keyed, {spec: before[spec.name] for spec in EVENT_DIMENSIONS}, work_dir=work)
     rows = with_receive_date(new).select("dimension", "id", "key", "receive_date")
     # A row without id for each day makes the write replace the days that add no key any more,
     # those that an interrupted load left behind included.

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.functions import timestamps as ts
 from starforge.operators import staging
-from starforge.operators.joins import join_checked
 from starforge.sources.tables import table_exists
 
 
@@ -41,27 +41,21 @@ def land(batch: DataFrame, path: str) -> Landing:
     from them is therefore derived again when a micro-batch is repeated.
     """
     spark = batch.sparkSession
-    # The batch is compared, written and summarised, so it is computed once.
+    files = batch.groupBy("log_file").agg(F.max("received_at").alias("latest"))
+    # One row per receive day.
+    found = staging.with_receive_date(files).groupBy("receive_date").agg(F.max("latest").alias("latest")).collect()
+    if not found:
+        return Landing([], None)
+    days = sorted((r.receive_date for r in found), key=lambda d: d or "")
+    rows = batch.withColumn("_age", F.lit(1))
+    if table_exists(spark, path):
+        # Only the keys of landed lines meet the batch, in the shuffle that brings its own copies together.
+        landed = landed_lines(spark, path, days).select(*staging.LINE_KEY, F.lit(0).alias("_age"))
+        rows = rows.unionByName(landed, allowMissingColumns=True)
+    unseen = staging.first_copies(rows).where("_age = 1").drop("_age")
     # A line of a file without a day in its name belongs to no load; it is landed as rejected.
-    parsed = staging.parsed_lines(batch)
-    lines = parsed.withColumn("valid", F.col("valid") & F.col("receive_date").isNotNull()).persist()
-    try:
-        # One row per receive day.
-        found = lines.groupBy("receive_date").agg(F.max("received_at").alias("latest")).collect()
-        if not found:
-            return Landing([], None)
-        days = sorted((r.receive_date for r in found), key=lambda d: d or "")
-        unseen = _unseen(lines, landed_lines(spark, path, days)) if table_exists(spark, path) else lines
-        unseen.hint("rebalance", "receive_date").write.mode("append").partitionBy("receive_date", "valid").parquet(path)
-        return Landing(days, max((r.latest for r in found if r.latest), default=None))
-    finally:
-        lines.unpersist()
-
-
-def _unseen(lines: DataFrame, landed: DataFrame) -> DataFrame:
-    # The batch's keys pick the few landed lines that repeat them; only those
-    # are then compared with the batch.
-    keys = lines.select(F.col("log_file").alias("_f"), F.col("line_no").alias("_l"))
-    same = lambda a, b: (a["log_file"] == b["_f"]) & (a["line_no"] == b["_l"])
-    repeats = join_checked(landed.select("log_file", "line_no"), keys, same, "left_semi").toDF("_f", "_l")
-    return lines.join(repeats, same(lines, repeats), "left_anti")
+    instant = ts.parse_event_time(F.col("timestamp"))
+    valid = F.col("event_timestamp").isNotNull() & F.col("receive_date").isNotNull()
+    lines = unseen.withColumn("event_timestamp", instant).withColumn("valid", valid)
+    lines.write.mode("append").partitionBy("receive_date", "valid").parquet(path)
+    return Landing(days, max((r.latest for r in found if r.latest), default=None))

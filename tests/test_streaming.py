@@ -16,6 +16,7 @@ from starforge.model import EVENT_LOG_SCHEMA
 from starforge.plans import event_star
 from starforge.plans.warehouse import Warehouse
 from starforge.streaming import aggregates, ingest
+from starforge.streaming.landing import land, landed_lines
 
 from .compare import same_rows
 from .conftest import duck_over
@@ -90,3 +91,12 @@ def test_new_members_of_shuffled_files(spark, folder, root):
     _run_shuffled(spark, folder, root, lambda lines: aggregates.start_new_members(lines, f"{root}/report"))
     found = aggregates.new_members_per_day(spark, f"{root}/report", table(spark, folder, "member_dim"))
     _assert_matches(found, folder, reports_sql.STREAMING_NEW_MEMBERS_SQL)
+
+
+def test_landing_again_appends_only_unseen_lines_as_they_came(spark, root):
+    land(_log(spark, DAY1[:2]), f"{root}/lines")
+    assert land(_log(spark, DAY1[:3] + DAY1[2:3]), f"{root}/lines").days == ["2024-01-01"]
+    landed = landed_lines(spark, f"{root}/lines")
+    assert sorted(r.line_no for r in landed.collect()) == sorted(r[1] for r in DAY1[:3])
+    # Texts that follow from the event time are not stored with every line.
+    assert not {"date", "time"} & set(landed.columns)

@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.model import DimensionSpec
+from starforge.operators.joins import join_checked
 from starforge.operators.numbering import number_rows
+from starforge.sources.tables import written
 
 ARRIVAL_ORDER = ("log_file", "line_no")
+# Bits of a line number in its file; the file's rank has the bits above them.
+LINE_BITS = 40
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
@@ -24,19 +28,29 @@ def null_safe_match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, st
     return reduce(lambda a, b: a & b, [left[lc].eqNullSafe(right[rc]) for lc, rc in pairs])
 
 
+def _with_place(batch: DataFrame, order_cols=ARRIVAL_ORDER) -> tuple[DataFrame, DataFrame]:
+    """Add `_place`, one number that orders the rows as `order_cols` do; also returns the files by `_rank`."""
+    file, line = order_cols
+    ranks = F.row_number().over(Window.orderBy(file)).cast("long").alias("_rank")
+    files = written(batch.select(file).distinct().select(F.col(file).alias("_file"), ranks), "file-ranks")
+    ranked = join_checked(batch, files, lambda a, b: a[file].eqNullSafe(b["_file"])).drop("_file")
+    return ranked.withColumn("_place", F.shiftleft("_rank", LINE_BITS) + F.col(line)).drop("_rank"), files
+
+
+def _first_places(rows: DataFrame, keys: tuple[str, ...], files: DataFrame) -> DataFrame:
+    # The smallest number is found in a hash table with one entry per key, before anything is shuffled.
+    firsts = rows.groupBy(*keys).agg(F.min("_place").alias("_place"))
+    found = join_checked(firsts, files, lambda a, b: F.shiftright(a["_place"], LINE_BITS) == b["_rank"])
+    return found.select(*keys, F.col("_file").alias("_first_0"), F.pmod("_place", F.lit(2**LINE_BITS)).alias("_first_1"))
+
+
 def first_seen_keys(batch: DataFrame, keys: tuple[str, ...], order_cols=ARRIVAL_ORDER) -> DataFrame:
     """Distinct key tuples of a batch with the position of their first row.
 
-    The first row of each key is found per value of the leading order columns, then overall.
-    The last order column is a number, so the first step counts in a hash table and a key
-    carried by a large share of rows is reduced before anything is sorted or shuffled.
+    `order_cols` are a file name and a line number below 2**40 that is never NULL.
     """
-    *leading, last = order_cols
-    per_file = batch.groupBy(*keys, *leading).agg(F.min(last).alias(last))
-    first = F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_first")
-    return per_file.groupBy(*keys).agg(first).select(
-        *keys, *[F.col(f"_first.{c}").alias(f"_first_{i}") for i, c in enumerate(order_cols)]
-    )
+    rows, files = _with_place(batch, order_cols)
+    return _first_places(rows, keys, files)
 
 
 def missing_keys(keys_df: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -94,8 +108,9 @@ def numbered_new_keys(
     pairs = F.explode(
         F.array(*[F.struct(F.lit(s.name).alias("d"), F.col(s.keys[0]).cast("string").alias("k")) for s in specs])
     )
-    stacked = batch.select(*ARRIVAL_ORDER, pairs.alias("_p")).select(*ARRIVAL_ORDER, "_p.d", "_p.k")
-    seen = first_seen_keys(stacked, ("d", "k")).toDF("d", "k", *ARRIVAL_ORDER)
+    placed, files = _with_place(batch)
+    stacked = placed.select("_place", pairs.alias("_p")).select("_place", "_p.d", "_p.k")
+    seen = _first_places(stacked, ("d", "k"), files).toDF("d", "k", *ARRIVAL_ORDER)
     stored = reduce(
         lambda a, b: a.unionByName(b),
         [dims[s].select(F.lit(s.name).alias("_sd"), F.col(s.keys[0]).cast("string").alias("_sk")) for s in specs],

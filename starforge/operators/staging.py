@@ -7,6 +7,8 @@ Lines with a missing or unparseable event time are quarantined instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from starforge.operators.joins import join_checked
 from starforge.sources.tables import written
 
 LINE_KEY = ("log_file", "line_no")
-# Lines that move together when copies are removed; a task sorts and writes a few such blocks.
-LINE_BLOCK = 100_000
-BLOCKS_PER_TASK = 3
+# Neighbouring lines that a task sorts and writes when copies are removed.
+LINES_PER_TASK = 300_000
+# Neighbouring lines that are searched for copies together.
+LINE_GROUP = 64
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:
@@ -102,8 +105,8 @@ def parsed_lines(log: DataFrame) -> DataFrame:
 def first_copies(rows: DataFrame) -> DataFrame:
     """Of the copies of each line the one with the lowest `_age`, with its receive_date, arranged by day.
 
-    Counting the lines of each file tells how to divide them into blocks of neighbouring lines.
-    So copies meet in one shuffle, and a task has a few blocks however many lines there are.
+    Counting the lines of each file tells how to divide them into equal ranges of neighbouring lines.
+    So copies meet in one shuffle, and a task has one range however many lines there are.
     """
     earlier = Window.orderBy("receive_date", "log_file").rowsBetween(Window.unboundedPreceding, -1)
     counts = with_receive_date(rows.groupBy("log_file").agg(F.count("*").alias("_lines")))
@@ -112,13 +115,17 @@ def first_copies(rows: DataFrame) -> DataFrame:
         "log-files",
     )
     total = files.agg(F.sum("_lines")).first()[0] or 0
-    tasks = max(total // (LINE_BLOCK * BLOCKS_PER_TASK) + 1, min(rows.sparkSession.sparkContext.defaultParallelism, total // 10_000 + 1))
-    size = min(LINE_BLOCK, total // (tasks * BLOCKS_PER_TASK) + 1)
+    tasks = max(total // LINES_PER_TASK + 1, min(rows.sparkSession.sparkContext.defaultParallelism, total // 10_000 + 1))
     placed = join_checked(rows.drop("receive_date"), files, lambda a, b: a["log_file"].eqNullSafe(b["_file"]))
     place = F.col("_before") + F.coalesce(F.pmod("line_no", "_lines"), F.lit(0))
-    spread = placed.withColumn("_block", F.floor(place / size)).repartition(tasks, "_block")
-    copies = Window.partitionBy("receive_date", "_block", "line_no", "log_file").orderBy("_age")
-    return spread.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy", "_file", "_lines", "_before", "_block")
+    # Each task gets about as many neighbouring lines. Hashed blocks would leave some tasks with several times as many.
+    task = F.least(F.floor(place * tasks / max(total, 1)), F.lit(tasks - 1)).cast("int")
+    spread = placed.withColumns({"_task": task, "_group": F.floor(place / LINE_GROUP)}).repartitionById(tasks, "_task")
+    # Copies have the same place, so they follow each other in their group.
+    near = Window.partitionBy("_group", "_task").orderBy(*LINE_KEY, "_age")
+    again = reduce(lambda a, b: a & b, [F.lag(c).over(near).eqNullSafe(F.col(c)) for c in LINE_KEY])
+    first = F.lag("_age").over(near).isNull() | ~again
+    return spread.withColumn("_first", first).where("_first").drop("_first", "_file", "_lines", "_before", "_task", "_group")
 
 
 def write_lines(log: DataFrame, path: str, stored: DataFrame | None = None) -> None:

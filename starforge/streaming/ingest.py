@@ -73,7 +73,7 @@ def dimensions(spark: SparkSession, wh: Warehouse, before: str | None = None) ->
 
 
 def _rows_per_day(table: DataFrame) -> dict[str, int]:
-    # Counts of whole partitions, which the file footers hold.
+    # Counts of whole partitions: no column is read.
     return {str(r[0]): r[1] for r in table.groupBy("receive_date").count().collect()}
 
 
@@ -82,7 +82,8 @@ def close_days(spark: SparkSession, wh: Warehouse, *, until: dt.datetime | None)
     if not table_exists(spark, _landed(wh)):
         return []
     valid = landed_lines(spark, _landed(wh)).where("valid")
-    landed = _rows_per_day(valid)
+    # Days are grouped as the table has them; turning them into text takes longer than counting.
+    landed = _rows_per_day(spark.read.parquet(_landed(wh)).where(F.col("valid").cast("boolean")))
     loaded = _rows_per_day(spark.read.parquet(wh.fact_event)) if table_exists(spark, wh.fact_event) else {}
     ended = [d for d in sorted(landed) if until is None or dt.datetime.fromisoformat(d) + dt.timedelta(days=1) <= until]
     behind = [d for d in ended if landed[d] != loaded.get(d)]

@@ -11,6 +11,7 @@ from starforge import session
 from starforge.operators.dimensions import first_seen_keys
 from starforge.operators.numbering import number_rows
 from starforge.operators.sessions import sessions
+from starforge.operators.staging import first_copies
 
 
 def test_numbering_matches_a_sorted_enumeration(spark):
@@ -33,6 +34,20 @@ def test_numbering_without_groups_and_with_offset(spark):
     assert [p for _, p in ranked] == list(range(11, 5011))
 
 
+def test_lines_are_divided_equally_and_keep_their_first_copy(spark):
+    session.prepare(spark)
+    # Made-up lines; every thousandth of a file has an older and a newer copy.
+    file = F.format_string("event_log_2024010%d_s000.csv", F.col("id") % 2 + 1)
+    lines = spark.range(60_000).select(file.alias("log_file"), F.floor(F.col("id") / 2).alias("line_no"), F.lit(1).alias("_age"))
+    copies = lines.where("line_no % 1000 = 0")
+    rows = lines.unionByName(copies.withColumn("_age", F.lit(2))).unionByName(copies.withColumn("_age", F.lit(0)))
+    found = first_copies(rows).withColumn("task", F.spark_partition_id()).cache()
+    assert found.count() == found.select("log_file", "line_no").distinct().count() == 60_000
+    assert found.where("_age != if(line_no % 1000 = 0, 0, 1)").count() == 0
+    sizes = [r["count"] for r in found.groupBy("task").count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 1.2 * min(sizes)
+
+
 def _brute_sessions(events, gap):
     by_key = {}
     for key, ts in sorted(events):
